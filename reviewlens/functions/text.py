@@ -19,7 +19,7 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 
-_STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+_STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 _RUN_PATTERN = rf"{WHITESPACE_CLASS}+"
 
 
@@ -61,7 +61,7 @@ def lower_sentences(c) -> Column:
 
 def strip_cr(c) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def strip_bom(c) -> Column:

@@ -68,7 +68,8 @@ def top_product(df: DataFrame, key: str = "product_id", rank: int = 1) -> DataFr
 def top_product_reviews(df: DataFrame, key: str = "product_id", rank: int = 1) -> DataFrame:
     """All rows of the most-reviewed product. The single chosen key is broadcast
     (one row, a fixed size) into a semi-join, so the product's rows stay spread."""
-    return df.join(F.broadcast(top_product(df, key, rank)), key, "left_semi")
+    return (df.join(F.broadcast(top_product(df, key, rank)), key, "left_semi")
+            .select(*df.columns))
 
 
 def top_reviews_by_popularity(df: DataFrame, k: int = 10) -> DataFrame:

@@ -19,6 +19,7 @@ from reviewlens.operators import embedding as em
 from reviewlens.operators import reviews as rv
 from reviewlens.operators import sentences as sn
 from reviewlens.operators.ranking import rank_small
+from reviewlens.plans import sql_text as sql
 from reviewlens.plans.common import stable_output_dir
 from reviewlens.sources.tables import load_reviews, load_table
 
@@ -183,3 +184,60 @@ def word2vec_sentence_vectors(spark: SparkSession, tables_dir: str) -> DataFrame
 def word2vec_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentence_vectors(load_reviews(spark, tables_dir), "word").select(
         "sentiment", "sentence", "vector")
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what the jobs return. The
+# average distance is stated over all ordered pairs of each class, independently of
+# the centroid form the jobs use.
+
+_RANKED = """
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id, sentiment
+                               ORDER BY round(avg_distance, 12), review_id) AS r
+  FROM scored)"""
+
+AVERAGE_DISTANCE_SQL = f"""
+WITH {sql.class_items()}, {sql.all_pairs_scored()}
+SELECT product_id, sentiment, review_id, n_items, avg_distance FROM scored"""
+
+CLASS_CENTER_SQL = f"""
+WITH {sql.class_items()}, {sql.all_pairs_scored()}, {_RANKED}
+SELECT product_id, sentiment, review_id, avg_distance, n_items FROM ranked WHERE r = 1"""
+
+CENTER_NEIGHBOURS_SQL = f"""
+WITH {sql.class_items()}, {sql.all_pairs_scored()}, {_RANKED}
+SELECT product_id, sentiment, CAST(r AS INTEGER) AS rank, review_id, avg_distance
+FROM ranked WHERE r <= 10"""
+
+CENTER_KNN_SQL = f"""
+WITH {sql.class_items()}, {sql.all_pairs_scored()}, {_RANKED},
+centers AS (SELECT product_id, sentiment, review_id AS center_id FROM ranked WHERE r = 1),
+dist AS (
+  SELECT i.product_id, i.sentiment, c.center_id, i.review_id,
+         1 - list_dot_product(i.e, ce.e)
+             / (sqrt(list_dot_product(i.e, i.e)) * sqrt(list_dot_product(ce.e, ce.e))) AS distance
+  FROM items i
+  JOIN centers c ON i.product_id = c.product_id AND i.sentiment = c.sentiment
+  JOIN items ce ON ce.product_id = c.product_id AND ce.sentiment = c.sentiment
+               AND ce.review_id = c.center_id
+  WHERE i.review_id <> c.center_id),
+knn AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id, sentiment
+                               ORDER BY round(distance, 12), review_id) AS r
+  FROM dist)
+SELECT product_id, sentiment, CAST(r AS INTEGER) AS rank, center_id, review_id, distance
+FROM knn WHERE r <= 10"""
+
+_TOP_ITEMS = f"""
+top AS (
+  SELECT product_id FROM reviews WHERE product_id IS NOT NULL
+  GROUP BY product_id ORDER BY count(*) DESC, product_id LIMIT 1),
+{sql.class_items("product_id IN (SELECT product_id FROM top)")}"""
+
+REPRESENTATIVE_REVIEWS_SQL = f"""
+WITH {_TOP_ITEMS}, {sql.all_pairs_scored()}, {_RANKED},
+listing AS (
+  SELECT sentiment, CAST(r AS INTEGER) AS rank, review_id, avg_distance FROM ranked WHERE r <= 10
+  UNION ALL
+  SELECT sentiment, 0 AS rank, review_id, avg_distance FROM ranked WHERE r = 1)
+SELECT * FROM listing"""

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import stats
+from reviewlens.plans import sql_text as sql
 from reviewlens.session import shared_dir
 from reviewlens.sources.tables import load_reviews
 from reviewlens.sources.tsv import read_reviews
@@ -106,3 +107,95 @@ def product_review_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_review_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.customer_review_profile(load_reviews(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
+
+_KEY_COUNTS = """
+counts AS (
+  SELECT 'customer_id' AS key_name, count(*) AS n FROM reviews GROUP BY customer_id
+  UNION ALL
+  SELECT 'product_id' AS key_name, count(*) AS n FROM reviews GROUP BY product_id),
+names AS (SELECT * FROM (VALUES ('customer_id'), ('product_id')) t(key_name))"""
+
+TOTAL_REVIEWS_SQL = "SELECT count(*) AS n_reviews FROM reviews"
+
+DISTINCT_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM (SELECT DISTINCT customer_id FROM reviews)) AS distinct_customers,
+       (SELECT count(*) FROM (SELECT DISTINCT product_id FROM reviews)) AS distinct_products"""
+
+REVIEWS_PER_CUSTOMER_SQL = (
+    "SELECT customer_id, count(*) AS n_reviews FROM reviews GROUP BY customer_id")
+
+REVIEWS_PER_PRODUCT_SQL = (
+    "SELECT product_id, count(*) AS n_reviews FROM reviews GROUP BY product_id")
+
+MAX_REVIEWS_PER_KEY_SQL = f"""
+WITH {_KEY_COUNTS}
+SELECT key_name, CAST(max(n) AS BIGINT) AS max_reviews
+FROM names LEFT JOIN counts USING (key_name) GROUP BY key_name"""
+
+MEDIAN_REVIEWS_PER_KEY_SQL = f"""
+WITH {_KEY_COUNTS}
+SELECT key_name, CAST(quantile_cont(n, 0.5) AS DOUBLE) AS median_reviews
+FROM names LEFT JOIN counts USING (key_name) GROUP BY key_name"""
+
+LEGACY_MEDIAN_REVIEWS_PER_KEY_SQL = f"""
+WITH {_KEY_COUNTS},
+lists AS (SELECT key_name, list(n ORDER BY n DESC) AS v FROM counts GROUP BY key_name)
+SELECT key_name,
+       CASE WHEN len(v) % 2 = 0 THEN CAST(v[len(v) // 2 + 1] AS DOUBLE)
+            ELSE (v[(len(v) - 1) // 2 + 1]
+                  + v[CASE WHEN len(v) = 1 THEN 1 ELSE (len(v) - 1) // 2 END]) / 2.0
+       END AS legacy_median
+FROM names LEFT JOIN lists USING (key_name)"""
+
+REVIEW_COUNT_HISTOGRAM_SQL = f"""
+WITH {_KEY_COUNTS}
+SELECT key_name, n AS n_reviews, count(*) AS n_keys FROM counts GROUP BY key_name, n"""
+
+
+def _top_sql(key: str, limit: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY n_reviews DESC, {key} ASC NULLS LAST) AS INTEGER) AS rank,
+         {key}, n_reviews
+  FROM (SELECT {key}, count(*) AS n_reviews FROM reviews GROUP BY {key})) t
+WHERE {limit}"""
+
+
+TOP_CUSTOMERS_SQL = _top_sql("customer_id", "rank <= 10")
+
+TOP_PRODUCTS_SQL = _top_sql("product_id", "rank <= 10")
+
+PRODUCT_RANKING_SQL = """
+SELECT product_id, n_reviews,
+       CAST(row_number() OVER (ORDER BY n_reviews DESC, product_id ASC NULLS LAST) AS BIGINT) AS rank
+FROM (SELECT product_id, count(*) AS n_reviews FROM reviews GROUP BY product_id)"""
+
+PRODUCT_REVIEW_PROFILE_SQL = f"""
+WITH r AS (SELECT product_id, customer_id, {sql.rating()} AS rating FROM reviews)
+SELECT product_id, count(*) AS n_reviews,
+       count(*) FILTER (WHERE rating >= 4) AS n_positive,
+       count(*) FILTER (WHERE rating <= 2) AS n_negative,
+       count(*) FILTER (WHERE rating IS NULL OR rating = 3) AS n_other,
+       count(DISTINCT customer_id) AS n_customers
+FROM r GROUP BY product_id"""
+
+CUSTOMER_REVIEW_PROFILE_SQL = f"""
+WITH r AS (SELECT product_id, customer_id, {sql.rating()} AS rating FROM reviews)
+SELECT customer_id, count(*) AS n_reviews, count(DISTINCT product_id) AS n_products,
+       CAST(avg(rating) AS DOUBLE) AS avg_rating
+FROM r GROUP BY customer_id"""
+
+REVIEW_STATISTICS_SQL = f"""
+WITH {_KEY_COUNTS}
+SELECT (SELECT count(*) FROM reviews) AS total_reviews,
+       (SELECT count(*) FROM counts WHERE key_name = 'customer_id') AS distinct_customers,
+       (SELECT count(*) FROM counts WHERE key_name = 'product_id') AS distinct_products,
+       (SELECT max(n) FROM counts WHERE key_name = 'customer_id') AS max_reviews_per_customer,
+       (SELECT max(n) FROM counts WHERE key_name = 'product_id') AS max_reviews_per_product,
+       (SELECT CAST(quantile_cont(n, 0.5) AS DOUBLE) FROM counts WHERE key_name = 'customer_id')
+         AS median_reviews_per_customer,
+       (SELECT CAST(quantile_cont(n, 0.5) AS DOUBLE) FROM counts WHERE key_name = 'product_id')
+         AS median_reviews_per_product"""

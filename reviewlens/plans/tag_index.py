@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import tags
+from reviewlens.plans import sql_text as sql
 from reviewlens.plans.common import stable_output_dir
 from reviewlens.sources import photos
 from reviewlens.sources.tables import load_table
@@ -94,3 +95,52 @@ def malformed_photo_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = stable_output_dir(spark, "malformed_photo_lines", tables_dir)
     kept = quarantine_photo_lines(load_table(spark, tables_dir, "photo_lines"), path)
     return kept.select("line_id", "n_fields", "reason")
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
+
+_COUNTS = "counts AS (SELECT tag, owner, count(*) AS n FROM occ GROUP BY tag, owner)"
+
+EXPLODE_TAGS_SQL = f"WITH {sql.photo_parts()} SELECT line_id, pos, tag, owner FROM occ"
+
+TAG_OWNER_COUNTS_SQL = f"WITH {sql.photo_parts()}, {_COUNTS} SELECT tag, owner, n FROM counts"
+
+TAG_POSTINGS_SQL = f"""
+WITH {sql.photo_parts()}, {_COUNTS}
+SELECT tag, map_from_entries(list({{'k': owner, 'v': n}})) AS postings, count(*) AS n_owners
+FROM counts GROUP BY tag"""
+
+TAG_FREQUENCY_SQL = f"""
+WITH {sql.photo_parts()}
+SELECT tag, count(*) AS n_occurrences, count(DISTINCT owner) AS n_owners,
+       count(DISTINCT line_id) AS n_lines
+FROM occ GROUP BY tag"""
+
+TOP_TAGS_SQL = f"""
+WITH {sql.photo_parts()}
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY n_occurrences DESC, tag) AS INTEGER) AS rank,
+         tag, n_occurrences
+  FROM (SELECT tag, count(*) AS n_occurrences FROM occ GROUP BY tag)) t
+WHERE rank <= 10"""
+
+OWNER_TAG_SUMMARY_SQL = f"""
+WITH {sql.photo_parts()},
+lines AS (SELECT owner, count(*) AS n_lines FROM v GROUP BY owner),
+uses AS (SELECT owner, count(*) AS n_tag_uses, count(DISTINCT tag) AS n_distinct_tags
+         FROM occ GROUP BY owner)
+SELECT l.owner, l.n_lines, coalesce(u.n_tag_uses, 0) AS n_tag_uses,
+       coalesce(u.n_distinct_tags, 0) AS n_distinct_tags
+FROM lines l LEFT JOIN uses u ON l.owner = u.owner"""
+
+MALFORMED_PHOTO_LINES_SQL = f"""
+WITH {sql.photo_parts()}
+SELECT line_id, CAST(len(f) AS INTEGER) AS n_fields,
+       CASE WHEN len(f) <> 6 THEN 'fields' ELSE 'owner' END AS reason
+FROM p WHERE len(f) <> 6 OR {sql.ustrip('f[2]')} = ''"""
+
+TAG_INVERTED_INDEX_SQL = f"""
+WITH {sql.photo_parts()}, {_COUNTS}
+SELECT tag, array_to_string(list(owner || '=' || CAST(n AS VARCHAR) ORDER BY owner), ', ') || ','
+         AS postings
+FROM counts GROUP BY tag"""
