@@ -43,16 +43,14 @@ def class_items(reviews: DataFrame, vectors: DataFrame, size: int = VECTOR_SIZE)
     return classed_reviews(reviews).join(valid_vectors(vectors, size=size), "review_id")
 
 
-def class_centroids(items: DataFrame, by=CLASS_KEYS, vec: str = "embedding",
-                    weight: str | None = None) -> DataFrame:
-    """Per class: n_items and the (weighted) mean of the items' unit vectors.
-
-    The mean is deliberately not re-normalised: 1 - u . mean is the average distance.
-    """
-    by = list(by)
+def _unit_frame(items: DataFrame, by: list[str], keep: list[str], vec: str,
+                weight: str | None) -> DataFrame:
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    units = (items.select(*by, unit(vec).alias("_u"), w.alias("_w"))
-             .where(F.col("_u").isNotNull()))
+    return (items.select(*by, *keep, unit(vec).alias("_u"), w.alias("_w"))
+            .where(F.col("_u").isNotNull()))
+
+
+def _centroids_of(units: DataFrame, by: list[str]) -> DataFrame:
     sums = units.groupBy(*by).agg(
         Summarizer.sum(array_to_vector(F.col("_u")), F.col("_w")).alias("_sum"),
         F.sum("_w").alias("_wsum"),
@@ -61,22 +59,34 @@ def class_centroids(items: DataFrame, by=CLASS_KEYS, vec: str = "embedding",
     return sums.select(*by, "n_items", mean.alias("centroid"))
 
 
+def class_centroids(items: DataFrame, by=CLASS_KEYS, vec: str = "embedding",
+                    weight: str | None = None) -> DataFrame:
+    """Per class: n_items and the (weighted) mean of the items' unit vectors.
+
+    The mean is deliberately not re-normalised: 1 - u . mean is the average distance.
+    """
+    by = list(by)
+    return _centroids_of(_unit_frame(items, by, [], vec, weight), by)
+
+
 def average_distance(items: DataFrame, by=CLASS_KEYS, id_col: str = "review_id",
                      vec: str = "embedding", weight: str | None = None,
                      broadcast_centroids: bool = False) -> DataFrame:
     """Every item with n_items and avg_distance, its mean cosine distance to all items
     of its class (weighted by ``weight`` occurrences when given).
 
+    The unit vectors are one frame used twice (summed per class, then joined to the
+    sums), so Spark reuses the shuffles that build it instead of computing it twice.
     The centroids have one row per class. Pass ``broadcast_centroids=True`` only
     when the number of classes is known to be small (for example the classes of one
     product); otherwise adaptive execution chooses the join by the measured size.
     """
     by = list(by)
-    centroids = class_centroids(items, by, vec, weight)
+    keep = [c for c in items.columns if c not in by and c != vec]
+    units = _unit_frame(items, by, keep, vec, weight)
+    centroids = _centroids_of(units, by)
     if broadcast_centroids:
         centroids = F.broadcast(centroids)
-    keep = [c for c in items.columns if c not in by and c != vec]
-    units = items.select(*by, *keep, unit(vec).alias("_u")).where(F.col("_u").isNotNull())
     return (units.join(centroids, by)
             .select(*by, *keep, "n_items",
                     (F.lit(1.0) - dot("_u", "centroid")).alias("avg_distance")))
