@@ -111,3 +111,13 @@ def test_owner_summary_and_frequency(spark):
     assert summary == {"a": (2, 6, 2), "b": (1, 0, 0)}
     freq = {r.tag: tuple(r)[1:] for r in tags.tag_frequency(tags.tag_occurrences(lines)).collect()}
     assert freq == {"x": (4, 1, 2), "y": (2, 1, 2)}
+
+
+def test_chunked_postings_equal_one_global_sort(spark):
+    owners = ["a", "ab", "abc", "abd", "b", "Z", "é", "1", "10", "100", "ab c", "aa", "a0", "中文"]
+    rows = [("t", o, i + 1) for i, o in enumerate(owners)] + [("u", "x", 3)]
+    counts = spark.createDataFrame(rows, "tag string, owner string, n long")
+    for prefix in (1, 2, 3):
+        got = {r.tag: r.postings for r in tags.format_postings(counts, prefix).collect()}
+        want = ", ".join(f"{o}={owners.index(o) + 1}" for o in sorted(owners)) + ","
+        assert got == {"t": want, "u": "x=3,"}
