@@ -27,14 +27,20 @@ def read_reviews(spark: SparkSession, path: str, columns=REVIEW_COLUMNS) -> Data
             .option("quote", "")
             .option("escape", "")
             .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .option("enforceSchema", "false")
             .schema(review_schema(columns))
             .csv(path))
 
 
 def write_reviews_tsv(df: DataFrame, path: str, columns=REVIEW_COLUMNS) -> None:
-    """Write reviews as headed TSV files (no quoting), replacing earlier output."""
+    """Write reviews as headed TSV files (no quoting, values written as they are,
+    empty and null both as an empty field), replacing earlier output. Tabs and line
+    breaks inside values are not escaped, so callers collapse them first."""
     (df.select(*columns).write.mode("overwrite")
      .option("sep", "\t").option("header", "true")
      .option("quote", "").option("escape", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("emptyValue", "")
      .csv(path))
