@@ -205,3 +205,21 @@ def review_summary(df: DataFrame, keys=STAT_KEYS) -> DataFrame:
     per key. Empty input gives zero counts and null maxima and medians.
     """
     return summary_from_key_counts(key_counts(df, keys), keys)
+
+
+def review_month(c: str = "review_date") -> Column:
+    """'yyyy-MM' of a valid 'yyyy-MM-dd' or 'yyyy/MM/dd' date, else null."""
+    text = F.regexp_replace(F.col(c), "/", "-")
+    parsed = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.date_format(parsed, "yyyy-MM")
+
+
+def monthly_review_counts(df: DataFrame) -> DataFrame:
+    """Per review month (null for a missing or invalid date): rows, distinct
+    non-null products and the mean valid rating. Late rows count in the month of
+    their own date, whatever their position in the files."""
+    return (df.select(review_month().alias("month"), "product_id",
+                      rating("star_rating").alias("rating"))
+            .groupBy("month").agg(F.count(F.lit(1)).alias("n_reviews"),
+                                  F.count_distinct("product_id").alias("n_products"),
+                                  F.avg(F.col("rating").cast("double")).alias("avg_rating")))

@@ -93,3 +93,14 @@ def owner_tag_summary(photos: DataFrame) -> DataFrame:
             .select("owner", "n_lines",
                     F.coalesce("n_tag_uses", F.lit(0)).alias("n_tag_uses"),
                     F.coalesce("n_distinct_tags", F.lit(0)).alias("n_distinct_tags")))
+
+
+def photo_lines_per_year(photos: DataFrame) -> DataFrame:
+    """Per year taken (null for an unknown or invalid date): valid photo lines,
+    distinct owners and tag uses. ``photos`` is the typed frame of ``read_photos``
+    restricted to lines with an owner."""
+    return (photos.select(F.year("date_taken").alias("year"), "owner",
+                          F.size("tags").alias("_uses"))
+            .groupBy("year").agg(F.count(F.lit(1)).alias("n_lines"),
+                                 F.count_distinct("owner").alias("n_owners"),
+                                 F.sum("_uses").cast("long").alias("n_tag_uses")))

@@ -68,16 +68,23 @@ def representative_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 load_table(spark, tables_dir, "review_vectors"))
 
 
-def report_lines(result: DataFrame, reviews: DataFrame) -> DataFrame:
-    """line_no, line: a title per class, then 'review_id : text' per rank.
+def attach_review_text(result: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The result rows with ``text``, their review's body stripped at both ends (the
+    smallest when a review id has several bodies).
 
-    ``result`` is bounded (at most 2 (k + 1) rows), so it is broadcast to pick the
-    bodies of its reviews, and the numbering of the lines runs in one task.
+    ``result`` is bounded (at most 2 (k + 1) rows), so its ids are broadcast into a
+    semi-join that picks just those reviews' bodies.
     """
-    bodies = (rv.review_corpus(reviews.join(F.broadcast(result.select("review_id").distinct()),
-                                            "review_id", "left_semi"))
+    ids = F.broadcast(result.select("review_id").distinct())
+    bodies = (rv.review_corpus(reviews.join(ids, "review_id", "left_semi"))
               .groupBy("review_id").agg(F.min("text").alias("text")))
-    entries = (result.join(bodies, "review_id", "left")
+    return result.join(bodies, "review_id", "left")
+
+
+def report_lines(result: DataFrame, reviews: DataFrame) -> DataFrame:
+    """line_no, line: a title per class, then 'review_id : text' per rank. The lines
+    (a few dozen) are numbered in one task."""
+    entries = (attach_review_text(result, reviews)
                .select("sentiment", F.col("rank").cast("int").alias("rank"),
                        F.concat_ws(" : ", "review_id", F.coalesce("text", F.lit("")))
                        .alias("line")))

@@ -109,6 +109,10 @@ def customer_review_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.customer_review_profile(load_reviews(spark, tables_dir))
 
 
+def monthly_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.monthly_review_counts(load_reviews(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
 
 _KEY_COUNTS = """
@@ -199,3 +203,12 @@ SELECT (SELECT count(*) FROM reviews) AS total_reviews,
          AS median_reviews_per_customer,
        (SELECT CAST(quantile_cont(n, 0.5) AS DOUBLE) FROM counts WHERE key_name = 'product_id')
          AS median_reviews_per_product"""
+
+MONTHLY_REVIEW_COUNTS_SQL = f"""
+WITH d AS (
+  SELECT replace(review_date, '/', '-') AS t, product_id, {sql.rating()} AS rating FROM reviews)
+SELECT strftime(CASE WHEN regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                     THEN TRY_CAST(t AS DATE) END, '%Y-%m') AS month,
+       count(*) AS n_reviews, count(DISTINCT product_id) AS n_products,
+       CAST(avg(rating) AS DOUBLE) AS avg_rating
+FROM d GROUP BY 1"""

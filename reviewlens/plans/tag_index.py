@@ -97,6 +97,11 @@ def malformed_photo_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("line_id", "n_fields", "reason")
 
 
+def photo_lines_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = photos.read_photos(load_table(spark, tables_dir, "photo_lines"))
+    return tags.photo_lines_per_year(records.where(F.col("owner") != F.lit("")))
+
+
 # Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
 
 _COUNTS = "counts AS (SELECT tag, owner, count(*) AS n FROM occ GROUP BY tag, owner)"
@@ -144,3 +149,14 @@ WITH {sql.photo_parts()}, {_COUNTS}
 SELECT tag, array_to_string(list(owner || '=' || CAST(n AS VARCHAR) ORDER BY owner), ', ') || ','
          AS postings
 FROM counts GROUP BY tag"""
+
+PHOTO_LINES_PER_YEAR_SQL = f"""
+WITH p AS (SELECT string_split({sql.ustrip('line')}, chr(9)) AS f FROM photo_lines),
+v AS (
+  SELECT {sql.ustrip('f[2]')} AS owner, {sql.words('f[3]')} AS tags,
+         CASE WHEN regexp_full_match(f[4], '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+              THEN TRY_CAST(f[4] AS TIMESTAMP) END AS taken
+  FROM p WHERE len(f) = 6 AND {sql.ustrip('f[2]')} <> '')
+SELECT CAST(year(taken) AS INTEGER) AS year, count(*) AS n_lines,
+       count(DISTINCT owner) AS n_owners, CAST(sum(len(tags)) AS BIGINT) AS n_tag_uses
+FROM v GROUP BY 1"""

@@ -107,6 +107,15 @@ def test_approx_distinct_is_exact_for_small_sets_and_close_for_large(spark):
     assert abs(row.approx_products - 50000) / 50000 < 0.05
 
 
+@pytest.mark.parametrize("n", [1, 2, 17, 64, 99, 100])
+def test_approx_distinct_is_exact_up_to_one_hundred(spark, n):
+    df = spark.range(n * 3).select((F.col("id") % n).cast("string").alias("customer_id"),
+                                   F.concat(F.lit("B0"), (F.col("id") % n).cast("string"))
+                                   .alias("product_id"))
+    row = stats.approx_distinct_counts(df).first()
+    assert (row.approx_customers, row.approx_products) == (n, n)
+
+
 def test_approx_median_rank_error_is_bounded(spark):
     rng = random.Random(3)
     counts = [rng.choice([1, 1, 1, 2, 2, 3, 5, 8, 40]) for _ in range(5000)]
