@@ -28,7 +28,7 @@ def rating(c="star_rating") -> Column:
 
     '4.5', 'five', '0', '6', full-width digits, empty and null give null; ' 5' gives 5.
     """
-    return F.nullif(rating_digit(c), F.lit("")).cast("int")
+    return rating_digit(c).try_cast("int")
 
 
 def sentiment_of(rating_col: Column, min_positive: int = 4, max_negative: int = 2) -> Column:

@@ -28,7 +28,11 @@ def _col(c) -> Column:
 
 
 def ustrip(c) -> Column:
-    """Remove Unicode white space at both ends (Python ``str.strip()``)."""
+    """Remove Unicode white space at both ends (Python ``str.strip()``).
+
+    Like every expression here it refers to its input once, so an input that is
+    itself an expression is evaluated once.
+    """
     return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
 
 
