@@ -89,12 +89,22 @@ def median_reviews_per_key(df: DataFrame, keys=STAT_KEYS) -> DataFrame:
 
 def approx_median_reviews_per_key(df: DataFrame, keys=STAT_KEYS,
                                   accuracy: int = 10000) -> DataFrame:
-    """Two rows: an approximate median of the per-key counts. The sketch's rank error
-    is at most n / accuracy; the value is always one of the counts."""
-    def figure(c: Column) -> Column:
-        return F.percentile_approx(c, 0.5, accuracy)
-    return _per_key_figure(key_counts(df, keys), list(keys), figure,
-                           "approx_median", "BIGINT")
+    """Two rows: an approximate median of the per-key counts, as a SQL query over the
+    counts. The sketch's rank error is at most n / accuracy and the value is always
+    one of the counts; a key with no groups gets null.
+
+    The counts are passed to ``spark.sql`` as a DataFrame argument, so no temporary
+    view name is shared across the session.
+    """
+    names = ", ".join(f"('{k}')" for k in keys)
+    return df.sparkSession.sql(
+        f"""SELECT n.key_name,
+                   CAST(percentile_approx(c.n_reviews, 0.5, {int(accuracy)}) AS BIGINT)
+                     AS approx_median
+            FROM VALUES {names} AS n(key_name)
+            LEFT JOIN {{counts}} c ON c.key_name = n.key_name
+            GROUP BY n.key_name""",
+        counts=key_counts(df, keys))
 
 
 def review_count_histogram(df: DataFrame, keys=STAT_KEYS) -> DataFrame:

@@ -40,6 +40,9 @@ def test_empty_input_gives_null_figures(spark):
     assert {r.key_name: r.legacy_median
             for r in stats.legacy_median_reviews_per_key(df).collect()} == {
         "customer_id": None, "product_id": None}
+    assert {r.key_name: r.approx_median
+            for r in stats.approx_median_reviews_per_key(df).collect()} == {
+        "customer_id": None, "product_id": None}
     summary = stats.review_summary(df).first()
     assert (summary.total_reviews, summary.distinct_customers, summary.distinct_products) == (0, 0, 0)
     assert summary.max_reviews_per_customer is None and summary.median_reviews_per_product is None
