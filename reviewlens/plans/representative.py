@@ -167,7 +167,16 @@ def representative_sentences_frame(reviews: DataFrame, unit: str = "sentence", k
     """sentiment, rank (0 the centre, then 1..k), review_id (the sentence's owner),
     sentence, n_occurrences and avg_distance. Repeated sentences weigh by their number
     of occurrences; sentences whose vector is zero are left out."""
-    vectors = sentence_vectors(reviews, unit, **params)
+    return rank_sentences(sentence_vectors(reviews, unit, **params), k)
+
+
+def rank_sentences(vectors: DataFrame, k: int = 10) -> DataFrame:
+    """The ranking stage of the sentence job, for any sentence vectors.
+
+    ``vectors`` has sentiment, sentence, owner_id, n_occurrences and vector (one row
+    per distinct sentence of a class); the classes are few, so their centroids are
+    broadcast.
+    """
     scored = ce.average_distance(vectors, by=("sentiment",), id_col="sentence", vec="vector",
                                  weight="n_occurrences", broadcast_centroids=True)
     return ce.representative_ranks(scored, by=("sentiment",), id_col="sentence", k=k).select(

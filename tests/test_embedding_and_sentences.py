@@ -92,3 +92,50 @@ def test_report_lines(spark, tmp_path):
     ids = [r.review_id for r in result.where("sentiment = 'positive'").orderBy("rank").collect()]
     assert [line.split(" : ")[0] for line in lines[1:1 + len(ids)]] == ids
     assert stable_output_dir(spark, "x", "/a") == stable_output_dir(spark, "x", "/a/")
+
+
+def test_sentence_ranking_matches_brute_force(spark):
+    """Deterministic vectors instead of trained ones: the ranking stage must equal a
+    brute-force mean over every sentence occurrence."""
+    from reviewlens.operators import sentences as sn
+
+    # Made-up review bodies with repeated sentences.
+    bodies = [("r1", "5", "Good. Loud. Good."), ("r2", "4", "Good. Calm"), ("r3", "5", "Odd. Loud"),
+              ("r4", "1", "Bad. Bad. Dull."), ("r5", "2", "Dull. Bad")]
+    df = spark.createDataFrame([(rid, "p", s, b) for rid, s, b in bodies],
+                               "review_id string, product_id string, star_rating string, "
+                               "review_body string")
+    occ = sn.class_sentences(df)
+    owners = sn.sentence_owner(occ, by=("sentiment",))
+
+    def vector_of(sentence: str) -> list[float]:
+        code = [ord(c) for c in sentence] or [0]
+        return [1.0 + sum(code) % 7, float(len(sentence)), 1.0 + code[0] % 5]
+
+    rows = [(r.sentiment, r.sentence, r.owner_id, r.n_occurrences, vector_of(r.sentence))
+            for r in owners.collect()]
+    vectors = spark.createDataFrame(rows, "sentiment string, sentence string, owner_id string, "
+                                          "n_occurrences long, vector array<double>")
+    got = {(r.sentiment, r.rank): (r.sentence, r.review_id, r.avg_distance)
+           for r in rp.rank_sentences(vectors, k=3).collect()}
+
+    def dist(a, b):
+        dot = sum(x * y for x, y in zip(a, b))
+        return 1 - dot / (math.sqrt(sum(x * x for x in a)) * math.sqrt(sum(y * y for y in b)))
+
+    occurrences = {}
+    for r in occ.collect():
+        occurrences.setdefault(r.sentiment, []).append(r.sentence)
+    for cls, sents in occurrences.items():
+        distinct = sorted(set(sents))
+        avg = {s: sum(dist(vector_of(s), vector_of(t)) for t in sents) / len(sents)
+               for s in distinct}
+        order = sorted(distinct, key=lambda s: (round(avg[s], 12), s))
+        owner = {s: max(r for r, c, b in [(x[0], x[1], x[2]) for x in bodies]
+                        if s in b.strip().split(".")) for s in distinct}
+        want = {0: order[0]} | {i + 1: s for i, s in enumerate(order[:3])}
+        for rank, s in want.items():
+            sentence, review_id, value = got[(cls, rank)]
+            assert sentence == s and review_id == owner[s]
+            assert value == pytest.approx(avg[s], abs=1e-12)
+        assert (cls, 4) not in got
