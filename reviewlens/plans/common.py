@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.session import job_output_dir
+from reviewlens.session import job_output_dir, shared_dir
 
 
 def stable_output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -14,3 +14,11 @@ def stable_output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     same input, so a rerun overwrites its earlier output instead of adding to it."""
     run_id = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return job_output_dir(spark, job, run_id)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's shared checkpoint folder and return the
+    checkpointed frame: later branches read it instead of recomputing its joins and
+    shuffles, and a lost executor is recovered from the files, not the lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

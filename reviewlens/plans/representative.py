@@ -20,7 +20,7 @@ from reviewlens.operators import reviews as rv
 from reviewlens.operators import sentences as sn
 from reviewlens.operators.ranking import rank_small
 from reviewlens.plans import sql_text as sql
-from reviewlens.plans.common import stable_output_dir
+from reviewlens.plans.common import materialize, stable_output_dir
 from reviewlens.sources.tables import load_reviews, load_table
 
 CLASSES = (POSITIVE, NEGATIVE)
@@ -28,8 +28,10 @@ CLASS_TITLES = {POSITIVE: "Positive Reviews", NEGATIVE: "Negative Reviews"}
 
 
 def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ce.class_items(load_reviews(spark, tables_dir),
-                          load_table(spark, tables_dir, "review_vectors"))
+    """Classed reviews with their vectors, computed once: the centrality figures read
+    them two to four times (class sums, dot products, centre vectors)."""
+    return materialize(ce.class_items(load_reviews(spark, tables_dir),
+                                      load_table(spark, tables_dir, "review_vectors")))
 
 
 def average_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def center_knn(spark: SparkSession, tables_dir: str) -> DataFrame:
 def representative_frame(reviews: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     """sentiment, rank (0 the centre, 1..k the most central), review_id, avg_distance
     for the most-reviewed product."""
-    items = ce.class_items(rv.top_product_reviews(reviews), vectors)
+    items = materialize(ce.class_items(rv.top_product_reviews(reviews), vectors))
     # One product has at most two classes, so its centroids are a fixed-size side.
     scored = ce.average_distance(items, by=("sentiment",), broadcast_centroids=True)
     return ce.representative_ranks(scored, by=("sentiment",), k=k).select(
