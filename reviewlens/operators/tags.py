@@ -38,27 +38,33 @@ def tag_postings(counts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_owners"))
 
 
-def format_postings(counts: DataFrame, prefix_chars: int = 3) -> DataFrame:
-    """One row per tag with the posting text 'o1=2, o2=1,': owners in ascending
-    code-point order, each entry followed by ', ' and the final space removed.
-
-    A popular tag can have a great many owners, so its list is built in two steps:
-    owners are grouped by (tag, first ``prefix_chars`` characters of the owner) and
-    each chunk is sorted and joined in parallel; then a tag's chunks, ordered by
-    prefix, are joined. Ordering by prefix agrees with ordering by the whole owner,
-    so the result equals one global sort while no task sorts a whole hot tag.
-    """
+def posting_chunks(counts: DataFrame, prefix_chars: int = 3) -> DataFrame:
+    """(tag, _prefix, _text): the posting entries of the owners of a tag whose names
+    start with the same ``prefix_chars`` characters, sorted and joined. Chunks are
+    built in parallel, so no task sorts all owners of a popular tag."""
     entry = F.concat(F.col("owner"), F.lit("="), F.col("n").cast("string"))
-    chunks = (counts.select("tag", "owner", entry.alias("_entry"),
-                            F.substring("owner", 1, prefix_chars).alias("_prefix"))
-              .groupBy("tag", "_prefix")
-              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(
-                  F.struct("owner", "_entry"))), lambda e: e["_entry"]), ", ").alias("_text")))
+    return (counts.select("tag", "owner", entry.alias("_entry"),
+                          F.substring("owner", 1, prefix_chars).alias("_prefix"))
+            .groupBy("tag", "_prefix")
+            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(
+                F.struct("owner", "_entry"))), lambda e: e["_entry"]), ", ").alias("_text")))
+
+
+def join_chunks(chunks: DataFrame) -> DataFrame:
+    """tag and postings: a tag's chunks joined in prefix order, then the final ','.
+    Ordering by prefix agrees with ordering by the whole owner name, so the result
+    equals one global sort of the owners."""
     ordered = F.array_sort(F.collect_list(F.struct("_prefix", "_text")))
     text = F.concat(F.array_join(F.transform(ordered, lambda e: e["_text"]), ", "), F.lit(","))
     return chunks.groupBy("tag").agg(text.alias("postings"))
 
 
+def format_postings(counts: DataFrame, prefix_chars: int = 3) -> DataFrame:
+    """One row per tag with the posting text 'o1=2, o2=1,': owners in ascending
+    code-point order, each entry followed by ', ' and the final space removed."""
+    return join_chunks(posting_chunks(counts, prefix_chars))
+
+
 def index_lines(index: DataFrame) -> DataFrame:
     """tag and the output line 'tag<TAB>postings'."""
     return index.select("tag", F.concat_ws("\t", "tag", "postings").alias("line"))

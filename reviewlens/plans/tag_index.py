@@ -23,12 +23,18 @@ def tag_index_frame(lines: DataFrame) -> DataFrame:
     return tags.format_postings(tags.tag_owner_counts(tags.tag_occurrences(lines)))
 
 
-def write_index(index: DataFrame, path: str, files: int = INDEX_FILES) -> None:
-    """Write 'tag<TAB>postings' lines as text in ``files`` files: hash-partitioned by
-    tag (so a tag is in exactly one file) and sorted by tag within each file. The
-    output folder is replaced on every run."""
+def write_index(lines: DataFrame, path: str, files: int = INDEX_FILES) -> None:
+    """Build the index of raw photo ``lines`` and write 'tag<TAB>postings' lines as
+    text in ``files`` files: hash-partitioned by tag (so a tag is in exactly one file)
+    and sorted by tag within each file. The output folder is replaced on every run.
+
+    The posting chunks are shuffled straight into the ``files`` output partitions,
+    where the final merge of each tag, the sort and the write run together: one
+    shuffle of the index instead of two.
+    """
+    chunks = tags.posting_chunks(tags.tag_owner_counts(tags.tag_occurrences(lines)))
+    index = tags.join_chunks(chunks.repartition(files, "tag"))
     (tags.index_lines(index)
-     .repartition(files, "tag")
      .sortWithinPartitions("tag")
      .select("line")
      .write.mode("overwrite").text(path))
@@ -45,18 +51,16 @@ def read_index_files(spark: SparkSession, path: str) -> DataFrame:
 def tag_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole tag job: builds the index, writes it as three text files and
     returns tag with its posting text."""
-    index = tag_index_frame(load_table(spark, tables_dir, "photo_lines"))
     path = stable_output_dir(spark, "tag_inverted_index", tables_dir)
-    write_index(index, path)
+    write_index(load_table(spark, tables_dir, "photo_lines"), path)
     return (spark.read.text(path)
             .select(F.split(F.col("value"), "\t", 2).alias("_kv"))
             .select(F.col("_kv")[0].alias("tag"), F.col("_kv")[1].alias("postings")))
 
 
 def write_tag_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    index = tag_index_frame(load_table(spark, tables_dir, "photo_lines"))
     path = stable_output_dir(spark, "write_tag_index", tables_dir)
-    write_index(index, path)
+    write_index(load_table(spark, tables_dir, "photo_lines"), path)
     return read_index_files(spark, path)
 
 

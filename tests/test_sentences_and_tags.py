@@ -86,8 +86,8 @@ def test_index_files_partition_tags_and_sort_lines(spark, tmp_path):
                                 for j in range(0, 200, 7)])
     index = tag_index_frame(lines)
     out = str(tmp_path / "index")
-    write_index(index, out)
-    write_index(index, out)
+    write_index(lines, out)
+    write_index(lines, out)
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(parts) == 3
     written = read_index_files(spark, out).collect()
