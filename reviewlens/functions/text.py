@@ -43,7 +43,7 @@ def is_blank(c) -> Column:
 
 def split_words(c) -> Column:
     """Cut at runs of Unicode white space and drop empty pieces (``str.split()``)."""
-    return F.filter(F.split(_col(c), _RUN_PATTERN, -1), lambda s: s != F.lit(""))
+    return F.array_remove(F.split(_col(c), _RUN_PATTERN, -1), "")
 
 
 def split_keep_all(c, separator: str) -> Column:
@@ -60,7 +60,7 @@ def full_stop_pieces(c) -> Column:
 def lower_sentences(c) -> Column:
     """Lower-case the text and cut it at full stops, leaving out empty pieces but
     keeping pieces made only of spaces."""
-    return F.filter(full_stop_pieces(F.lower(_col(c))), lambda s: s != F.lit(""))
+    return F.array_remove(full_stop_pieces(F.lower(_col(c))), "")
 
 
 def strip_cr(c) -> Column:

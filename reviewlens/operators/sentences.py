@@ -74,8 +74,7 @@ def shared_sentences(df: DataFrame, col: str = "review_body") -> DataFrame:
     reviews, with n_reviews and n_occurrences over all rows."""
     pieces = (df.where(F.col(col).isNotNull())
               .select("review_id",
-                      F.explode(F.filter(full_stop_pieces(ustrip(col)),
-                                         lambda s: s != F.lit(""))).alias("piece"))
+                      F.explode(F.array_remove(full_stop_pieces(ustrip(col)), "")).alias("piece"))
               .select("review_id", ustrip("piece").alias("sentence")))
     return (pieces.groupBy("sentence")
             .agg(F.count_distinct("review_id").alias("n_reviews"),
