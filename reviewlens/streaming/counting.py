@@ -12,7 +12,7 @@ The current table is, for every key, the row of its latest epoch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,19 +23,24 @@ def _writer(table_path: str):
 
 
 def run_counts(stream: DataFrame, keys: list[str], count_col: str, table_path: str,
-               checkpoint_path: str, max_files_per_trigger: int | None = None,
-               query_name: str | None = None):
-    """Start the counting query with an available-now trigger and wait for it: every
-    row available at start is processed, then the query stops. Rerun it later with
-    the same folders to take in new input."""
+               checkpoint_path: str, query_name: str | None = None,
+               processing_time: str | None = None):
+    """Start the counting query.
+
+    By default it runs with an available-now trigger and is waited for: every row
+    available at start is processed, then the query stops; rerun it later with the
+    same folders to take in new input. With ``processing_time`` (such as
+    '1 minute') it keeps running and the started query is returned.
+    """
     counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(_writer(table_path))
-              .option("checkpointLocation", checkpoint_path)
-              .trigger(availableNow=True))
+              .option("checkpointLocation", checkpoint_path))
     if query_name:
         writer = writer.queryName(query_name)
-    query = writer.start()
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
@@ -46,10 +51,3 @@ def current_counts(spark: SparkSession, table_path: str, keys: list[str],
     updates = spark.read.parquet(table_path)
     latest = F.max_by(F.col(count_col), F.col("epoch"))
     return updates.groupBy(*keys).agg(latest.alias(count_col))
-
-
-def latest_by_window(updates: DataFrame, keys: list[str], count_col: str) -> DataFrame:
-    """Same as ``current_counts`` for an updates frame already loaded."""
-    w = Window.partitionBy(*keys).orderBy(F.desc("epoch"))
-    return (updates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-            .select(*keys, count_col))
