@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.ml.feature import HashingTF, Word2Vec
 from pyspark.ml.functions import predict_batch_udf, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,6 +81,25 @@ def word2vec_model(tokens: DataFrame, tokens_col: str, size: int = 100, window:
     return w2v.fit(tokens.select(tokens_col))
 
 
+def one_token_vectors(df: DataFrame, token_col: str, class_col: str = "sentiment",
+                      size: int = 100, seed: int = 42, out_col: str = "vector") -> DataFrame:
+    """The vectors Word2Vec leaves for tokens that only occur as one-token sequences.
+
+    Skip-gram training updates a token's vector only through the other tokens of its
+    window; a sequence of one token has none, so every vector stays at its random
+    starting point, uniform in [-0.5/size, 0.5/size). This draws that starting point
+    directly from a seeded hash of (class, dimension, token), one independent model
+    per class, in parallel and without building a vocabulary on the driver.
+    """
+    scale = float(1 << 24)
+
+    def component(i: Column) -> Column:
+        h = F.xxhash64(F.lit(seed), F.col(class_col), i, F.col(token_col))
+        return (F.pmod(h, F.lit(1 << 24)).cast("double") / scale - 0.5) / size
+
+    return df.withColumn(out_col, F.transform(F.sequence(F.lit(0), F.lit(size - 1)), component))
+
+
 def word2vec_by_class(tokens: DataFrame, tokens_col: str, classes: dict,
                       class_col: str = "sentiment", **params) -> dict:
     """One fitted model per class value: {class: model}. ``classes`` lists the values

@@ -138,15 +138,24 @@ def _fit_class_models(occurrences: DataFrame, tokens: str, **params) -> dict:
     return em.word2vec_by_class(occurrences, tokens, classes, **params)
 
 
-def sentence_vectors(reviews: DataFrame, unit: str = "sentence", **params) -> DataFrame:
+def sentence_vectors(reviews: DataFrame, unit: str = "sentence", method: str = "direct",
+                     **params) -> DataFrame:
     """sentiment, sentence, owner_id, n_occurrences, vector for each distinct sentence
     of the most-reviewed product's classes.
 
-    ``unit='sentence'`` trains on one-token sequences (each sentence is a token);
-    ``unit='word'`` trains on the sentence's words and averages its word vectors.
+    ``unit='sentence'`` makes each sentence one token of a one-token sequence: with
+    ``method='direct'`` (the default) the resulting vectors are drawn per sentence in
+    parallel (see ``one_token_vectors``), with ``method='mllib'`` an MLlib model is
+    fitted per class, which builds the class's sentence vocabulary on the driver.
+    ``unit='word'`` trains MLlib's Word2Vec on the sentences' words per class and
+    averages each sentence's word vectors.
     """
     occ = _top_product_sentences(reviews)
     owners = sn.sentence_owner(occ, by=("sentiment",))
+    if unit == "sentence" and method == "direct":
+        size = params.get("size", 100)
+        seed = params.get("seed", 42)
+        return em.one_token_vectors(owners, "sentence", "sentiment", size, seed)
     if unit == "sentence":
         tokens = occ.select("sentiment", F.array("sentence").alias("tokens"))
         models = _fit_class_models(tokens, "tokens", **params)

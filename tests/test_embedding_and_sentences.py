@@ -53,10 +53,11 @@ def test_text_similarity_with_a_caller_encoder(spark):
     assert got[1] == pytest.approx(1.0) and got[2] == pytest.approx(0.0)
 
 
-@pytest.mark.parametrize("unit", ["sentence", "word"])
-def test_word2vec_sentence_vectors_have_the_configured_size(spark, unit):
+@pytest.mark.parametrize("unit,method", [("sentence", "direct"), ("sentence", "mllib"),
+                                         ("word", "mllib")])
+def test_word2vec_sentence_vectors_have_the_configured_size(spark, unit, method):
     reviews = load_reviews(spark, tables_dir("sf0.01"))
-    vectors = rp.sentence_vectors(reviews, unit).collect()
+    vectors = rp.sentence_vectors(reviews, unit, method).collect()
     assert vectors
     for r in vectors[:200]:
         assert len(r.vector) == 100
@@ -139,3 +140,28 @@ def test_sentence_ranking_matches_brute_force(spark):
             assert sentence == s and review_id == owner[s]
             assert value == pytest.approx(avg[s], abs=1e-12)
         assert (cls, 4) not in got
+
+
+def test_one_token_vectors_stay_at_a_seeded_uniform_start(spark):
+    df = spark.createDataFrame([("positive", "Same"), ("negative", "Same"), ("positive", "")],
+                               "sentiment string, sentence string")
+    first = {(r.sentiment, r.sentence): r.vector
+             for r in em.one_token_vectors(df, "sentence", size=100, seed=7).collect()}
+    again = {(r.sentiment, r.sentence): r.vector
+             for r in em.one_token_vectors(df, "sentence", size=100, seed=7).collect()}
+    assert first == again
+    for v in first.values():
+        assert len(v) == 100 and all(-0.005 <= x < 0.005 for x in v)
+    assert first[("positive", "Same")] != first[("negative", "Same")]
+    values = np.array([x for v in first.values() for x in v])
+    assert abs(values.mean()) < 0.001 and values.std() == pytest.approx(0.01 / math.sqrt(12), rel=0.2)
+
+
+def test_mllib_leaves_one_token_vectors_untrained(spark):
+    """The fitted model's vectors for one-token sequences keep the spread of their
+    random start: the property the direct method relies on."""
+    tokens = spark.createDataFrame([([f"s{i % 40}"],) for i in range(400)], "t array<string>")
+    model = em.word2vec_model(tokens, "t", size=100, num_partitions=1)
+    values = np.array([x for r in model.getVectors().collect() for x in r.vector])
+    assert np.all(np.abs(values) <= 0.005)
+    assert values.std() == pytest.approx(0.01 / math.sqrt(12), rel=0.2)
