@@ -8,7 +8,7 @@ owner of a tag into one row, which is what the formatted index needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.ranking import top_k
@@ -110,3 +110,13 @@ def photo_lines_per_year(photos: DataFrame) -> DataFrame:
             .groupBy("year").agg(F.count(F.lit(1)).alias("n_lines"),
                                  F.count_distinct("owner").alias("n_owners"),
                                  F.sum("_uses").cast("long").alias("n_tag_uses")))
+
+
+def owner_top_tags(counts: DataFrame, k: int = 5) -> DataFrame:
+    """Each owner's ``k`` most used tags: owner, rank (1..k), tag, n; ties by tag in
+    code-point order. A per-group limit, so each task keeps at most k rows per owner
+    before the shuffle, however many tags a prolific owner uses."""
+    w = Window.partitionBy("owner").orderBy(F.desc("n"), F.asc("tag"))
+    return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= k)
+            .select("owner", "rank", "tag", "n"))

@@ -106,6 +106,10 @@ def photo_lines_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.photo_lines_per_year(records.where(F.col("owner") != F.lit("")))
 
 
+def owner_top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.owner_top_tags(tags.tag_owner_counts(_occurrences(spark, tables_dir)))
+
+
 # Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
 
 _COUNTS = "counts AS (SELECT tag, owner, count(*) AS n FROM occ GROUP BY tag, owner)"
@@ -164,3 +168,9 @@ v AS (
 SELECT CAST(year(taken) AS INTEGER) AS year, count(*) AS n_lines,
        count(DISTINCT owner) AS n_owners, CAST(sum(len(tags)) AS BIGINT) AS n_tag_uses
 FROM v GROUP BY 1"""
+
+OWNER_TOP_TAGS_SQL = f"""
+WITH {sql.photo_parts()}, {_COUNTS},
+ranked AS (SELECT owner, tag, n, row_number() OVER (PARTITION BY owner ORDER BY n DESC, tag) AS r
+           FROM counts)
+SELECT owner, CAST(r AS INTEGER) AS rank, tag, n FROM ranked WHERE r <= 5"""
