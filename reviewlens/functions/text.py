@@ -19,7 +19,12 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 
-_STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
+# The same 29 characters as a plain string, for trimming.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 _RUN_PATTERN = rf"{WHITESPACE_CLASS}+"
 
 
@@ -30,10 +35,11 @@ def _col(c) -> Column:
 def ustrip(c) -> Column:
     """Remove Unicode white space at both ends (Python ``str.strip()``).
 
-    Like every expression here it refers to its input once, so an input that is
-    itself an expression is evaluated once.
+    ``trim`` with an explicit character set only looks at the ends of the text, so
+    a 60,000-character body costs no more than a short one. Like every expression
+    here it refers to its input once, so an input expression is evaluated once.
     """
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c) -> Column:

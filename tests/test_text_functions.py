@@ -59,3 +59,8 @@ def test_text_expressions_match_python(spark, values):
         assert words == v.split()
         assert pieces == v.strip().split(".")
         assert lowered == [p for p in v.lower().split(".") if p != ""]
+
+
+def test_white_space_constants_list_exactly_the_python_set():
+    from reviewlens.functions.text import WHITESPACE_CHARS
+    assert WHITESPACE_CHARS == "".join(WHITESPACE)
