@@ -140,5 +140,8 @@ def representative_ranks(scored: DataFrame, by=("sentiment",), id_col: str = "re
     """Rank 0 is the centre, ranks 1..k the k most central items (so the centre
     repeats at rank 1), the listing the representative jobs print."""
     top = center_neighbours(scored, by, id_col, k)
-    centre = top.where(F.col("rank") == 1).withColumn("rank", F.lit(0))
-    return top.unionByName(centre)
+    # The centre's row is emitted twice (ranks 0 and 1) in the same pass, rather than
+    # by a union that would compute the ranking a second time.
+    ranks = F.when(F.col("rank") == 1, F.array(F.lit(0), F.lit(1))).otherwise(
+        F.array(F.col("rank")))
+    return top.withColumn("rank", F.explode(ranks))

@@ -178,7 +178,7 @@ def representative_sentences_frame(reviews: DataFrame, unit: str = "sentence", k
     """sentiment, rank (0 the centre, then 1..k), review_id (the sentence's owner),
     sentence, n_occurrences and avg_distance. Repeated sentences weigh by their number
     of occurrences; sentences whose vector is zero are left out."""
-    return rank_sentences(sentence_vectors(reviews, unit, **params), k)
+    return rank_sentences(materialize(sentence_vectors(reviews, unit, **params)), k)
 
 
 def rank_sentences(vectors: DataFrame, k: int = 10) -> DataFrame:
