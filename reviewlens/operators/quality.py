@@ -67,14 +67,16 @@ def valid_vectors(vectors: DataFrame, id_col: str = "review_id", vec: str = "emb
 def invalid_vectors(vectors: DataFrame, reviews: DataFrame, id_col: str = "review_id",
                     vec: str = "embedding", size: int = VECTOR_SIZE) -> DataFrame:
     """Unusable vector rows with the reason: 'null', 'length', 'zero', else 'orphan'
-    when no review carries the id. Repeated rows give one row."""
-    distinct_rows = vectors.dropDuplicates([id_col])
-    flagged = distinct_rows.select(id_col, vector_rejection_reason(vec, size).alias("reason"))
-    known = reviews.select(id_col).distinct()
-    orphans = (flagged.where(F.col("reason").isNull())
-               .join(known, id_col, "left_anti")
-               .select(id_col, F.lit("orphan").alias("reason")))
-    return flagged.where(F.col("reason").isNotNull()).unionByName(orphans)
+    when no review carries the id. Repeated rows give one row.
+
+    One pass: the distinct vector rows are left-joined to the distinct review ids
+    and the first failing check is picked per row.
+    """
+    known = reviews.select(id_col).distinct().withColumn("_known", F.lit(True))
+    checked = vectors.dropDuplicates([id_col]).join(known, id_col, "left")
+    reason = F.coalesce(vector_rejection_reason(vec, size),
+                        F.when(F.col("_known").isNull(), F.lit("orphan")))
+    return checked.select(id_col, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def _digits_to_long(c: Column) -> Column:

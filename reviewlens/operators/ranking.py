@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.session import shared_dir
+
 
 def rank_small(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add 1-based ``rank_col`` to a frame whose size is bounded by a limit."""
@@ -27,14 +29,18 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add consecutive 1-based ranks by ``order`` (which must be a total order).
 
-    One range shuffle; the per-partition counts read the same shuffle output
-    (Spark reuses the exchange), and only one count per partition is combined.
+    One range shuffle. The partitioned, numbered rows are checkpointed before the
+    per-partition counts are taken, so the counts and the rows come from the same
+    evaluation (range bounds are sampled, and a second evaluation could draw other
+    bounds); only one count per partition is combined.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id()))
+              .withColumn("_row", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
