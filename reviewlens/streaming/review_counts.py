@@ -16,13 +16,12 @@ def parquet_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     """Rows read as a stream from Parquet at ``source``, with the schema taken from
     the data. ``source`` is a folder that new files are added to, or a single file
     (then its folder is watched for that file name only)."""
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+    batch = spark.read.parquet(source)
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(jvm_path).isFile():
+    files = batch.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(source.rstrip("/")):
         folder, name = source.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)

@@ -1,3 +1,5 @@
+import contextlib
+import io
 import math
 
 import pytest
@@ -97,5 +99,8 @@ def test_weighted_average_counts_every_occurrence(spark):
 def test_no_cartesian_product_in_centrality_plans(spark):
     items = items_frame(spark, [(f"r{i}", (i, 1)) for i in range(5)])
     for df in (ce.average_distance(items), ce.center_knn(items, ce.average_distance(items))):
-        plan = df._jdf.queryExecution().executedPlan().toString()
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        plan = out.getvalue()
         assert "Cartesian" not in plan and "BatchEvalPython" not in plan

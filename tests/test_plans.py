@@ -2,6 +2,9 @@
 UDF, filters reach the Parquet scan, and per-group rankings are limited before the
 shuffle."""
 
+import contextlib
+import io
+
 import pytest
 
 from compare import tables_dir
@@ -19,7 +22,10 @@ JOBS = [
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
