@@ -165,3 +165,18 @@ def test_mllib_leaves_one_token_vectors_untrained(spark):
     values = np.array([x for r in model.getVectors().collect() for x in r.vector])
     assert np.all(np.abs(values) <= 0.005)
     assert values.std() == pytest.approx(0.01 / math.sqrt(12), rel=0.2)
+
+
+def test_default_embedding_counts_every_word_of_the_whole_text(spark):
+    # Made-up texts: long, mixed case, odd white space, empty and null.
+    long_text = " ".join(f"Word{i % 50}" for i in range(20000))
+    texts = [long_text, "B a  A　b", "a A b B", "", None, "One.Two three"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    rows = {r.id: r.embedding for r in em.embed_texts(df, "t").collect()}
+    for i, t in enumerate(texts):
+        if t is None:
+            assert rows[i] is None
+        else:
+            assert len(rows[i]) == em.HASHED_DIMENSIONS
+            assert sum(rows[i]) == len(t.lower().split())
+    assert rows[1] == rows[2]
