@@ -70,10 +70,14 @@ def lower_sentences(c) -> Column:
 
 
 def strip_cr(c) -> Column:
-    """Remove one trailing carriage return."""
-    return F.regexp_replace(_col(c), r"\r\z", "")
+    """Remove one trailing carriage return. Only the last character is looked at;
+    pass a column (the input is referred to more than once)."""
+    v = _col(c)
+    return F.when(v.endswith("\r"), F.substr(v, F.lit(1), F.length(v) - 1)).otherwise(v)
 
 
 def strip_bom(c) -> Column:
-    """Remove a leading byte-order mark."""
-    return F.regexp_replace(_col(c), r"^\x{feff}", "")
+    """Remove a leading byte-order mark. Only the first character is looked at;
+    pass a column (the input is referred to more than once)."""
+    v = _col(c)
+    return F.when(v.startswith("\ufeff"), F.substr(v, F.lit(2))).otherwise(v)

@@ -64,3 +64,12 @@ def test_text_expressions_match_python(spark, values):
 def test_white_space_constants_list_exactly_the_python_set():
     from reviewlens.functions.text import WHITESPACE_CHARS
     assert WHITESPACE_CHARS == "".join(WHITESPACE)
+
+
+def test_carriage_return_and_byte_order_mark(spark):
+    from reviewlens.functions import strip_bom, strip_cr
+    rows = [("a\r",), ("a\r\r",), ("a\rb",), ("\r",), ("",), (None,), ("\ufeffh\ufeff",), ("x",)]
+    df = spark.createDataFrame(rows, "s string")
+    got = [tuple(r) for r in df.select(strip_cr("s"), strip_bom("s")).collect()]
+    assert [g[0] for g in got] == ["a", "a\r", "a\rb", "", "", None, "\ufeffh\ufeff", "x"]
+    assert [g[1] for g in got] == ["a\r", "a\r\r", "a\rb", "\r", "", None, "h\ufeff", "x"]
