@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.session import job_output_dir, shared_dir
 
 
-def stable_output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """A folder for one job's written tables that is the same on every run over the
-    same input, so a rerun overwrites its earlier output instead of adding to it."""
-    run_id = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return job_output_dir(spark, job, run_id)
+def run_output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """A new folder for one run of a job: ``<shared>/reviewlens/<job>/<input>/<run>``.
+
+    Every run writes its own folder and reads back only that, so a rerun replaces
+    what the job returns without adding to or deleting an earlier run's files. The
+    ``<input>`` level (a hash of the table folder) groups the runs over one input and
+    the run name starts with the UTC time, so the latest run sorts last.
+    """
+    input_id = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return job_output_dir(spark, f"{job}/{input_id}", f"{stamp}-{uuid.uuid4().hex[:8]}")
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.operators import reviews as rv
 from reviewlens.operators import sentences as sn
 from reviewlens.plans import sql_text as sql
-from reviewlens.plans.common import stable_output_dir
+from reviewlens.plans.common import run_output_dir
 from reviewlens.sources.tables import load_reviews
 
 
@@ -19,13 +19,14 @@ def clean_reviews_frame(reviews: DataFrame, min_reviews: int = 2,
     return sn.filter_min_sentences(rv.filter_min_reviews(reviews, n=min_reviews), min_sentences)
 
 
-def write_clean_reviews(reviews: DataFrame, path: str) -> None:
-    """Write the kept reviews as a Parquet table, replacing earlier output."""
-    clean_reviews_frame(reviews).write.mode("overwrite").parquet(path)
+def write_clean_reviews(reviews: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the kept reviews as a Parquet table (an existing ``path`` is an error
+    unless the caller chooses another ``mode``)."""
+    clean_reviews_frame(reviews).write.mode(mode).parquet(path)
 
 
 def clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = stable_output_dir(spark, "clean_reviews", tables_dir)
+    path = run_output_dir(spark, "clean_reviews", tables_dir)
     write_clean_reviews(load_reviews(spark, tables_dir), path)
     return spark.read.parquet(path)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import quality as q
 from reviewlens.plans import sql_text as sql
-from reviewlens.plans.common import stable_output_dir
+from reviewlens.plans.common import run_output_dir
 from reviewlens.sources.tables import INPUT_TABLES, load_reviews, load_table
 
 
@@ -17,8 +17,8 @@ def typed_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct review rows, written as a table that later jobs can read."""
-    path = stable_output_dir(spark, "dedupe_reviews", tables_dir)
-    q.dedupe_reviews(load_reviews(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    path = run_output_dir(spark, "dedupe_reviews", tables_dir)
+    q.dedupe_reviews(load_reviews(spark, tables_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -26,16 +26,17 @@ def duplicate_review_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.duplicate_review_ids(load_reviews(spark, tables_dir))
 
 
-def quarantine_reviews(reviews: DataFrame, quarantine_path: str) -> DataFrame:
+def quarantine_reviews(reviews: DataFrame, quarantine_path: str,
+                       mode: str = "errorifexists") -> DataFrame:
     """Write rows that fail a check to ``quarantine_path`` and return the others,
     unchanged, for the next stage."""
     good, bad = q.split_invalid_reviews(reviews)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    bad.write.mode(mode).parquet(quarantine_path)
     return good
 
 
 def invalid_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = stable_output_dir(spark, "invalid_reviews", tables_dir)
+    path = run_output_dir(spark, "invalid_reviews", tables_dir)
     quarantine_reviews(load_reviews(spark, tables_dir), path)
     return spark.read.parquet(path)
 

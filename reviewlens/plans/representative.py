@@ -20,7 +20,7 @@ from reviewlens.operators import reviews as rv
 from reviewlens.operators import sentences as sn
 from reviewlens.operators.ranking import rank_small
 from reviewlens.plans import sql_text as sql
-from reviewlens.plans.common import materialize, stable_output_dir
+from reviewlens.plans.common import materialize, run_output_dir
 from reviewlens.sources.tables import load_reviews, load_table
 
 CLASSES = (POSITIVE, NEGATIVE)
@@ -97,17 +97,16 @@ def report_lines(result: DataFrame, reviews: DataFrame) -> DataFrame:
     return rank_small(lines, [F.col("_class"), F.col("rank")], "line_no").select("line_no", "line")
 
 
-def write_report(lines: DataFrame, path: str) -> None:
+def write_report(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the report as one text file (it has at most a few dozen lines)."""
-    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode(
-        "overwrite").text(path)
+    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode(mode).text(path)
 
 
 def representative_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = load_reviews(spark, tables_dir)
     result = representative_frame(reviews, load_table(spark, tables_dir, "review_vectors"))
     lines = report_lines(result, rv.top_product_reviews(reviews))
-    write_report(lines, stable_output_dir(spark, "representative_report", tables_dir))
+    write_report(lines, run_output_dir(spark, "representative_report", tables_dir))
     return lines
 
 

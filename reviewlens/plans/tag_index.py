@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import tags
 from reviewlens.plans import sql_text as sql
-from reviewlens.plans.common import stable_output_dir
+from reviewlens.plans.common import run_output_dir
 from reviewlens.sources import photos
 from reviewlens.sources.tables import load_table
 
@@ -23,10 +23,12 @@ def tag_index_frame(lines: DataFrame) -> DataFrame:
     return tags.format_postings(tags.tag_owner_counts(tags.tag_occurrences(lines)))
 
 
-def write_index(lines: DataFrame, path: str, files: int = INDEX_FILES) -> None:
+def write_index(lines: DataFrame, path: str, files: int = INDEX_FILES,
+                mode: str = "errorifexists") -> None:
     """Build the index of raw photo ``lines`` and write 'tag<TAB>postings' lines as
     text in ``files`` files: hash-partitioned by tag (so a tag is in exactly one file)
-    and sorted by tag within each file. The output folder is replaced on every run.
+    and sorted by tag within each file. An existing ``path`` is an error unless the
+    caller chooses another ``mode``.
 
     The posting chunks are shuffled straight into the ``files`` output partitions,
     where the final merge of each tag, the sort and the write run together: one
@@ -37,7 +39,7 @@ def write_index(lines: DataFrame, path: str, files: int = INDEX_FILES) -> None:
     (tags.index_lines(index)
      .sortWithinPartitions("tag")
      .select("line")
-     .write.mode("overwrite").text(path))
+     .write.mode(mode).text(path))
 
 
 def read_index_files(spark: SparkSession, path: str) -> DataFrame:
@@ -51,7 +53,7 @@ def read_index_files(spark: SparkSession, path: str) -> DataFrame:
 def tag_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole tag job: builds the index, writes it as three text files and
     returns tag with its posting text."""
-    path = stable_output_dir(spark, "tag_inverted_index", tables_dir)
+    path = run_output_dir(spark, "tag_inverted_index", tables_dir)
     write_index(load_table(spark, tables_dir, "photo_lines"), path)
     return (spark.read.text(path)
             .select(F.split(F.col("value"), "\t", 2).alias("_kv"))
@@ -59,7 +61,7 @@ def tag_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_tag_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = stable_output_dir(spark, "write_tag_index", tables_dir)
+    path = run_output_dir(spark, "write_tag_index", tables_dir)
     write_index(load_table(spark, tables_dir, "photo_lines"), path)
     return read_index_files(spark, path)
 
@@ -89,14 +91,14 @@ def owner_tag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                                       "photo_lines")))
 
 
-def quarantine_photo_lines(lines: DataFrame, path: str) -> DataFrame:
+def quarantine_photo_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the dropped raw lines (with n_fields and reason) to ``path``."""
-    photos.malformed_photo_lines(lines).write.mode("overwrite").parquet(path)
+    photos.malformed_photo_lines(lines).write.mode(mode).parquet(path)
     return lines.sparkSession.read.parquet(path)
 
 
 def malformed_photo_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = stable_output_dir(spark, "malformed_photo_lines", tables_dir)
+    path = run_output_dir(spark, "malformed_photo_lines", tables_dir)
     kept = quarantine_photo_lines(load_table(spark, tables_dir, "photo_lines"), path)
     return kept.select("line_id", "n_fields", "reason")
 

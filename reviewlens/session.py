@@ -76,7 +76,7 @@ def shared_dir(spark: SparkSession) -> str:
 def job_output_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one job's written tables under the shared folder.
 
-    With ``run_id`` the folder is stable, so a rerun overwrites its own output;
-    without it each call gets a fresh folder.
+    With ``run_id`` the folder name is the caller's; without it each call gets a
+    fresh folder.
     """
     return f"{shared_dir(spark)}/reviewlens/{job}/{run_id or uuid.uuid4().hex}"

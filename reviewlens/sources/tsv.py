@@ -34,11 +34,12 @@ def read_reviews(spark: SparkSession, path: str, columns=REVIEW_COLUMNS) -> Data
             .csv(path))
 
 
-def write_reviews_tsv(df: DataFrame, path: str, columns=REVIEW_COLUMNS) -> None:
+def write_reviews_tsv(df: DataFrame, path: str, columns=REVIEW_COLUMNS,
+                      mode: str = "errorifexists") -> None:
     """Write reviews as headed TSV files (no quoting, values written as they are,
-    empty and null both as an empty field), replacing earlier output. Tabs and line
+    empty and null both as an empty field). Tabs and line
     breaks inside values are not escaped, so callers collapse them first."""
-    (df.select(*columns).write.mode("overwrite")
+    (df.select(*columns).write.mode(mode)
      .option("sep", "\t").option("header", "true")
      .option("quote", "").option("escape", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")

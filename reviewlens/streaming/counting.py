@@ -2,23 +2,31 @@
 
 A streaming aggregation keeps the running count of every key in Spark's state store.
 Each micro-batch emits only the keys it changed (update mode), and ``foreachBatch``
-writes them to ``<table>/epoch=<batch id>`` with overwrite. A batch replayed after a
-failure has the same id and the same rows, so it replaces its own folder: nothing is
-lost or counted twice. The checkpoint folder records source offsets and state, so a
-stopped query resumes where it stopped.
+writes them to a new folder ``<table>/epoch=<batch id>/attempt=<time-ordered id>``;
+nothing is ever overwritten or deleted. A batch replayed after a failure has the same
+id and the same rows, and readers take only the latest attempt of each batch, so
+nothing is lost or counted twice. The checkpoint folder records source offsets and
+state, so a stopped query resumes where it stopped.
 
 The current table is, for every key, the row of its latest epoch.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _attempt_id() -> str:
+    return f"t{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def _writer(table_path: str):
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/epoch={epoch_id}")
+        batch.write.parquet(f"{table_path}/epoch={epoch_id}/attempt={_attempt_id()}")
     return write_batch
 
 
@@ -47,7 +55,10 @@ def run_counts(stream: DataFrame, keys: list[str], count_col: str, table_path: s
 
 def current_counts(spark: SparkSession, table_path: str, keys: list[str],
                    count_col: str) -> DataFrame:
-    """The latest count of every key: the row from the highest epoch holding it."""
+    """The latest count of every key: the row from the highest epoch holding it, using
+    the latest attempt of each epoch (one small row per epoch decides which)."""
     updates = spark.read.parquet(table_path)
+    attempts = updates.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
+    written = updates.join(attempts, ["epoch", "attempt"], "left_semi")
     latest = F.max_by(F.col(count_col), F.col("epoch"))
-    return updates.groupBy(*keys).agg(latest.alias(count_col))
+    return written.groupBy(*keys).agg(latest.alias(count_col))

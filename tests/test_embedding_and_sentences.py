@@ -83,7 +83,7 @@ def test_representative_sentences_are_ranked_input_sentences(spark, unit):
 def test_report_lines(spark, tmp_path):
     reviews = load_reviews(spark, tables_dir("sf0.01"))
     from reviewlens.operators.reviews import top_product_reviews
-    from reviewlens.plans.common import stable_output_dir
+    from reviewlens.plans.common import run_output_dir
     vectors = spark.read.parquet(f"{tables_dir('sf0.01')}/review_vectors.parquet")
     result = rp.representative_frame(reviews, vectors)
     lines = [r.line for r in rp.report_lines(result, top_product_reviews(reviews))
@@ -92,7 +92,8 @@ def test_report_lines(spark, tmp_path):
     assert len(lines) == 2 + result.count()
     ids = [r.review_id for r in result.where("sentiment = 'positive'").orderBy("rank").collect()]
     assert [line.split(" : ")[0] for line in lines[1:1 + len(ids)]] == ids
-    assert stable_output_dir(spark, "x", "/a") == stable_output_dir(spark, "x", "/a/")
+    first, second = run_output_dir(spark, "x", "/a"), run_output_dir(spark, "x", "/a/")
+    assert first != second and first.rsplit("/", 1)[0] == second.rsplit("/", 1)[0]
 
 
 def test_sentence_ranking_matches_brute_force(spark):

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from reviewlens.operators import sentences as sn
 from reviewlens.operators import tags
 from reviewlens.plans.tag_index import read_index_files, tag_index_frame, write_index
@@ -87,7 +89,8 @@ def test_index_files_partition_tags_and_sort_lines(spark, tmp_path):
     index = tag_index_frame(lines)
     out = str(tmp_path / "index")
     write_index(lines, out)
-    write_index(lines, out)
+    with pytest.raises(Exception):
+        write_index(lines, out)
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(parts) == 3
     written = read_index_files(spark, out).collect()
@@ -121,3 +124,13 @@ def test_chunked_postings_equal_one_global_sort(spark):
         got = {r.tag: r.postings for r in tags.format_postings(counts, prefix).collect()}
         want = ", ".join(f"{o}={owners.index(o) + 1}" for o in sorted(owners)) + ","
         assert got == {"t": want, "u": "x=3,"}
+
+
+def test_job_reruns_return_one_copy_of_the_index(spark):
+    from compare import tables_dir
+    from reviewlens.plans import tag_index as ti
+    first = ti.write_tag_index(spark, tables_dir("sf0.001"))
+    second = ti.write_tag_index(spark, tables_dir("sf0.001"))
+    rows = sorted(tuple(r) for r in second.collect())
+    assert rows == sorted(tuple(r) for r in first.collect())
+    assert len(rows) == len({r[0] for r in rows})
