@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from reviewlens.functions import rating, sentiment
 from reviewlens.operators import reviews as rv
