@@ -86,19 +86,18 @@ def top_tags(occurrences: DataFrame, k: int = 10) -> DataFrame:
 
 
 def owner_tag_summary(photos: DataFrame) -> DataFrame:
-    """Per owner: valid lines, tag uses and distinct tags.
+    """Per owner: valid lines, tag uses and distinct tags, in one pass.
 
-    Line counts come from the records, tag figures from the occurrences; both are
-    per-owner aggregates with map-side combining, joined on the owner.
+    Each line is exploded with its tag positions (a line without tags gives one row
+    with a null position), so a line is counted at its first position and every
+    non-null tag is a use; only the distinct-tag count needs a distinct aggregate,
+    which Spark spreads by (owner, tag) so a prolific owner is not one task.
     """
-    lines = photos.groupBy("owner").agg(F.count(F.lit(1)).alias("n_lines"))
-    uses = (explode_tags(photos).groupBy("owner")
-            .agg(F.count(F.lit(1)).alias("n_tag_uses"),
-                 F.count_distinct("tag").alias("n_distinct_tags")))
-    return (lines.join(uses, "owner", "left")
-            .select("owner", "n_lines",
-                    F.coalesce("n_tag_uses", F.lit(0)).alias("n_tag_uses"),
-                    F.coalesce("n_distinct_tags", F.lit(0)).alias("n_distinct_tags")))
+    exploded = photos.select("owner", F.posexplode_outer("tags").alias("pos", "tag"))
+    return exploded.groupBy("owner").agg(
+        F.count_if(F.coalesce(F.col("pos"), F.lit(0)) == 0).alias("n_lines"),
+        F.count("tag").alias("n_tag_uses"),
+        F.count_distinct("tag").alias("n_distinct_tags"))
 
 
 def photo_lines_per_year(photos: DataFrame) -> DataFrame:
