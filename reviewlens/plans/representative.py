@@ -105,7 +105,9 @@ def write_report(lines: DataFrame, path: str, mode: str = "errorifexists") -> No
 def representative_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = load_reviews(spark, tables_dir)
     result = representative_frame(reviews, load_table(spark, tables_dir, "review_vectors"))
-    lines = report_lines(result, rv.top_product_reviews(reviews))
+    # The result's ids pick their bodies straight from the reviews (a broadcast
+    # semi-join), without recomputing the top product.
+    lines = report_lines(result, reviews)
     write_report(lines, run_output_dir(spark, "representative_report", tables_dir))
     return lines
 
