@@ -31,3 +31,20 @@ def test_round_trip_through_tsv_files(spark, tmp_path):
     def rows(df):
         return sorted(tuple("" if v is None else v for v in r) for r in df.select(*REVIEW_COLUMNS).collect())
     assert rows(back) == rows(flat)
+
+
+def test_statistics_job_from_tsv_files(spark, tmp_path):
+    from reviewlens.plans.statistics import statistics_report, statistics_report_from_tsv
+    reviews = load_reviews(spark, tables_dir("odd"))
+    flat = reviews.select(*[F.regexp_replace(F.col(c), f"{WHITESPACE_CLASS}+", " ").alias(c)
+                            if c in ("review_body", "product_title", "review_headline")
+                            else F.col(c) for c in REVIEW_COLUMNS])
+    out = str(tmp_path / "tsv")
+    write_reviews_tsv(flat, out)
+    from_files = statistics_report_from_tsv(spark, out)
+    from_table = statistics_report(flat)
+    assert from_files.summary.collect() == from_table.summary.collect()
+    assert from_files.top_customers.collect() == from_table.top_customers.collect()
+    top = from_files.top_products.collect()
+    assert [r.rank for r in top] == list(range(1, 11))
+    assert top == from_table.top_products.collect()
