@@ -181,3 +181,20 @@ def test_default_embedding_counts_every_word_of_the_whole_text(spark):
             assert len(rows[i]) == em.HASHED_DIMENSIONS
             assert sum(rows[i]) == len(t.lower().split())
     assert rows[1] == rows[2]
+
+
+def test_averaged_word_vectors_equal_the_mean_of_word_vectors(spark):
+    # Made-up sentences for the test.
+    sentences = ["loud guitar solo", "quiet piano", "loud piano piano", "solo", ""]
+    tokens = spark.createDataFrame([("positive", s.split()) for s in sentences * 20],
+                                   "sentiment string, tokens array<string>")
+    model = em.word2vec_model(tokens, "tokens", size=16, num_partitions=1)
+    words = {r.word: np.array(r.vector, dtype=float) for r in model.getVectors().collect()}
+    df = spark.createDataFrame([("positive", s, s.split()) for s in sentences],
+                               "sentiment string, sentence string, words array<string>")
+    got = {r.sentence: r.vector for r in
+           em.averaged_word_vectors(df, {"positive": model}, "words").collect()}
+    for s in sentences:
+        want = (np.mean([words[w] for w in s.split()], axis=0) if s.split()
+                else np.zeros(16))
+        assert np.allclose(got[s], want, atol=1e-6)
