@@ -116,19 +116,29 @@ def center_neighbours(scored: DataFrame, by=CLASS_KEYS, id_col: str = "review_id
             .where(F.col("rank") <= k))
 
 
-def center_knn(items: DataFrame, scored: DataFrame, by=CLASS_KEYS, id_col: str = "review_id",
-               vec: str = "embedding", k: int = 10) -> DataFrame:
-    """The ``k`` items nearest each class centre by cosine distance (centre excluded),
-    ranked by the distance rounded to 12 decimals, then id."""
+def center_distances(items: DataFrame, scored: DataFrame, by=CLASS_KEYS,
+                     id_col: str = "review_id", vec: str = "embedding") -> DataFrame:
+    """Every item's cosine distance to its class centre (the centre itself included):
+    by columns, center_id, id and distance. One pair per item, so the output grows
+    linearly; the centre vectors (one per class) are joined by class."""
     by = list(by)
     centers = class_center(scored, by, id_col).select(*by, F.col(id_col).alias("center_id"))
     center_vectors = (items.select(*by, F.col(id_col).alias("center_id"),
                                    unit(vec).alias("_cu"))
                       .join(centers, by + ["center_id"], "left_semi"))
     units = items.select(*by, id_col, unit(vec).alias("_u")).where(F.col("_u").isNotNull())
-    candidates = (units.join(center_vectors, by)
-                  .where(F.col(id_col) != F.col("center_id"))
-                  .withColumn("distance", F.lit(1.0) - dot("_u", "_cu")))
+    return (units.join(center_vectors, by)
+            .select(*by, "center_id", id_col,
+                    (F.lit(1.0) - dot("_u", "_cu")).alias("distance")))
+
+
+def center_knn(items: DataFrame, scored: DataFrame, by=CLASS_KEYS, id_col: str = "review_id",
+               vec: str = "embedding", k: int = 10) -> DataFrame:
+    """The ``k`` items nearest each class centre by cosine distance (centre excluded),
+    ranked by the distance rounded to 12 decimals, then id."""
+    by = list(by)
+    candidates = (center_distances(items, scored, by, id_col, vec)
+                  .where(F.col(id_col) != F.col("center_id")))
     w = Window.partitionBy(*by).orderBy(F.round("distance", ROUND_DIGITS), F.col(id_col))
     return (candidates.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)

@@ -53,6 +53,11 @@ def center_knn(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ce.center_knn(items, ce.average_distance(items))
 
 
+def center_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    items = _items(spark, tables_dir)
+    return ce.center_distances(items, ce.average_distance(items))
+
+
 # Representative reviews of the most-reviewed product --------------------------------
 
 def representative_frame(reviews: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
@@ -256,6 +261,17 @@ knn AS (
 SELECT product_id, sentiment, CAST(r AS INTEGER) AS rank, center_id, review_id, distance
 FROM knn WHERE r <= 10"""
 
+CENTER_DISTANCES_SQL = f"""
+WITH {sql.class_items()}, {sql.all_pairs_scored()}, {_RANKED},
+centers AS (SELECT product_id, sentiment, review_id AS center_id FROM ranked WHERE r = 1)
+SELECT i.product_id, i.sentiment, c.center_id, i.review_id,
+       1 - list_dot_product(i.e, ce.e)
+           / (sqrt(list_dot_product(i.e, i.e)) * sqrt(list_dot_product(ce.e, ce.e))) AS distance
+FROM items i
+JOIN centers c ON i.product_id = c.product_id AND i.sentiment = c.sentiment
+JOIN items ce ON ce.product_id = c.product_id AND ce.sentiment = c.sentiment
+             AND ce.review_id = c.center_id"""
+
 _TOP_ITEMS = f"""
 top AS (
   SELECT product_id FROM reviews WHERE product_id IS NOT NULL
