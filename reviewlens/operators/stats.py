@@ -136,14 +136,16 @@ def legacy_median_reviews_per_key(df: DataFrame, keys=STAT_KEYS) -> DataFrame:
     second = F.when(even, first).otherwise(
         F.when(F.col("n") == 1, F.col("n") - 1).otherwise(first - 1)).cast("long")
 
-    def at(position: Column) -> Column:
-        return F.max(F.when((F.col("start") <= position) & (position < F.col("stop")),
-                            F.col("n_reviews")))
-
-    picked = placed.groupBy("key_name").agg(at(first).alias("a"), at(second).alias("b"))
-    values = picked.select("key_name", ((F.col("a") + F.col("b")) / 2).alias("legacy_median"))
-    names = df.sparkSession.createDataFrame([(k,) for k in keys], "key_name string")
-    return names.join(values, "key_name", "left").select("key_name", "legacy_median")
+    def at(key: str, position: Column) -> Column:
+        covers = (F.col("key_name") == key) & (F.col("start") <= position) & (
+            position < F.col("stop"))
+        return F.max(F.when(covers, F.col("n_reviews")))
+
+    # One row of figures, stacked into one row per key (null for a key with no groups).
+    one_row = placed.agg(*[((at(k, first) + at(k, second)) / 2).alias(f"v{i}")
+                           for i, k in enumerate(keys)])
+    pairs = ", ".join(f"'{k}', CAST(v{i} AS DOUBLE)" for i, k in enumerate(keys))
+    return one_row.selectExpr(f"stack({len(keys)}, {pairs}) AS (key_name, legacy_median)")
 
 
 def top_keys(df: DataFrame, key: str, k: int | None = 10) -> DataFrame:
