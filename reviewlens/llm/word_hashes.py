@@ -19,6 +19,7 @@ _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SPACE = np.isin(np.arange(256), (0x20, *range(0x09, 0x0E)))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
+_PLAIN = np.where([b > 127 or chr(b).isalnum() for b in range(256)], _LOWER, 0x20).astype(np.uint8)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -87,10 +88,13 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all rows, A-Z lower-cased, and the word boundaries of rows."""
+def word_hashes(column: pa.Array, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all rows, A-Z lower-cased, and the word boundaries of rows.
+
+    Without ``punctuation`` every ASCII character but letters and digits parts words.
+    """
     data, bounds = text_bytes(column)
-    data = lower_ascii(data)
+    data = lower_ascii(data) if punctuation else _PLAIN[data]
     starts, ends, rows = words(data, bounds)
     return RangeHashes(data)(starts, ends), rows
 
