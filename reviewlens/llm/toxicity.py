@@ -152,6 +152,19 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
             .mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col))
 
 
+def drop_toxic(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+    """The rows whose text scores below ``TOXIC_FROM``, with all their columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        measure = Windows(model.toxic, model.ordinary)
+        limit = np.log(TOXIC_FROM / (1 - TOXIC_FROM))
+        for batch in batches:
+            yield batch.filter(pa.array([
+                bool(np.dot(measure.features(windows(t.as_py())), model.weights) < limit)
+                for t in batch[text_col]], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(folds: int = 4, fold: int = 2) -> Column:
     """Whether a document is kept from training, by a checksum of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
