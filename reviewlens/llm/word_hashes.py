@@ -88,15 +88,22 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def word_hashes(column: pa.Array, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all rows, A-Z lower-cased, and the word boundaries of rows.
+def located_words(column: pa.Array, punctuation: bool = True) -> tuple[np.ndarray, ...]:
+    """Hashes of the words of all rows, A-Z lower-cased, the word boundaries of the rows, and
+    the first byte and the end of each word in its row.
 
     Without ``punctuation`` every ASCII character but letters and digits parts words.
     """
     data, bounds = text_bytes(column)
     data = lower_ascii(data) if punctuation else _PLAIN[data]
     starts, ends, rows = words(data, bounds)
-    return RangeHashes(data)(starts, ends), rows
+    before = np.repeat(bounds[:-1], np.diff(rows))
+    return RangeHashes(data)(starts, ends), rows, starts - before, ends - before
+
+
+def word_hashes(column: pa.Array, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all rows and the word boundaries of the rows."""
+    return located_words(column, punctuation)[:2]
 
 
 def sequence_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
