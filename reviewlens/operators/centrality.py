@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.ratings import sentiment
 from reviewlens.functions.vectors import dot, unit
 from reviewlens.operators.quality import VECTOR_SIZE, valid_vectors
+from reviewlens.plans.common import materialize
 
 CLASS_KEYS = ("product_id", "sentiment")
 ROUND_DIGITS = 12
@@ -76,15 +77,15 @@ def average_distance(items: DataFrame, by=CLASS_KEYS, id_col: str = "review_id",
     of its class (weighted by ``weight`` occurrences when given).
 
     The unit vectors are one frame used twice (summed per class, then joined to the
-    sums), so Spark reuses the shuffles that build it instead of computing it twice.
-    The centroids have one row per class. Pass ``broadcast_centroids=True`` only
+    sums). The centroids have one row per class and are checkpointed, so adaptive
+    execution can split the partitions of a class that holds many of the items. Pass ``broadcast_centroids=True`` only
     when the number of classes is known to be small (for example the classes of one
     product); otherwise adaptive execution chooses the join by the measured size.
     """
     by = list(by)
     keep = [c for c in items.columns if c not in by and c != vec]
     units = _unit_frame(items, by, keep, vec, weight)
-    centroids = _centroids_of(units, by)
+    centroids = materialize(_centroids_of(units, by))
     if broadcast_centroids:
         centroids = F.broadcast(centroids)
     return (units.join(centroids, by)

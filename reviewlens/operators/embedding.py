@@ -1,5 +1,5 @@
 """Text embeddings: a caller's sentence encoder run in Arrow batches, an offline
-hashed bag-of-words default, and per-class Word2Vec training with Spark MLlib.
+hashed bag-of-words default, and token vectors trained per class from their contexts.
 
 Encoders are a pluggable stage. ``embed_texts`` accepts ``encoder``, a function
 ``make_predict_fn() -> predict(texts: numpy.ndarray) -> numpy.ndarray (n, d)``;
@@ -13,14 +13,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml.feature import HashingTF, Word2Vec
-from pyspark.ml.functions import predict_batch_udf, vector_to_array
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.functions.text import split_words
 from reviewlens.functions.vectors import cosine_similarity
+from reviewlens.plans.common import materialize
 
 HASHED_DIMENSIONS = 256
 
@@ -43,8 +45,8 @@ def embed_texts(df: DataFrame, col: str = "review_body", out_col: str = "embeddi
                 dim: int = HASHED_DIMENSIONS) -> DataFrame:
     """Append one vector per text in ``col``; whole texts are embedded.
 
-    ``encoder`` is a ``make_predict_fn`` for ``predict_batch_udf``; nulls are not
-    sent to it and get a null vector.
+    ``encoder`` is a ``make_predict_fn`` for ``predict_batch_udf``; nulls are
+    sent to it as empty texts and get a null vector.
     """
     if encoder is None:
         return hashed_embedding(df, col, out_col, dim)
@@ -66,71 +68,46 @@ def text_similarity(pairs: DataFrame, left: str = "text_a", right: str = "text_b
                     .alias("similarity"))
 
 
-def word2vec_model(tokens: DataFrame, tokens_col: str, size: int = 100, window: int = 5,
-                   min_count: int = 1, seed: int = 42, max_iter: int = 1,
-                   num_partitions: int | None = None):
-    """Fit MLlib's Word2Vec (skip-gram, hierarchical softmax) on array<string> tokens.
+def start_vector(token: Column, group: Column, size: int, seed: int) -> Column:
+    """A token's own random direction: ``size`` values in [-1, 1), from a seeded hash."""
+    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.pmod(
+        F.xxhash64(F.lit(seed), group, i, token), F.lit(1 << 24)).cast("double") / (1 << 23) - 1)
 
-    The vocabulary is built on the driver, as MLlib does; training runs on
-    ``num_partitions`` partitions (default: the session's shuffle partitions).
-    """
-    parts = num_partitions or int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    w2v = Word2Vec(vectorSize=size, windowSize=window, minCount=min_count, seed=seed,
-                   maxIter=max_iter, numPartitions=parts, inputCol=tokens_col,
-                   outputCol="_w2v")
-    return w2v.fit(tokens.select(tokens_col))
-
-
-def one_token_vectors(df: DataFrame, token_col: str, class_col: str = "sentiment",
-                      size: int = 100, seed: int = 42, out_col: str = "vector") -> DataFrame:
-    """The vectors Word2Vec leaves for tokens that only occur as one-token sequences.
-
-    Skip-gram training updates a token's vector only through the other tokens of its
-    window; a sequence of one token has none, so every vector stays at its random
-    starting point, uniform in [-0.5/size, 0.5/size). This draws that starting point
-    directly from a seeded hash of (class, dimension, token), one independent model
-    per class, in parallel and without building a vocabulary on the driver.
+
+def context_vectors(sequences: DataFrame, class_col: str = "sentiment", tokens_col: str = "tokens",
+                    size: int = 100, window: int = 5, seed: int = 42) -> DataFrame:
+    """Token vectors learned from neighbours, one model per class: class, token, vector.
+
+    A token's vector is the sum of the start vectors of the tokens within ``window``
+    places, itself included, each weighted by how often they meet and less the more frequent
+    it is. Tokens that share contexts get similar vectors. Counting pairs and adding vectors
+    are aggregations with map-side combining, so no vocabulary is gathered on the driver.
     """
-    scale = float(1 << 24)
-
-    def component(i: Column) -> Column:
-        h = F.xxhash64(F.lit(seed), F.col(class_col), i, F.col(token_col))
-        return (F.pmod(h, F.lit(1 << 24)).cast("double") / scale - 0.5) / size
-
-    return df.withColumn(out_col, F.transform(F.sequence(F.lit(0), F.lit(size - 1)), component))
-
-
-def word2vec_by_class(tokens: DataFrame, tokens_col: str, classes: dict,
-                      class_col: str = "sentiment", **params) -> dict:
-    """One fitted model per class value: {class: model}. ``classes`` lists the values
-    (a fixed, small set such as the two sentiment classes)."""
-    return {c: word2vec_model(tokens.where(F.col(class_col) == c), tokens_col, **params)
-            for c in classes}
-
-
-def token_vectors(models: dict, class_col: str = "sentiment",
-                  token_col: str = "sentence") -> DataFrame:
-    """Each class model's vocabulary with its vector: class, token, vector."""
-    frames = [m.getVectors().select(F.lit(c).alias(class_col), F.col("word").alias(token_col),
-                                    vector_to_array("vector").alias("vector"))
-              for c, m in models.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def averaged_word_vectors(df: DataFrame, models: dict, words_col: str = "words",
-                          class_col: str = "sentiment", out_col: str = "vector") -> DataFrame:
-    """The average of each row's word vectors under its class's model (MLlib's
-    Word2VecModel.transform), as array<double>."""
-    frames = []
-    for c, m in models.items():
-        part = df.where(F.col(class_col) == c)
-        model = m.copy().setInputCol(words_col).setOutputCol("_avg")
-        frames.append(model.transform(part).withColumn(out_col, vector_to_array("_avg"))
-                      .drop("_avg"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    def around(token: Column, i: Column) -> Column:
+        first = F.greatest(i - window, F.lit(0))
+        return F.struct(token.alias("token"), F.slice(F.col(tokens_col), first + 1, i + window + 1 - first)
+                        .alias("near"))
+
+    pairs = materialize(
+        sequences.select(class_col, F.inline(F.transform(tokens_col, around)))
+        .select(class_col, "token", F.explode("near").alias("other"))
+        .groupBy(class_col, "token", "other").agg(F.count(F.lit(1)).alias("n")))
+    starts = materialize(
+        pairs.groupBy(class_col, "other").agg(F.sum("n").alias("total"))
+        .select(class_col, "other", "total", start_vector(F.col("other"), F.col(class_col), size, seed).alias("start")))
+    return (pairs.join(starts, [class_col, "other"])
+            .groupBy(class_col, "token").agg(Summarizer.sum(
+                array_to_vector("start"), F.col("n") / F.sqrt("total")).alias("sum"))
+            .select(class_col, "token", vector_to_array("sum").alias("vector")))
+
+
+def averaged_word_vectors(sentences: DataFrame, words: DataFrame, class_col: str = "sentiment",
+                          text_col: str = "sentence", size: int = 100) -> DataFrame:
+    """The mean vector of each distinct sentence's words; zeros for a sentence without words."""
+    used = sentences.select(class_col, text_col).distinct().select(
+        class_col, text_col, F.explode(split_words(F.col(text_col))).alias("token"))
+    means = (used.join(words, [class_col, "token"]).groupBy(class_col, text_col)
+             .agg(Summarizer.mean(array_to_vector("vector")).alias("mean"))
+             .select(class_col, text_col, vector_to_array("mean").alias("vector")))
+    return (sentences.join(means, [class_col, text_col], "left")
+            .withColumn("vector", F.coalesce("vector", F.array_repeat(F.lit(0.0), size))))

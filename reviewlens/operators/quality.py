@@ -22,10 +22,12 @@ def dedupe_reviews(df: DataFrame) -> DataFrame:
 def duplicate_review_ids(df: DataFrame, columns=REVIEW_TABLE_COLUMNS) -> DataFrame:
     """review_ids carried by two or more rows: n_rows and n_versions (distinct rows).
 
-    Two aggregations with map-side combining: first distinct rows with their number
-    of copies, then per review_id.
+    Rows are told apart by a digest of all their columns, in which a null differs from an
+    empty text, so no review body crosses a shuffle.
     """
-    versions = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    digest = F.sha2(F.to_json(F.struct(*columns)), 256).alias("_version")
+    versions = df.select("review_id", digest).groupBy("review_id", "_version").agg(
+        F.count(F.lit(1)).alias("_copies"))
     return (versions.groupBy("review_id")
             .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
             .where(F.col("n_rows") >= 2))

@@ -9,6 +9,7 @@ from reviewlens.functions.ratings import rating, sentiment_of
 from reviewlens.functions.text import ustrip
 from reviewlens.operators.ranking import rank_small
 from reviewlens.operators.stats import reviews_per_key
+from reviewlens.plans.common import materialize
 
 
 def project_reviews(df: DataFrame, cols=("review_id", "customer_id", "product_id",
@@ -44,11 +45,11 @@ def attach_review_count(df: DataFrame, key: str = "product_id",
                         count_col: str = "n_reviews") -> DataFrame:
     """Every row with a non-null key plus its key's row count.
 
-    An inner equi-join to the per-key counts rather than a count window: the counts
-    side has one row per key, so adaptive execution can broadcast it or split the
-    partitions of a hot key, where a window would put a hot key's rows in one task.
+    An inner equi-join to the per-key counts rather than a count window. The counts are
+    checkpointed, so that both sides of the join come straight from a shuffle and adaptive
+    execution can split the partitions of a hot key.
     """
-    counts = reviews_per_key(df, key, count_col).where(F.col(key).isNotNull())
+    counts = materialize(reviews_per_key(df, key, count_col).where(F.col(key).isNotNull()))
     return df.join(counts, key, "inner").select(*df.columns, count_col)
 
 
@@ -59,10 +60,9 @@ def filter_min_reviews(df: DataFrame, key: str = "product_id", n: int = 2) -> Da
 
 def top_product(df: DataFrame, key: str = "product_id", rank: int = 1) -> DataFrame:
     """One row: the non-null key at position ``rank`` when keys are ordered by row
-    count descending, then key ascending."""
+    count descending, then key ascending; none when there are fewer keys."""
     counts = reviews_per_key(df, key).where(F.col(key).isNotNull())
-    return (counts.orderBy(F.desc("n_reviews"), F.asc(key)).limit(rank)
-            .orderBy(F.asc("n_reviews"), F.desc(key)).limit(1).select(key))
+    return counts.orderBy(F.desc("n_reviews"), F.asc(key)).offset(rank - 1).limit(1).select(key)
 
 
 def top_product_reviews(df: DataFrame, key: str = "product_id", rank: int = 1) -> DataFrame:
@@ -74,8 +74,12 @@ def top_product_reviews(df: DataFrame, key: str = "product_id", rank: int = 1) -
 
 def top_reviews_by_popularity(df: DataFrame, k: int = 10) -> DataFrame:
     """The first ``k`` rows of products with at least two reviews, ordered by the
-    product's count descending, then product_id, review_id and body."""
-    ranked = (filter_min_reviews(df)
+    product's count descending, then product_id, review_id and body.
+
+    They belong to the ``k`` largest products, so only reviews of those are sorted."""
+    largest = (reviews_per_key(df, "product_id").where("product_id is not null and n_reviews >= 2")
+               .orderBy(F.desc("n_reviews"), F.asc("product_id")).limit(k))
+    ranked = (df.join(F.broadcast(largest), "product_id")
               .select("review_id", "product_id", "review_body", "n_reviews")
               .orderBy(F.desc("n_reviews"), F.asc_nulls_last("product_id"),
                        F.asc_nulls_last("review_id"), F.asc_nulls_last("review_body"))

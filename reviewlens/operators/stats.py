@@ -69,9 +69,10 @@ def approx_distinct_counts(df: DataFrame, keys=STAT_KEYS, lg_config_k: int = 14)
 
     The sketches are mergeable and bounded in size (2^lg_config_k registers), so they
     can also be kept per day or per file and combined later. With lg_config_k = 14
-    the relative standard error is under 1%, and small sets are counted exactly.
+    the relative standard error is under 1%, and small sets are counted exactly. The
+    character before each value keeps empty strings, which the sketch would ignore.
     """
-    return df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(k), lg_config_k))
+    return df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), k), lg_config_k))
                     .alias(f"approx_{k.split('_')[0]}s") for k in keys])
 
 
@@ -89,22 +90,11 @@ def median_reviews_per_key(df: DataFrame, keys=STAT_KEYS) -> DataFrame:
 
 def approx_median_reviews_per_key(df: DataFrame, keys=STAT_KEYS,
                                   accuracy: int = 10000) -> DataFrame:
-    """Two rows: an approximate median of the per-key counts, as a SQL query over the
-    counts. The sketch's rank error is at most n / accuracy and the value is always
-    one of the counts; a key with no groups gets null.
-
-    The counts are passed to ``spark.sql`` as a DataFrame argument, so no temporary
-    view name is shared across the session.
-    """
-    names = ", ".join(f"('{k}')" for k in keys)
-    return df.sparkSession.sql(
-        f"""SELECT n.key_name,
-                   CAST(percentile_approx(c.n_reviews, 0.5, {int(accuracy)}) AS BIGINT)
-                     AS approx_median
-            FROM VALUES {names} AS n(key_name)
-            LEFT JOIN {{counts}} c ON c.key_name = n.key_name
-            GROUP BY n.key_name""",
-        counts=key_counts(df, keys))
+    """Two rows: an approximate median of the per-key counts. The sketch's rank error is
+    at most n / accuracy and the value is always one of the counts; a key with no groups
+    gets null."""
+    return _per_key_figure(key_counts(df, keys), list(keys),
+                           lambda n: F.percentile_approx(n, 0.5, accuracy), "approx_median", "BIGINT")
 
 
 def review_count_histogram(df: DataFrame, keys=STAT_KEYS) -> DataFrame:

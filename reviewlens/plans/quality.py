@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import quality as q
 from reviewlens.plans import sql_text as sql
-from reviewlens.plans.common import run_output_dir
+from reviewlens.plans.common import mark_current, run_output_dir
 from reviewlens.sources.tables import INPUT_TABLES, load_reviews, load_table
 
 
@@ -36,9 +36,13 @@ def quarantine_reviews(reviews: DataFrame, quarantine_path: str,
 
 
 def invalid_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rejected rows. The usable ones are written beside them, as table ``usable`` of the
+    run's folder, which ``current_output`` names."""
     path = run_output_dir(spark, "invalid_reviews", tables_dir)
-    quarantine_reviews(load_reviews(spark, tables_dir), path)
-    return spark.read.parquet(path)
+    usable = quarantine_reviews(load_reviews(spark, tables_dir), f"{path}/rejected")
+    usable.write.parquet(f"{path}/usable")
+    mark_current(spark, "invalid_reviews", tables_dir, path)
+    return spark.read.parquet(f"{path}/rejected")
 
 
 def invalid_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

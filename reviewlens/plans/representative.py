@@ -2,9 +2,8 @@
 positive and negative classes in embedding space, and the centrality figures of
 every product class.
 
-Nothing here collects a class to the driver: centroids are vector sums with map-side
-combining and rankings are per-group limits. The only driver-side values are the two
-Word2Vec models MLlib builds (their vocabulary lives on the driver by design).
+Nothing here collects a class to the driver: centroids and word vectors are vector sums
+with map-side combining and rankings are per-group limits.
 """
 
 from __future__ import annotations
@@ -12,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.ratings import NEGATIVE, POSITIVE
-from reviewlens.functions.text import split_words
+from reviewlens.functions.ratings import NEGATIVE, POSITIVE, sentiment
+from reviewlens.functions.text import full_stop_pieces, split_words, ustrip
 from reviewlens.operators import centrality as ce
 from reviewlens.operators import embedding as em
 from reviewlens.operators import reviews as rv
@@ -130,52 +129,28 @@ def text_pair_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return em.text_similarity(load_table(spark, tables_dir, "text_pairs"))
 
 
-# Representative sentences (Word2Vec per class) ----------------------------------------
+# Representative sentences (vectors trained per class) ----------------------------------------
 
-def _top_product_sentences(reviews: DataFrame) -> DataFrame:
-    return sn.class_sentences(rv.top_product_reviews(reviews))
-
-
-def _fit_class_models(occurrences: DataFrame, tokens: str, **params) -> dict:
-    """Fit one model per sentiment class that has sentences (the class list is the
-    fixed pair positive/negative; the check reads at most two count rows)."""
-    present = {r["sentiment"] for r in occurrences.groupBy("sentiment").count().collect()}
-    classes = [c for c in CLASSES if c in present]
-    return em.word2vec_by_class(occurrences, tokens, classes, **params)
-
-
-def sentence_vectors(reviews: DataFrame, unit: str = "sentence", method: str = "direct",
+def sentence_vectors(reviews: DataFrame, unit: str = "sentence", chosen: DataFrame | None = None,
                      **params) -> DataFrame:
-    """sentiment, sentence, owner_id, n_occurrences, vector for each distinct sentence
-    of the most-reviewed product's classes.
-
-    ``unit='sentence'`` makes each sentence one token of a one-token sequence: with
-    ``method='direct'`` (the default) the resulting vectors are drawn per sentence in
-    parallel (see ``one_token_vectors``), with ``method='mllib'`` an MLlib model is
-    fitted per class, which builds the class's sentence vocabulary on the driver.
-    ``unit='word'`` trains MLlib's Word2Vec on the sentences' words per class and
-    averages each sentence's word vectors.
+    """sentiment, sentence, owner_id, n_occurrences, vector for each distinct sentence of the
+    ``chosen`` reviews' classes (default: all reviews).
+
+    The vectors are trained per class on all ``reviews``. With ``unit='sentence'`` each
+    sentence is one token of its review; with ``unit='word'`` the words of each sentence are
+    the tokens and a sentence gets the mean of its words' vectors.
     """
-    occ = _top_product_sentences(reviews)
-    owners = sn.sentence_owner(occ, by=("sentiment",))
-    if unit == "sentence" and method == "direct":
-        size = params.get("size", 100)
-        seed = params.get("seed", 42)
-        return em.one_token_vectors(owners, "sentence", "sentiment", size, seed)
+    owners = sn.sentence_owner(sn.class_sentences(reviews if chosen is None else chosen), by=("sentiment",))
     if unit == "sentence":
-        tokens = occ.select("sentiment", F.array("sentence").alias("tokens"))
-        models = _fit_class_models(tokens, "tokens", **params)
-        if not models:
-            return owners.withColumn("vector", F.lit(None).cast("array<double>"))
-        vectors = em.token_vectors(models)
+        bodies = (reviews.where("product_id is not null and review_body is not null")
+                  .select(sentiment("star_rating").alias("sentiment"),
+                          full_stop_pieces(ustrip("review_body")).alias("tokens"))
+                  .where("sentiment is not null"))
+        vectors = em.context_vectors(bodies, **params).withColumnRenamed("token", "sentence")
         return owners.join(vectors, ["sentiment", "sentence"])
     if unit == "word":
-        tokens = occ.select("sentiment", split_words("sentence").alias("tokens"))
-        models = _fit_class_models(tokens, "tokens", **params)
-        if not models:
-            return owners.withColumn("vector", F.lit(None).cast("array<double>"))
-        with_words = owners.withColumn("words", split_words("sentence"))
-        return em.averaged_word_vectors(with_words, models, "words").drop("words")
+        sentences = sn.class_sentences(reviews).select("sentiment", split_words("sentence").alias("tokens"))
+        return em.averaged_word_vectors(owners, em.context_vectors(sentences, **params))
     raise ValueError(f"unit must be 'sentence' or 'word', not {unit!r}")
 
 
@@ -184,7 +159,8 @@ def representative_sentences_frame(reviews: DataFrame, unit: str = "sentence", k
     """sentiment, rank (0 the centre, then 1..k), review_id (the sentence's owner),
     sentence, n_occurrences and avg_distance. Repeated sentences weigh by their number
     of occurrences; sentences whose vector is zero are left out."""
-    return rank_sentences(materialize(sentence_vectors(reviews, unit, **params)), k)
+    chosen = rv.top_product_reviews(reviews)
+    return rank_sentences(materialize(sentence_vectors(reviews, unit, chosen, **params)), k)
 
 
 def rank_sentences(vectors: DataFrame, k: int = 10) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import stats
 from reviewlens.plans import sql_text as sql
+from reviewlens.plans.common import mark_current, run_output_dir
 from reviewlens.session import shared_dir
 from reviewlens.sources.tables import load_reviews
 from reviewlens.sources.tsv import read_reviews
@@ -46,7 +47,15 @@ def statistics_report_from_tsv(spark: SparkSession, path: str, k: int = 10) -> S
 
 
 def review_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statistics_report(load_reviews(spark, tables_dir)).summary
+    """The summary row. The tables ``summary``, ``top_customers`` and ``top_products`` are
+    written to the run's folder, which ``current_output`` names."""
+    report = statistics_report(load_reviews(spark, tables_dir))
+    path = run_output_dir(spark, "review_statistics", tables_dir)
+    report.summary.write.parquet(f"{path}/summary")
+    report.top_customers.write.parquet(f"{path}/top_customers")
+    report.top_products.write.parquet(f"{path}/top_products")
+    mark_current(spark, "review_statistics", tables_dir, path)
+    return spark.read.parquet(f"{path}/summary")
 
 
 def total_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import tags
 from reviewlens.plans import sql_text as sql
-from reviewlens.plans.common import run_output_dir
+from reviewlens.plans.common import materialize, run_output_dir
 from reviewlens.sources import photos
 from reviewlens.sources.tables import load_table
 
@@ -30,23 +30,21 @@ def write_index(lines: DataFrame, path: str, files: int = INDEX_FILES,
     and sorted by tag within each file. An existing ``path`` is an error unless the
     caller chooses another ``mode``.
 
-    The posting chunks are shuffled straight into the ``files`` output partitions,
-    where the final merge of each tag, the sort and the write run together: one
-    shuffle of the index instead of two.
+    The index is merged and checkpointed in parallel. Each file is then written on its own,
+    so that there are ``files`` of them even when no tag falls into one.
     """
-    chunks = tags.posting_chunks(tags.tag_owner_counts(tags.tag_occurrences(lines)))
-    index = tags.join_chunks(chunks.repartition(files, "tag"))
-    (tags.index_lines(index)
-     .sortWithinPartitions("tag")
-     .select("line")
-     .write.mode(mode).text(path))
+    index = materialize(tags.index_lines(tag_index_frame(lines))
+                        .withColumn("file", F.pmod(F.hash("tag"), F.lit(files))))
+    for number in range(files):
+        (index.where(F.col("file") == number).coalesce(1).sortWithinPartitions("tag")
+         .select("line").write.mode(mode).text(f"{path}/{number}"))
 
 
 def read_index_files(spark: SparkSession, path: str) -> DataFrame:
-    """The written lines with file_no, the number of the part file holding each."""
-    return (spark.read.text(path)
+    """The written lines with file_no, the number of the file holding each."""
+    return (spark.read.option("recursiveFileLookup", "true").text(path)
             .select(F.col("value").alias("line"),
-                    F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1)
+                    F.regexp_extract(F.col("_metadata.file_path"), r"/(\d+)/part-[^/]*$", 1)
                     .cast("int").alias("file_no")))
 
 
@@ -55,8 +53,8 @@ def tag_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     returns tag with its posting text."""
     path = run_output_dir(spark, "tag_inverted_index", tables_dir)
     write_index(load_table(spark, tables_dir, "photo_lines"), path)
-    return (spark.read.text(path)
-            .select(F.split(F.col("value"), "\t", 2).alias("_kv"))
+    return (read_index_files(spark, path)
+            .select(F.split(F.col("line"), "\t", 2).alias("_kv"))
             .select(F.col("_kv")[0].alias("tag"), F.col("_kv")[1].alias("postings")))
 
 

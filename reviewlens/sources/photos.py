@@ -61,7 +61,7 @@ def read_photos(lines: DataFrame) -> DataFrame:
         return F.regexp_extract(date_text, date_parts, i).try_cast("int")
 
     date_taken = F.when(
-        date_text.rlike(date_parts),
+        date_text.rlike(date_parts) & (part(6) < 60),
         F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)))
     accuracy = F.when(field(5).rlike("^[+-]?[0-9]+$"), field(5).try_cast("int"))
     return f.select(

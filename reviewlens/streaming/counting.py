@@ -13,12 +13,22 @@ The current table is, for every key, the row of its latest epoch.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.session import job_output_dir
+
+
+def stream_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder of a stream's table and checkpoint, always the same for one input, so that
+    the next run goes on where the last one stopped."""
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return job_output_dir(spark, job, source)
+
 
 def _attempt_id() -> str:
     return f"t{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

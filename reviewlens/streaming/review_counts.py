@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.session import job_output_dir
 from reviewlens.sources.tables import table_path
-from reviewlens.streaming.counting import current_counts, run_counts
+from reviewlens.streaming.counting import current_counts, run_counts, stream_dir
 
 KEYS = ["product_id"]
 
@@ -38,4 +37,4 @@ def update_review_counts(spark: SparkSession, source: str, out_dir: str,
 
 def review_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return update_review_counts(spark, table_path(tables_dir, "reviews"),
-                                job_output_dir(spark, "review_counts_stream"))
+                                stream_dir(spark, "review_counts_stream", tables_dir))

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators.tags import tag_occurrences
-from reviewlens.session import job_output_dir
 from reviewlens.sources.tables import table_path
-from reviewlens.streaming.counting import current_counts, run_counts
+from reviewlens.streaming.counting import current_counts, run_counts, stream_dir
 from reviewlens.streaming.review_counts import parquet_stream
 
 KEYS = ["tag", "owner"]
@@ -24,4 +23,4 @@ def update_tag_counts(spark: SparkSession, source: str, out_dir: str,
 
 def tag_index_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return update_tag_counts(spark, table_path(tables_dir, "photo_lines"),
-                             job_output_dir(spark, "tag_index_stream"))
+                             stream_dir(spark, "tag_index_stream", tables_dir))

@@ -5,6 +5,7 @@ import pytest
 
 from compare import tables_dir
 from reviewlens.operators import embedding as em
+from reviewlens.operators import sentences as sn
 from reviewlens.plans import representative as rp
 from reviewlens.sources.tables import load_reviews
 
@@ -53,12 +54,12 @@ def test_text_similarity_with_a_caller_encoder(spark):
     assert got[1] == pytest.approx(1.0) and got[2] == pytest.approx(0.0)
 
 
-@pytest.mark.parametrize("unit,method", [("sentence", "direct"), ("sentence", "mllib"),
-                                         ("word", "mllib")])
-def test_word2vec_sentence_vectors_have_the_configured_size(spark, unit, method):
+@pytest.mark.parametrize("unit", ["sentence", "word"])
+def test_sentence_vectors_cover_all_products(spark, unit):
     reviews = load_reviews(spark, tables_dir("sf0.01"))
-    vectors = rp.sentence_vectors(reviews, unit, method).collect()
-    assert vectors
+    vectors = rp.sentence_vectors(reviews, unit).collect()
+    classed = sn.class_sentences(reviews).select("sentiment", "sentence").distinct()
+    assert len(vectors) == classed.count()
     for r in vectors[:200]:
         assert len(r.vector) == 100
         assert all(math.isfinite(x) for x in r.vector)
@@ -143,29 +144,19 @@ def test_sentence_ranking_matches_brute_force(spark):
         assert (cls, 4) not in got
 
 
-def test_one_token_vectors_stay_at_a_seeded_uniform_start(spark):
-    df = spark.createDataFrame([("positive", "Same"), ("negative", "Same"), ("positive", "")],
-                               "sentiment string, sentence string")
-    first = {(r.sentiment, r.sentence): r.vector
-             for r in em.one_token_vectors(df, "sentence", size=100, seed=7).collect()}
-    again = {(r.sentiment, r.sentence): r.vector
-             for r in em.one_token_vectors(df, "sentence", size=100, seed=7).collect()}
-    assert first == again
-    for v in first.values():
-        assert len(v) == 100 and all(-0.005 <= x < 0.005 for x in v)
-    assert first[("positive", "Same")] != first[("negative", "Same")]
-    values = np.array([x for v in first.values() for x in v])
-    assert abs(values.mean()) < 0.001 and values.std() == pytest.approx(0.01 / math.sqrt(12), rel=0.2)
+def test_tokens_that_share_contexts_are_close(spark):
+    # Made-up sentences: cats and dogs do the same things, cars others.
+    rows = [("positive", f"the {a} {v} in the {p}".split()) for a in ("cat", "dog")
+            for v in ("sleeps", "eats", "plays") for p in ("house", "garden")]
+    rows += [("positive", f"my car {v} on a {p}".split()) for v in ("drives", "stops") for p in ("road", "bridge")]
+    df = spark.createDataFrame(rows, "sentiment string, tokens array<string>")
+    vector = {r.token: np.array(r.vector) for r in em.context_vectors(df).collect()}
 
+    def cosine(a, b):
+        return vector[a] @ vector[b] / np.linalg.norm(vector[a]) / np.linalg.norm(vector[b])
 
-def test_mllib_leaves_one_token_vectors_untrained(spark):
-    """The fitted model's vectors for one-token sequences keep the spread of their
-    random start: the property the direct method relies on."""
-    tokens = spark.createDataFrame([([f"s{i % 40}"],) for i in range(400)], "t array<string>")
-    model = em.word2vec_model(tokens, "t", size=100, num_partitions=1)
-    values = np.array([x for r in model.getVectors().collect() for x in r.vector])
-    assert np.all(np.abs(values) <= 0.005)
-    assert values.std() == pytest.approx(0.01 / math.sqrt(12), rel=0.2)
+    assert len(vector) == len({t for _, ts in rows for t in ts})
+    assert cosine("cat", "dog") > 0.6 > 0.4 > cosine("cat", "car")
 
 
 def test_default_embedding_counts_every_word_of_the_whole_text(spark):
@@ -181,20 +172,3 @@ def test_default_embedding_counts_every_word_of_the_whole_text(spark):
             assert len(rows[i]) == em.HASHED_DIMENSIONS
             assert sum(rows[i]) == len(t.lower().split())
     assert rows[1] == rows[2]
-
-
-def test_averaged_word_vectors_equal_the_mean_of_word_vectors(spark):
-    # Made-up sentences for the test.
-    sentences = ["loud guitar solo", "quiet piano", "loud piano piano", "solo", ""]
-    tokens = spark.createDataFrame([("positive", s.split()) for s in sentences * 20],
-                                   "sentiment string, tokens array<string>")
-    model = em.word2vec_model(tokens, "tokens", size=16, num_partitions=1)
-    words = {r.word: np.array(r.vector, dtype=float) for r in model.getVectors().collect()}
-    df = spark.createDataFrame([("positive", s, s.split()) for s in sentences],
-                               "sentiment string, sentence string, words array<string>")
-    got = {r.sentence: r.vector for r in
-           em.averaged_word_vectors(df, {"positive": model}, "words").collect()}
-    for s in sentences:
-        want = (np.mean([words[w] for w in s.split()], axis=0) if s.split()
-                else np.zeros(16))
-        assert np.allclose(got[s], want, atol=1e-6)

@@ -91,7 +91,7 @@ def test_index_files_partition_tags_and_sort_lines(spark, tmp_path):
     write_index(lines, out)
     with pytest.raises(Exception):
         write_index(lines, out)
-    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    parts = [f"{n}/{f}" for n in os.listdir(out) for f in os.listdir(os.path.join(out, n)) if f.startswith("part-")]
     assert len(parts) == 3
     written = read_index_files(spark, out).collect()
     assert len(written) == index.count()
