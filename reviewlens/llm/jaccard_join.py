@@ -119,10 +119,10 @@ def _sets(width: int):
             batch = batch.filter(pa.array(own))
             ends = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                batch["node"], batch["region"],
+                batch["node"], batch["region"], batch["members"],
                 pa.ListArray.from_arrays(ends, pa.array(
                     np.concatenate([np.zeros(0, np.int64), *sets]), pa.int64())),
-            ], names=["node", "region", "grams"])
+            ], names=["node", "region", "members", "grams"])
     return run
 
 
@@ -170,19 +170,15 @@ def _links(percent: int):
 
 def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     """Deal the sets of all regions to blocks that hold every similar pair of a region."""
-    sizes = materialize(sets.groupBy("region").count())
-    small = sizes.where(F.col("count") <= BLOCK_ROWS).select("region")
-    packs = sizes.agg(F.sum("count")).first()[0] or 0
-    packed = (sets.join(small, "region")
-              .withColumn("block", F.concat(F.lit("p"), F.pmod(
-                  F.xxhash64("region"), F.lit(packs // BLOCK_ROWS + 1)).cast("string"))))
-    pivots = materialize(
-        sets.join(sizes.where(F.col("count") > BLOCK_ROWS).select("region"), "region")
-        .where("node = region").select("region", F.col("grams").alias("pivot")))
+    small = sets.where(F.col("members") <= BLOCK_ROWS)
+    packed = small.withColumn("block", F.concat(F.lit("p"), F.pmod(
+        F.xxhash64("region"), F.lit(small.count() // BLOCK_ROWS + 1)).cast("string")))
+    large = sets.where(F.col("members") > BLOCK_ROWS)
+    pivots = materialize(large.where("node = region").select("region", F.col("grams").alias("pivot")))
     common = F.size(F.array_intersect("grams", "pivot"))
     union = F.size("grams") + F.size("pivot") - common
     rings = materialize(
-        sets.join(pivots, "region")
+        large.join(pivots, "region")
         .withColumn("ring", F.floor(99.9 * (union - common) / (union * (100 - percent))).cast("int"))
         .drop("pivot"))
     cuts = (rings.groupBy("region", "ring")
@@ -217,17 +213,19 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     described = materialize(texts.mapInArrow(
         _describe(width, percent),
         "doc_id long, n_shingles long, node long, keys array<long>"))
-    keys = described.select("node", F.explode("keys").alias("key"))
+    # Dealt out once, for the grouping and for the join.
+    keys = described.select("node", F.explode("keys").alias("key")).repartition("key")
     shared = (keys.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
               .where("pivot <> last").select("key", "pivot"))
     near = keys.join(shared, "key").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    regions = materialize(connected_components(near).select("node", F.col("component").alias("region")))
+    regions = connected_components(near).select("node", F.col("component").alias("region"))
+    regions = materialize(regions.join(regions.groupBy("region").agg(F.count("*").alias("members")), "region"))
 
     chosen = (described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
               .join(regions, "node"))
-    sets = materialize(texts.join(chosen, "doc_id").select("text", "node", "region")
-                       .mapInArrow(_sets(width), "node long, region long, grams array<long>")
-                       .dropDuplicates(["node"]))
+    sets = materialize(texts.join(chosen, "doc_id").dropDuplicates(["doc_id", "node"])
+                       .select("text", "node", "region", "members")
+                       .mapInArrow(_sets(width), "node long, region long, members long, grams array<long>"))
     links = _blocks(sets, percent).groupBy("block").applyInPandas(_links(percent), "a long, b long")
     groups = connected_components(links)
 
