@@ -54,9 +54,9 @@ def _grams(window: bytes) -> list[bytes]:
     return [window[i:i + GRAM] for i in range(len(window) - GRAM + 1)]
 
 
-def _count(texts: list[set[bytes]]) -> tuple[Counter, Counter]:
+def _count(texts: list[str | None]) -> tuple[Counter, Counter]:
     """Documents of each window, and of each byte sequence."""
-    words = Counter(w for text in texts for w in text)
+    words = Counter(w for text in texts for w in windows(text))
     grams: Counter = Counter()
     for word, n in words.items():
         for gram in set(_grams(word)):
@@ -74,7 +74,7 @@ def _dictionary(ranked: list[bytes]) -> bytes:
     return out + b" "
 
 
-def train_dictionaries(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> tuple[bytes, bytes]:
+def train_dictionaries(toxic: list[str | None], ordinary: list[str | None]) -> tuple[bytes, bytes]:
     toxic_words, toxic_grams = _count(toxic)
     ordinary_words, ordinary_grams = _count(ordinary)
     least = max(4, LEAST_SHARE * len(toxic))
@@ -87,7 +87,7 @@ def train_dictionaries(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> t
 class Windows:
     """How many bytes the toxic dictionary saves over the ordinary one, for each window."""
 
-    def __init__(self, toxic: bytes, ordinary: bytes, remembered: int = 500_000):
+    def __init__(self, toxic: bytes, ordinary: bytes, remembered: int = 300_000):
         settings = zstandard.ZstdCompressionParameters(
             window_log=17, hash_log=17, chain_log=16, search_log=6, min_match=4,
             strategy=zstandard.STRATEGY_LAZY2, write_content_size=False, write_dict_id=False)
@@ -114,10 +114,10 @@ class Windows:
 
 def fit(texts: list[tuple[str | None, int]]) -> Model:
     """Dictionaries from two thirds of the labelled texts and the curve from the others."""
-    split = [[(windows(t), y) for i, (t, y) in enumerate(texts) if (i % 3 == 0) == last] for last in (False, True)]
+    split = [[x for i, x in enumerate(texts) if (i % 3 == 0) == last] for last in (False, True)]
     toxic, ordinary = train_dictionaries(*([t for t, y in split[0] if y == label] for label in (1, 0)))
     measure = Windows(toxic, ordinary)
-    x = np.array([measure.features(t) for t, _ in split[1]]).reshape(-1, 4)
+    x = np.array([measure.features(windows(t)) for t, _ in split[1]]).reshape(-1, 4)
     y = np.array([y for _, y in split[1]], float)
     weights = np.zeros(4)
     for _ in range(30):
@@ -134,7 +134,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Model:
     texts = []
     for label, rows in SAMPLE_ROWS.items():
         some = labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "text").limit(rows)
-        texts += [(r.text, label) for r in some.select("text").collect()]
+        texts += [(t.as_py(), label) for t in some.select("text").toArrow()["text"]]
     return fit(texts)
 
 
