@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.components import connected_components
 from reviewlens.llm.word_hashes import mix, sequence_hashes, text_slices, word_hashes
-from reviewlens.plans.common import materialize
+from reviewlens.plans.common import materialize, stored
 from reviewlens.sources.tables import load_table
 
 BLOCK_ROWS = 600      # documents of one block of a large region
@@ -223,7 +223,10 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80,
 
     chosen = (described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
               .join(regions, "node"))
-    sets = materialize(texts.join(chosen, "doc_id").dropDuplicates(["doc_id", "node"])
+    chosen = stored(chosen, "near_duplicate_regions")
+    # Read back with its true size, a short list of ids is broadcast and few texts are shuffled.
+    ids = stored(chosen.select("doc_id"), "near_duplicate_ids")
+    sets = materialize(texts.join(ids, "doc_id", "left_semi").join(chosen, "doc_id").dropDuplicates(["doc_id", "node"])
                        .select("text", "node", "region", "members")
                        .mapInArrow(_sets(width), "node long, region long, members long, grams array<long>"))
     links = _blocks(sets, percent).groupBy("block").applyInPandas(_links(percent), "a long, b long")
