@@ -1,11 +1,11 @@
 """Find training documents that contain test items, also in edited or paraphrased form.
 
-1. The three-word sequences of every item are counted over all documents. Those that are not
-   much more frequent than the item's median one are its seeds: they tell it from ordinary
-   text, however many documents hold the item or a part of it.
-2. Passages around seeds in documents meet the items that own the seeds.
+1. Every three-word sequence of an item is a seed, however many documents hold it.
+2. Passages around seeds in documents meet the items that own the seeds. A passage that many
+   documents share does so once.
 3. Smith-Waterman alignment of the words scores each passage against each such item, from 0
-   (nothing in common) to 1 (the whole item, word by word).
+   (nothing in common) to 1 (the whole item, word by word). Passages that hold too few of the
+   item's words to reach the least score are not aligned.
 
 Case and ASCII punctuation are ignored. Null and empty texts match nothing, items of fewer
 than three words are compared as a whole, and repeated rows are reported once per id.
@@ -25,7 +25,6 @@ from reviewlens.plans.common import materialize
 from reviewlens.sources.tables import load_table
 
 SEED_WORDS = 3
-RARE_FACTOR = 4                       # times the median count of an item's sequences
 LEAST_SCORE = 0.4
 FILTER_BITS = 22                      # size of the seed filter: always half a megabyte
 MATCH, MISMATCH, GAP = 2, -1, -1      # alignment scores of a pair of words
@@ -47,7 +46,9 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def gram_filter(grams: DataFrame) -> np.ndarray:
     """Bits of the given hashes; its size does not depend on how many there are."""
-    slots = grams.select(F.expr(f"shiftrightunsigned(gram, {64 - FILTER_BITS})").cast("int").alias("slot"))
+    slots = grams.select(F.explode(F.array(
+        F.expr(f"shiftrightunsigned(gram, {64 - FILTER_BITS})"),
+        F.col("gram").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)))).alias("slot"))
     bits = np.zeros(1 << FILTER_BITS, bool)
     bits[slots.distinct().toPandas()["slot"].to_numpy(dtype=np.int64)] = True
     return np.packbits(bits)
@@ -56,25 +57,15 @@ def gram_filter(grams: DataFrame) -> np.ndarray:
 def _hits(hashes: np.ndarray, rows: np.ndarray, width: int, packed: np.ndarray):
     """Positions of likely seeds, their hashes and their rows."""
     grams = sequence_hashes(hashes, width)
-    slot = (grams >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-    at = np.flatnonzero((packed[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1)
+    at = np.arange(len(grams))
+    for slot in (grams >> np.uint64(64 - FILTER_BITS), grams & np.uint64((1 << FILTER_BITS) - 1)):
+        slot = slot[at].astype(np.int64)
+        at = at[(packed[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1]
     row = np.searchsorted(rows, at, "right") - 1
     inside = at + width <= rows[row + 1]
     return at[inside], grams[at[inside]], row[inside]
 
 
-def _found_grams(packed: np.ndarray, widths: list[int]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            hashes, rows = word_hashes(batch["text"], punctuation=False)
-            for width in widths:
-                _, grams, row = _hits(hashes, rows, width, packed)
-                once = np.unique(np.stack([row.astype(np.int64), grams.view(np.int64)]), axis=1)[1]
-                found, count = np.unique(once, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(count)], names=["gram", "n_docs"])
-    return run
-
-
 def _passages(packed: np.ndarray, widths: list[int], reach: int):
     """Words around the seeds of each document, as far as an alignment can reach."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,21 +119,24 @@ def align(passages: list[np.ndarray], items: list[np.ndarray]) -> tuple[np.ndarr
     return best, end
 
 
-def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        passages = [np.array(x, np.int64) for x in batch["words"].to_pylist()]
-        items = [np.array(x, np.int64) for x in batch["item"].to_pylist()]
-        order = sorted(range(len(items)), key=lambda i: len(passages[i]))
-        score, end = np.zeros(len(items)), np.zeros(len(items), np.int64)
-        while order:
-            some = [order.pop()]
-            while order and (len(some) + 1) * len(passages[some[0]]) <= CELLS:
-                some.append(order.pop())
-            points, end[some] = align([passages[i] for i in some], [items[i] for i in some])
-            score[some] = points / [MATCH * len(items[i]) for i in some]
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["item_id"], pa.array(score),
-             pa.array(end + batch["at"].to_numpy())], names=["doc_id", "item_id", "score", "end_word"])
+def _score(least_score: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            passages = [np.array(x, np.int64) for x in batch["words"].to_pylist()]
+            items = [np.array(x, np.int64) for x in batch["item"].to_pylist()]
+            order = [i for i, (p, x) in enumerate(zip(passages, items, strict=True))
+                     if np.isin(x, p).mean() >= least_score]
+            order.sort(key=lambda i: len(passages[i]))
+            score, end = np.zeros(len(items)), np.zeros(len(items), np.int64)
+            while order:
+                some = [order.pop()]
+                while order and (len(some) + 1) * len(passages[some[0]]) <= CELLS:
+                    some.append(order.pop())
+                points, end[some] = align([passages[i] for i in some], [items[i] for i in some])
+                score[some] = points / [MATCH * len(items[i]) for i in some]
+            yield pa.RecordBatch.from_arrays([batch["passage"], batch["item_id"], pa.array(score), pa.array(end)],
+                                             names=["passage", "item_id", "score", "end"])
+    return run
 
 
 def find_test_items(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
@@ -154,23 +148,21 @@ def find_test_items(docs: DataFrame, items: DataFrame, least_score: float = LEAS
     words = materialize(items.select("item_id", "text").mapInArrow(
         _item_words, "item_id long, item array<long>, grams array<long>").where(F.size("item") > 0))
     longest = words.agg(F.max(F.size("item"))).first()[0] or 0
-    widths = [r[0] for r in words.select(F.least(F.size("item"), F.lit(SEED_WORDS))).distinct().collect()]
-    owned = words.select("item_id", F.explode("grams").alias("gram"))
-    counts = materialize(docs.mapInArrow(_found_grams(gram_filter(owned), widths), "gram long, n_docs long")
-                         .groupBy("gram").agg(F.sum("n_docs").alias("n_docs")))
-    ranked = materialize(owned.join(counts, "gram"))
-    middle = ranked.groupBy("item_id").agg(F.expr("percentile_approx(n_docs, 0.5)").alias("middle"))
-    seeds = materialize(ranked.join(middle, "item_id").where(F.col("n_docs") <= RARE_FACTOR * F.col("middle")).select("gram", "item_id"))
-    passages = materialize(docs.mapInArrow(
+    widths = [r[0] for r in words.select(F.least(F.size("item"), F.lit(SEED_WORDS))).distinct().collect()] or [SEED_WORDS]
+    seeds = words.select("item_id", F.explode("grams").alias("gram"))
+    places = materialize(docs.mapInArrow(
         _passages(gram_filter(seeds), widths, longest + longest // 4 + SEED_WORDS),
         "doc_id long, at long, words array<long>, grams array<long>")
-        .withColumn("passage", F.monotonically_increasing_id()))
-    pairs = (passages.select("passage", F.explode("grams").alias("gram")).join(seeds, "gram")
+        .withColumn("passage", F.xxhash64("words")))
+    pairs = (places.select("passage", F.explode("grams").alias("gram")).join(seeds, "gram")
              .select("passage", "item_id").distinct())
-    scored = (pairs.join(words.select("item_id", "item"), "item_id").join(passages.drop("grams"), "passage")
-              .select("doc_id", "item_id", "at", "words", "item")
-              .mapInArrow(_score, "doc_id long, item_id long, score double, end_word long"))
-    return (scored.where(F.col("score") >= least_score).groupBy("doc_id", "item_id")
+    scored = (pairs.join(words.select("item_id", "item"), "item_id")
+              .join(places.select("passage", "words").dropDuplicates(["passage"]), "passage")
+              .select("passage", "item_id", "words", "item")
+              .mapInArrow(_score(least_score), "passage long, item_id long, score double, end long")
+              .where(F.col("score") >= least_score))
+    return (places.select("passage", "doc_id", "at").join(scored, "passage")
+            .withColumn("end_word", F.col("at") + F.col("end")).groupBy("doc_id", "item_id")
             .agg(F.max("score").alias("score"), F.max_by("end_word", "score").alias("end_word")))
 
 

@@ -43,6 +43,16 @@ def test_exact_edited_and_clean_documents(spark):
         (0, 0), (1, 1), (3, 2), (4, 3), (5, 4), (5, 5), (8, 91)]
 
 
+def test_edited_copies_are_found_however_many_there_are(spark):
+    item = [f"w{i}" for i in range(30)]
+    edited = [w if i % 5 else "changed" for i, w in enumerate(item)]
+    docs = [(0, item)] + [(i, [f"own{i}"] * (i % 3) + edited) for i in range(1, 40)]
+    found = find_test_items(spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string"),
+                            spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(40))
+    assert {r.end_word - r.doc_id % 3 for r in found if r.doc_id} == {30}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d")], "item_id long, text string")
