@@ -1,17 +1,19 @@
 """Remove lines that repeat an earlier line of the collection, also with small edits.
 
-A segment-partition join finds lines within ``max_edits`` edits, with native expressions only:
+The longer a line, the more edits are allowed (``EDITS``), so that a changed number or short word
+does not keep it. A segment-partition join finds the lines, with native expressions only:
 
 1. Every distinct line is cut into one more segment than edits are allowed, so a line within
-   that distance holds one segment unchanged. Segments are indexed with the line's length;
-   each line probes the substrings at which a segment of a line as long or a little shorter
-   can stand.
+   that distance holds one segment unchanged. Segments are indexed by the class of the line's
+   length; each line probes the substrings at which a segment of a line as long or a little
+   shorter can stand.
 2. Lines that share a key are compared by the parities of their character counts, of which
    each edit changes two at most.
 3. The pairs left are verified by a bit-parallel edit distance over a band of diagonals.
 
 A line goes if it, or a line within the distance, occurs earlier; documents are ordered by id
-and text. Lines of fewer than ``MIN_CHARS`` characters stay. Null and empty texts are returned
+and text. Lines of fewer than ``MIN_CHARS`` characters stay: brackets, headings and list items
+belong to their text wherever they recur. Null and empty texts are returned
 as they are, and rows equal in id and text keep the same lines.
 """
 
@@ -26,34 +28,44 @@ from reviewlens.plans.common import materialize
 from reviewlens.sources.tables import load_table
 
 MIN_CHARS = 20
-MAX_EDITS = 1
+# Allowed edits of lines by their least length; of two lines the shorter one counts.
+EDITS = {MIN_CHARS: 1, 40: 2, 60: 3, 80: 4}
 # Characters whose parity is compared.
 COUNTED = "etaoinshrdlcumwfgypbvkjxqz"
 
 
-def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
-    """First character (from 1) and size of a segment of a line of the given length."""
-    start = F.floor(length * number / parts)
-    return (start + 1).cast("int"), (F.floor(length * (number + 1) / parts) - start).cast("int")
+def length_classes(max_edits: int | None = None) -> list[tuple[int, int, int]]:
+    """Least length, end and allowed edits of each class of lines; a number given holds for all."""
+    classes = EDITS if max_edits is None else {MIN_CHARS: max_edits}
+    return list(zip(classes, [*list(classes)[1:], 1 << 31], classes.values(), strict=True))
 
 
-def segment_keys(line: Column, max_edits: int) -> Column:
-    """Keys under which a line is indexed (``role`` 1) and those it probes (``role`` 2)."""
-    parts, size = max_edits + 1, F.char_length(line)
+def allowed_edits(line: Column, max_edits: int | None = None) -> Column:
+    """Edits within which a line as long or longer repeats this one."""
+    return F.coalesce(*(F.when(F.char_length(line) < end, edits) for _, end, edits in length_classes(max_edits)))
 
-    def key(length, number, start, width, role):
-        return F.struct(F.xxhash64(length, F.lit(number), F.substring(line, start, width)).alias("key"),
-                        F.lit(role).alias("role"))
 
-    keys = [key(size, n, *_segment(size, n, parts), 1) for n in range(parts)]
-    for shorter in range(max_edits + 1):
-        length = size - shorter
-        for n in range(parts):
-            start, width = _segment(length, n, parts)
-            left = max(-n, shorter - (max_edits - n))
-            right = min(n, shorter + (max_edits - n))
-            keys += [key(length, n, start + shift, width, 2) for shift in range(left, right + 1)]
-    return F.array(*keys)
+def segment_keys(line: Column, max_edits: int | None = None) -> Column:
+    """Keys under which a line is indexed (``role`` 1) and those it probes (``role`` 2).
+
+    Some segment is unchanged and has as many edits before it as segments. So it is shifted
+    by no more than that, and what edits remain must make up for the rest of the longer line.
+    """
+    size = F.char_length(line)
+    none = F.array().cast("array<struct<key:bigint,role:int>>")
+    keys = []
+    for least, end, edits in length_classes(max_edits):
+        width = least // (edits + 1)
+
+        def key(number, shift, role, width=width, least=least):
+            return F.struct(F.xxhash64(F.lit(least), F.lit(number), F.substring(line, number * width + shift + 1, width))
+                            .alias("key"), F.lit(role).alias("role"))
+
+        indexed = [key(n, 0, 1) for n in range(edits + 1)]
+        probed = [key(n, shift, 2) for n in range(edits + 1) for shift in range(max(-n, n - edits), n + 1)]
+        keys += [F.when((size >= least) & (size < end), F.array(*indexed)).otherwise(none),
+                 F.when((size >= least) & (size - edits < end), F.array(*probed)).otherwise(none)]
+    return F.flatten(F.array(*keys))
 
 
 def count_parities(line: Column) -> Column:
@@ -107,7 +119,7 @@ def _numbered_lines(docs: DataFrame) -> DataFrame:
             .where(F.char_length("line") >= MIN_CHARS).withColumn("id", F.xxhash64("line")))
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int | None = None) -> DataFrame:
     """``doc`` and ``line_no`` of every line of ``docs(doc, text)`` that repeats an earlier one."""
     lines = _numbered_lines(docs)
     places = materialize(lines.groupBy("id").agg(
@@ -117,16 +129,19 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
               .where("low <> high and roles = 3").select("key"))
     near = materialize(keys.join(shared, "key"))
     texts = materialize(lines.select("id", "line").join(near.select("id").distinct(), "id")
-                        .dropDuplicates(["id"]).withColumn("parities", count_parities(F.col("line"))))
-    near = materialize(near.join(texts.select("id", "parities"), "id"))
-    indexed = near.where("role = 1").select("key", F.col("id").alias("a"), F.col("parities").alias("pa"))
+                        .dropDuplicates(["id"]).withColumns({"parities": count_parities(F.col("line")),
+                                                             "edits": allowed_edits(F.col("line"), max_edits)}))
+    near = materialize(near.join(texts.select("id", "parities", "edits"), "id"))
+    indexed = near.where("role = 1").select("key", F.col("id").alias("a"), F.col("parities").alias("pa"), "edits")
     probing = near.where("role = 2").select("key", F.col("id").alias("b"), F.col("parities").alias("pb"))
     pairs = (probing.join(indexed, (indexed.key == probing.key) & (F.col("a") != F.col("b"))
-                          & (F.bit_count(F.col("pa").bitwiseXOR(F.col("pb"))) <= 2 * max_edits))
+                          & (F.bit_count(F.col("pa").bitwiseXOR(F.col("pb"))) <= 2 * F.col("edits")))
              .select("a", "b").distinct())
-    similar = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
+    similar = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"), "edits"), "a")
                .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-               .where(within_edits(F.col("line_a"), F.col("line_b"), max_edits)))
+               .where((F.char_length("line_a") <= F.char_length("line_b")) & reduce(lambda x, y: x | y, (
+                   (F.col("edits") == k) & within_edits(F.col("line_a"), F.col("line_b"), k)
+                   for k in sorted({edits for *_, edits in length_classes(max_edits)})))))
     firsts = places.select("id", "first")
     both = (similar.select("a", "b").union(similar.select("b", "a"))
             .join(firsts.select(F.col("id").alias("a"), F.col("first").alias("first_a")), "a")
@@ -137,7 +152,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
             .where(F.col("edited") | (F.struct("doc", "line_no") != F.col("first"))).select("doc", "line_no"))
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, id_col: str = "doc_id",
+def remove_repeated_lines(docs: DataFrame, max_edits: int | None = None, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """The same rows and columns, without the repeated lines, and ``n_removed_lines``."""
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))

@@ -46,6 +46,22 @@ def test_removed_lines_equal_brute_force(spark, max_edits):
     assert {r.doc_id: r.text for r in got.collect()} == expected
 
 
+def test_long_lines_may_differ_by_more_edits(spark):
+    pick = random.Random(8)
+    allowed = {20: 1, 40: 2, 60: 3, 80: 4}
+    bases = ["".join(pick.choice("abcdefgh é") for _ in range(n)) for n in (21, 38, 41, 59, 61, 79, 81, 150)]
+    lines = [edited(pick, pick.choice(bases), pick.randrange(7)) for _ in range(300)]
+    seen, expected = [], []
+    for line in lines:
+        if len(line) < 20 or all(
+                distance(line, s) > max(k for n, k in allowed.items() if n <= min(len(line), len(s))) for s in seen):
+            expected.append(line)
+        if len(line) >= 20:
+            seen.append(line)
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert remove_repeated_lines(docs).first().text.split("\n") == expected
+
+
 def test_banded_distance(spark):
     pick = random.Random(9)
     pairs = []
