@@ -4,7 +4,7 @@ Two tokenizers cut a text at different places. Where tokens of both end at the s
 text falls into groups; inside a group, every token is linked with the tokens of the other
 side whose bytes it overlaps. How many documents hold a link tells how well two tokens match.
 
-1. Texts are encoded once; the ids are stored packed. Neither tokenizer joins anything across
+1. Texts are encoded once. Neither tokenizer joins anything across
    a space that follows a visible character, so every distinct part between such spaces is
    encoded once per task.
 2. The ends of both sides are merged. Binary searches along evenly spaced diagonals of the
@@ -24,16 +24,17 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from reviewlens.llm.word_hashes import text_slices
 from reviewlens.plans.common import stored
@@ -44,7 +45,9 @@ PIECE_STEPS = 64  # ends that one piece of the merge path holds
 CACHED_PARTS = 1 << 19  # distinct parts that a task keeps encoded
 COUNTED_LINKS = 1 << 21  # links that a task counts before it hands them on
 
-_PART_BORDER = regex.compile(r"(?<=[^\s\x1c-\x1f]) ")
+# How byte-level vocabularies part a text before they merge bytes.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PART_BORDER = re.compile(r"(?<=\S) ")
 
 
 def byte_symbols() -> dict[str, int]:
@@ -74,22 +77,30 @@ class TokenPair:
 
     def __init__(self, byte_level_json: str, piece_model: bytes):
         self.files = byte_level_json, piece_model
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
-        self._a = Tokenizer.from_str(byte_level_json)
-        self._a.encode_special_tokens = True
-        self._b = SentencePieceProcessor(model_proto=piece_model)
         symbols, spec = byte_symbols(), json.loads(byte_level_json)
-        self.a_bytes = [b""] * self._a.get_vocab_size()
-        for token, number in spec["model"]["vocab"].items():
-            self.a_bytes[number] = bytes(symbols[c] for c in token) if set(token) <= symbols.keys() else b""
+        special = {token["id"] for token in spec["added_tokens"]}
+        vocabulary = spec["model"]["vocab"]
+        merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of the vocabulary don't follow the order of its merges")
+        ranks = {bytes(symbols[c] for c in token): i for token, i in vocabulary.items() if i not in special}
+        self._a = tiktoken.Encoding("byte level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = [b""] * (1 + max(vocabulary.values()))
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
+        self._b = SentencePieceProcessor(model_proto=piece_model)
         pieces = [self._b.id_to_piece(i) for i in range(len(self._b))]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
-        if any(regex.search("[^▁]▁", p) for p in pieces):
+        if any(re.search("[^▁]▁", p) for p in pieces):
             raise ValueError("a piece of the model spans a space between words")
         self._space = self._b.piece_to_id("▁")
         self.a_sizes = np.array([len(t) for t in self.a_bytes], np.int64)
         self.b_sizes = np.array([len(t) for t in self.b_bytes], np.int64)
+        shown = [str(i).encode() for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
+        width = len(shown[-1]) + 1
+        self.id_text = (np.frombuffer(b"".join(x.ljust(width, b"\0") for x in shown), np.uint8).reshape(-1, width),
+                        np.array([len(x) for x in shown]))
         self._forget()
 
     def __reduce__(self):
@@ -103,16 +114,21 @@ class TokenPair:
 
     def _encode_new(self) -> None:
         new, self._parts.new = self._parts.new, []
-        a = [e.ids for e in self._a.encode_batch_fast([" " + p for p in new], add_special_tokens=False)]
+        a = [self._a.encode_ordinary(" " + p) for p in new]
         b = [ids or [self._space] for ids in self._b.encode(new, num_threads=1)]
-        exact = [b"".join([self.a_bytes[i] for i in x]) == b"".join([self.b_bytes[i] for i in y])
-                 == b" " + p.encode() for p, x, y in zip(new, a, b, strict=True)]
-        self._exact = np.append(self._exact, np.array(exact, bool))
-        for side, lists in enumerate((a, b)):
-            flat = np.fromiter((i for ids in lists for i in ids), np.uint32)
-            ends = self._ends[side][-1] + np.cumsum([len(ids) for ids in lists])
-            self._ids[side] = np.append(self._ids[side], flat)
-            self._ends[side] = np.append(self._ends[side], ends)
+        ids = [np.fromiter(chain.from_iterable(x), np.uint32) for x in (a, b)]
+        ends = [np.cumsum(np.fromiter(map(len, x), np.int64)) for x in (a, b)]
+        expected = [b" " + p.encode() for p in new]
+        spelled = [b"".join(map(t.__getitem__, x.tolist())) for t, x in zip((self.a_bytes, self.b_bytes), ids, strict=True)]
+        if spelled[0] == spelled[1] == b"".join(expected):
+            exact = np.ones(len(new), bool)
+        else:
+            exact = np.array([b"".join([self.a_bytes[i] for i in x]) == b"".join([self.b_bytes[i] for i in y]) == text
+                              for text, x, y in zip(expected, a, b, strict=True)], bool)
+        self._exact = np.append(self._exact, exact)
+        for side in (0, 1):
+            self._ids[side] = np.append(self._ids[side], ids[side])
+            self._ends[side] = np.append(self._ends[side], self._ends[side][-1] + ends[side])
 
     def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids of both sides for every text; none if either does not spell it out."""
@@ -169,146 +185,139 @@ def overlapping_tokens(a: np.ndarray, b: np.ndarray, steps: int = PIECE_STEPS) -
     last = np.iinfo(np.int64).max
     a_end, b_end = np.append(a, last), np.append(b, last)
     a_start, b_start = np.append(0, a), np.append(0, b)
-    left = np.empty((len(cuts), steps), np.int64)
+    left = np.empty((steps, len(cuts)), np.int32)
     right, shared = np.empty_like(left), np.empty(left.shape, bool)
     for step in range(steps):
         a_to, b_to = a_end[i], b_end[j]
         first = a_to <= b_to
-        left[:, step], right[:, step] = i, j
-        shared[:, step] = (np.maximum(a_start[i], b_start[j]) < np.minimum(a_to, b_to)) & (i < len(a)) & (j < len(b))
+        left[step], right[step] = i, j
+        shared[step] = (np.maximum(a_start[i], b_start[j]) < np.minimum(a_to, b_to)) & (i < len(a)) & (j < len(b))
         i = np.minimum(i + first, len(a))
         j = np.minimum(j + ~first, len(b))
-    return left[shared], right[shared]
+    shared = shared.T
+    return left.T[shared].astype(np.int64), right.T[shared].astype(np.int64)
 
 
-class _Batch:
+class _Merged:
     """The tokens of some texts, merged together."""
 
-    def __init__(self, batch: pa.RecordBatch, pair: TokenPair):
-        unpack = zstandard.ZstdDecompressor().decompress
+    def __init__(self, pair: TokenPair, texts: list[str | None]):
+        sides = zip(*pair.encode(texts), strict=True)
         self.ids, self.rows = [], []
-        for column in ("a", "b"):
-            lists = [np.frombuffer(unpack(x), np.uint32) if x else np.zeros(0, np.uint32)
-                     for x in batch[column].to_pylist()]
-            self.ids.append(np.concatenate([np.zeros(0, np.uint32), *lists]).astype(np.int64))
+        for lists in sides:
+            self.ids.append(np.concatenate(lists).astype(np.int64))
             self.rows.append(np.append(0, np.cumsum([len(x) for x in lists], dtype=np.int64)))
-        self.a_ends, self.b_ends = np.cumsum(pair.a_sizes[self.ids[0]]), np.cumsum(pair.b_sizes[self.ids[1]])
-        self.left, self.right = overlapping_tokens(self.a_ends, self.b_ends)
-        self.links = self.ids[0][self.left] * len(pair.b_sizes) + self.ids[1][self.right]
-        self.link_rows = np.searchsorted(self.left, self.rows[0])
-
-    def per_row(self, values: np.ndarray) -> np.ndarray:
-        total = np.append(0, np.cumsum(values, dtype=np.int64))
-        return np.diff(total[self.link_rows])
-
-    def distinct(self, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, link and number of every distinct link of a row."""
-        row = np.repeat(np.arange(len(self.rows[0]) - 1), np.diff(self.link_rows))[chosen]
-        keys, count = np.unique((row << 40) | self.links[chosen], return_counts=True)
-        return keys >> 40, keys & ((1 << 40) - 1), count
-
-    def digests(self) -> tuple[np.ndarray, list[str]]:
-        """Number of groups of every row, and the digest of their ids."""
-        closes = self.a_ends[self.left] == self.b_ends[self.right]
-        group = np.cumsum(closes) - closes
+        self._id_text = pair.id_text
+        self._a_ends, self._b_ends = np.cumsum(pair.a_sizes[self.ids[0]]), np.cumsum(pair.b_sizes[self.ids[1]])
+        self._left, self._right = overlapping_tokens(self._a_ends, self._b_ends)
+        self._links = self.ids[0][self._left] * len(pair.b_sizes) + self.ids[1][self._right]
+        self._link_rows = np.searchsorted(self._left, self.rows[0])
+
+    def links(self) -> list[bytes]:
+        """Every row's distinct links and how often it has each, packed."""
+        row = np.repeat(np.arange(len(self._link_rows) - 1), np.diff(self._link_rows))
+        keys, times = np.unique((row << 40) | self._links, return_counts=True)
+        ends = np.searchsorted(keys, np.arange(len(self._link_rows)) << 40).tolist()
+        table = np.stack([np.diff(keys & ((1 << 40) - 1), prepend=0), times])
+        table[0, [x for x in ends[:-1] if x < len(keys)]] = (keys & ((1 << 40) - 1))[[x for x in ends[:-1] if x < len(keys)]]
+        pack = zstandard.ZstdCompressor(level=1).compress
+        return [pack(table[:, x:y].tobytes()) if y > x else b"" for x, y in zip(ends[:-1], ends[1:], strict=True)]
+
+    def digests(self) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """Number of links and of groups of every row, and the digest of its groups."""
+        closes = self._a_ends[self._left] == self._b_ends[self._right]
+        total = np.append(0, np.cumsum(closes))
+        group = total[:-1]
         a_group, b_group = np.zeros(len(self.ids[0]), np.int64), np.zeros(len(self.ids[1]), np.int64)
-        a_group[self.left], b_group[self.right] = group, group
-        n_groups = self.per_row(closes)
+        a_group[self._left], b_group[self._right] = group, group
         # In the text, the tokens of the second side follow those of the first, group by group.
-        a_at = np.arange(len(a_group)) + np.searchsorted(b_group, a_group, "left")
-        b_at = np.arange(len(b_group)) + np.searchsorted(a_group, b_group, "right")
+        a_until, b_until = (np.append(0, np.cumsum(np.bincount(g, minlength=total[-1]))) for g in (a_group, b_group))
+        a_at, b_at = np.arange(len(a_group)) + b_until[a_group], np.arange(len(b_group)) + a_until[b_group + 1]
         ids = np.empty(len(a_at) + len(b_at), np.int64)
         ids[a_at], ids[b_at] = self.ids
         after = np.full(len(ids), ord(","), np.uint8)
-        after[a_at[np.append(np.diff(a_group) != 0, True)[:len(a_at)]]] = ord("|")
-        after[b_at[np.append(np.diff(b_group) != 0, True)[:len(b_at)]]] = ord(";")
-        width = len(str(ids.max(initial=0)))
-        size = 1 + (ids[:, None] >= 10 ** np.arange(1, width)).sum(axis=1)
-        text = np.zeros((len(ids), width + 1), np.uint8)
-        for k in range(width):
-            shown = k < size
-            text[shown, k] = ord("0") + ids[shown] // 10 ** (size[shown] - 1 - k) % 10
-        text[np.arange(len(ids)), size] = after
-        ends = np.append(0, np.cumsum(size + 1))[self.rows[0] + self.rows[1]]
+        after[a_at[a_until[1:] - 1]] = ord("|")
+        after[b_at[b_until[1:] - 1]] = ord(";")
+        text, size = (x[ids] for x in self._id_text)
+        text.ravel()[np.arange(len(ids)) * text.shape[1] + size] = after
+        ends = np.append(0, np.cumsum(size + 1))[self.rows[0] + self.rows[1]].tolist()
         flat = memoryview(text[text > 0])
-        return n_groups, [hashlib.sha256(flat[x:y - 1]).hexdigest() if y > x else ""
-                          for x, y in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+        return np.diff(self._link_rows), np.diff(total[self._link_rows]), [
+            hashlib.sha256(flat[x:y - 1]).hexdigest() if y > x else "" for x, y in zip(ends[:-1], ends[1:], strict=True)]
 
 
-def _encode(pair: TokenPair):
+def _align(pair: TokenPair):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
-        for batch in text_slices(batches, "text"):
-            sides = zip(*pair.encode(batch["text"].to_pylist()), strict=True)
+        for batch in text_slices(batches, "text", 1 << 20):
+            merged = _Merged(pair, batch["text"].to_pylist())
+            n_links, n_groups, digests = merged.digests()
+            numbers = (*(np.diff(x) for x in merged.rows), n_groups, n_links)
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["id"], *(pa.array([pack(x.tobytes()) if len(x) else b"" for x in side],
-                                                       pa.binary()) for side in sides)],
-                names=["row", "id", "a", "b"])
+                [batch["row"], batch["id"], *(pa.array(x.astype(np.int64)) for x in numbers), pa.array(digests),
+                 pa.array(merged.links(), pa.binary())],
+                names=["row", "id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"])
     return run
 
 
-def _in_slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """Batches with at most ``rows`` rows and, but for single long texts, 4 MB of packed ids."""
-    for batch in batches:
-        packed = np.cumsum([len(a) + len(b) for a, b in
-                            zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True)])
-        start = 0
-        while start < batch.num_rows:
-            before = packed[start - 1] if start else 0
-            end = min(start + rows, max(start + 1, int(np.searchsorted(packed, before + (4 << 20), "right"))))
-            yield batch.slice(start, end - start)
-            start = end
-
+def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, link and number of every distinct link of each row."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    tables = [np.frombuffer(unpack(x), np.int64).reshape(2, -1) if x else np.zeros((2, 0), np.int64)
+              for x in column.to_pylist()]
+    links = [np.cumsum(t[0]) for t in tables]
+    none = np.zeros(0, np.int64)
+    return (np.repeat(np.arange(len(tables)), [len(x) for x in links]),
+            np.concatenate([none, *links]), np.concatenate([none, *(t[1] for t in tables)]))
 
-def _count_links(pair: TokenPair):
-    def summed(links: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        links, place = np.unique(np.concatenate(links), return_inverse=True)
-        return links, np.bincount(place, np.concatenate(counts), len(links)).astype(np.int64)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
 
-        def out() -> Iterator[pa.RecordBatch]:
-            for at in range(0, len(links[0]), 1 << 16):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[0][at:at + (1 << 16)]) for x in (links, counts)], names=["link", "n"])
-
-        for batch in _in_slices(batches):
-            found, n = np.unique(_Batch(batch, pair).distinct()[1], return_counts=True)
-            links.append(found)
-            counts.append(n)
-            if sum(map(len, links)) > COUNTED_LINKS:
-                (*links,), (*counts,) = ([x] for x in summed(links, counts))
-                if len(links[0]) > COUNTED_LINKS // 2:
-                    yield from out()
-                    links, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        (*links,), (*counts,) = ([x] for x in summed(links, counts))
-        yield from out()
-    return run
-
-
-def _score(pair: TokenPair, known):
+def _in_slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    waiting: list[np.ndarray] = []
+
+    def count_waiting() -> None:
+        nonlocal links, counts, waiting
+        found, n = np.unique(np.concatenate([links[:0], *waiting]), return_counts=True)
+        links, place = np.unique(np.append(links, found), return_inverse=True)
+        counts = np.bincount(place, np.append(counts, n), len(links)).astype(np.int64)
+        waiting = []
+
+    def out() -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(links), 1 << 16):
+            yield pa.RecordBatch.from_arrays([pa.array(x[at:at + (1 << 16)]) for x in (links, counts)],
+                                             names=["link", "n"])
+
+    for batch in _in_slices(batches):
+        waiting.append(_unpacked(batch["links"])[1])
+        if sum(map(len, waiting)) > COUNTED_LINKS:
+            count_waiting()
+            if len(links) > COUNTED_LINKS:
+                yield from out()
+                links, counts = links[:0], counts[:0]
+    count_waiting()
+    yield from out()
+
+
+def _score(known):
     """Sums of every row over the links that ``known`` has; the others follow as a list."""
-    rare = pa.struct([("link", pa.int64()), ("times", pa.int64())])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, counts, best = known.value
+        frequent, counts, best = known.value
         for batch in _in_slices(batches):
-            tokens = _Batch(batch, pair)
-            at = np.minimum(np.searchsorted(links, tokens.links), max(len(links) - 1, 0))
-            frequent = links[at] == tokens.links if len(links) else np.zeros(len(at), bool)
-            n = np.where(frequent, counts[at], 0) if len(links) else at
-            top = frequent & best[at] if len(links) else frequent
-            row, link, times = tokens.distinct(~frequent)
-            n_groups, digests = tokens.digests()
-            lists = pa.ListArray.from_arrays(
-                np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32),
-                pa.StructArray.from_arrays([pa.array(link), pa.array(times.astype(np.int64))], fields=list(rare)))
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["id"], *(pa.array(x.astype(np.int64)) for x in (
-                    np.diff(tokens.rows[0]), np.diff(tokens.rows[1]), n_groups, np.diff(tokens.link_rows),
-                    tokens.per_row(top), tokens.per_row(n))), pa.array(digests), lists],
-                names=["row", "id", "n_a", "n_b", "n_groups", "n_links", "best", "total", "groups_sha256", "rare"])
+            row, link, times = _unpacked(batch["links"])
+            at = np.searchsorted(frequent, link)
+            found = np.append(frequent, -1)[at] == link
+            n = np.append(counts, 0)[at] * times
+            top = np.where(np.append(best, False)[at], times, 0)
+            sums = [np.bincount(row[found], x[found], batch.num_rows).astype(np.int64) for x in (top, n)]
+            rare = pa.StructArray.from_arrays([pa.array(link[~found]), pa.array(times[~found])], ["link", "times"])
+            ends = np.searchsorted(row[~found], np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["row"], *map(pa.array, sums), pa.ListArray.from_arrays(ends, rare)],
+                                             names=["row", "best", "total", "rare"])
     return run
 
 
@@ -341,28 +350,28 @@ def align_tokens(docs: DataFrame, pair: TokenPair, id_col: str = "doc_id", text_
     """
     spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
-    tokens = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                                F.col(text_col).cast("string").alias("text"))
-                    .mapInArrow(_encode(pair), f"row long, id {kind}, a binary, b binary"), "token_alignment")
+    aligned = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                                 F.col(text_col).cast("string").alias("text"))
+                     .mapInArrow(_align(pair), f"row long, id {kind}, n_a long, n_b long, n_groups long,"
+                                 " n_links long, groups_sha256 string, links binary"), "token_alignment")
     n_pieces = len(pair.b_sizes)
-    counts = (tokens.select("a", "b").mapInArrow(_count_links(pair), "link long, n long")
-              .groupBy("link").agg(F.sum("n").alias("n"))
-              .withColumn("a", F.floor(F.col("link") / n_pieces).cast("int")))
-    counts = stored(counts, "token_alignment")
+    counts = stored(aligned.select("links").mapInArrow(_count_links, "link long, n long")
+                    .groupBy("link").agg(F.sum("n").alias("n"))
+                    .withColumn("a", F.floor(F.col("link") / n_pieces).cast("int")), "token_alignment")
     highest = F.broadcast(counts.groupBy("a").agg(F.max("n").alias("highest")))  # at most the vocabulary
     counts = counts.join(highest, "a").select("a", "link", "n", (F.col("n") == F.col("highest")).alias("best"))
 
     known = spark.sparkContext.broadcast(_frequent(counts, frequent_links))
-    scored = stored(tokens.mapInArrow(
-        _score(pair, known), f"row long, id {kind}, n_a long, n_b long, n_groups long, n_links long, best long,"
-        " total long, groups_sha256 string, rare array<struct<link: long, times: long>>"), "token_alignment")
-    rare = (scored.select("row", F.inline("rare")).join(counts, "link").groupBy("row")
-            .agg(F.sum(F.when(F.col("best"), F.col("times"))).alias("rare_best"),
-                 F.sum(F.col("times") * F.col("n")).alias("rare_total")))
-    texts = scored.drop("rare").join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "n_a", "n_b", "n_groups", "n_links",
-        (F.col("best") + F.coalesce("rare_best", F.lit(0))).alias("n_best"),
-        (F.col("total") + F.coalesce("rare_total", F.lit(0))).alias("count_sum"), "groups_sha256")
+    scored = stored(aligned.select("row", "links").mapInArrow(
+        _score(known), "row long, best long, total long, rare array<struct<link: long, times: long>>"),
+        "token_alignment")
+    rare = scored.select("row", F.inline("rare")).join(counts, "link").select(
+        "row", F.when(F.col("best"), F.col("times")).otherwise(0).alias("best"),
+        (F.col("times") * F.col("n")).alias("total"))
+    sums = (scored.select("row", "best", "total").union(rare).groupBy("row")
+            .agg(F.sum("best").alias("n_best"), F.sum("total").alias("count_sum")))
+    texts = aligned.drop("links").join(sums, "row").select(
+        F.col("id").alias(id_col), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
     return texts, counts.select("a", (F.col("link") % n_pieces).cast("int").alias("b"), "n")
 
 
