@@ -59,10 +59,10 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
 
 
 class RangeHashes:
-    """Hash of any byte range of one buffer."""
+    """Hash of any range of one buffer of bytes, or of 64-bit hashes of words."""
 
     def __init__(self, data: np.ndarray):
-        terms = _VALUES[data] * powers(_BASE, len(data))
+        terms = (_VALUES[data] if data.dtype == np.uint8 else data) * powers(_BASE, len(data))
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(terms, out=self._sums[1:])
         self._scale = powers(_INVERSE, len(data) + 1)
