@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.ratings import sentiment
-from reviewlens.functions.vectors import dot, unit
+from reviewlens.functions.vectors import as_double_array, cosine_distance, dot, unit
 from reviewlens.operators.quality import VECTOR_SIZE, valid_vectors
 from reviewlens.plans.common import materialize
 
@@ -133,6 +133,24 @@ def center_distances(items: DataFrame, scored: DataFrame, by=CLASS_KEYS,
                     (F.lit(1.0) - dot("_u", "_cu")).alias("distance")))
 
 
+def pair_distances(pairs: DataFrame, vectors: DataFrame, size: int = VECTOR_SIZE,
+                   digits: int = ROUND_DIGITS) -> DataFrame:
+    """Every row of ``pairs`` (pair_id, id_a, id_b) with the cosine distance of the two reviews'
+    vectors; null if an id is null or has no usable vector.
+
+    Both lookups read one shuffle of the vectors, which travel as single precision numbers.
+    Adaptive execution splits the pairs of an id that stands in many of them.
+    """
+    usable = valid_vectors(vectors, size=size).select("review_id", F.col("embedding").cast("array<float>").alias("v"))
+    found = pairs.select("pair_id", "id_a", "id_b")
+    for side in ("a", "b"):
+        found = found.join(usable.select(F.col("review_id").alias(f"id_{side}"), F.col("v").alias(f"v_{side}")),
+                           f"id_{side}", "left")
+    distance = cosine_distance(as_double_array("v_a"), as_double_array("v_b"))
+    return found.select("pair_id", "id_a", "id_b",
+                        (F.round(distance, digits) + 0.0).alias("distance"))  # no negative zero
+
+
 def center_knn(items: DataFrame, scored: DataFrame, by=CLASS_KEYS, id_col: str = "review_id",
                vec: str = "embedding", k: int = 10) -> DataFrame:
     """The ``k`` items nearest each class centre by cosine distance (centre excluded),

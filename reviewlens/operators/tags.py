@@ -119,3 +119,27 @@ def owner_top_tags(counts: DataFrame, k: int = 5) -> DataFrame:
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
             .select("owner", "rank", "tag", "n"))
+
+
+def related_tags(photos: DataFrame, k: int = 10) -> DataFrame:
+    """For every tag the ``k`` tags most strongly used with it: tag, rank (1..k), related_tag,
+    n_together and similarity, the lines with both over the lines with either.
+
+    Pairs are counted inside the tasks first, and each task keeps at most k rows per tag for the
+    ranking, so no task gathers the lines or the partners of a popular tag. The pairs of one line
+    grow with the square of its tags.
+    """
+    lines = photos.select(F.array_sort(F.array_distinct("tags")).alias("tags"))
+    totals = lines.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("n"))
+    pairs = (lines.where(F.size("tags") > 1).select("tags", F.posexplode("tags").alias("i", "a"))
+             .select("a", F.explode(F.slice("tags", F.col("i") + 2, F.size("tags"))).alias("b"))
+             .groupBy("a", "b").agg(F.count("*").alias("n_together")))
+    shares = (pairs.join(totals.select(F.col("tag").alias("a"), F.col("n").alias("n_a")), "a")
+              .join(totals.select(F.col("tag").alias("b"), F.col("n").alias("n_b")), "b")
+              .withColumn("similarity", F.col("n_together") / (F.col("n_a") + F.col("n_b") - F.col("n_together"))))
+    both = F.array(F.struct(F.col("a").alias("tag"), F.col("b").alias("related_tag")),
+                   F.struct(F.col("b").alias("tag"), F.col("a").alias("related_tag")))
+    w = Window.partitionBy("tag").orderBy(F.desc("similarity"), "related_tag")
+    return (shares.select(F.inline(both), "n_together", "similarity")
+            .withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select("tag", "rank", "related_tag", "n_together", "similarity"))

@@ -17,7 +17,9 @@ from reviewlens.operators import centrality as ce
 from reviewlens.operators import embedding as em
 from reviewlens.operators import reviews as rv
 from reviewlens.operators import sentences as sn
+from reviewlens.operators.quality import valid_vectors
 from reviewlens.operators.ranking import rank_small
+from reviewlens.operators.themes import themes
 from reviewlens.plans import sql_text as sql
 from reviewlens.plans.common import materialize, run_output_dir
 from reviewlens.sources.tables import load_reviews, load_table
@@ -116,6 +118,18 @@ def representative_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines
 
 
+def pair_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ce.pair_distances(load_table(spark, tables_dir, "review_pairs"),
+                             load_table(spark, tables_dir, "review_vectors"))
+
+
+def review_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten themes of all positive and ten of all negative reviews with a usable vector."""
+    classes = (load_reviews(spark, tables_dir).select(sentiment("star_rating").alias("sentiment"), "review_id")
+               .where("sentiment is not null").distinct())
+    return themes(classes.join(valid_vectors(load_table(spark, tables_dir, "review_vectors")), "review_id"))
+
+
 # Embeddings ---------------------------------------------------------------------------
 
 def embed_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,3 +275,14 @@ listing AS (
   UNION ALL
   SELECT sentiment, 0 AS rank, review_id, avg_distance FROM ranked WHERE r = 1)
 SELECT * FROM listing"""
+
+PAIR_DISTANCES_SQL = """
+WITH vec AS (
+  SELECT review_id, CAST(any_value(embedding) AS DOUBLE[]) AS e FROM review_vectors
+  WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: x IS NOT NULL)) = 64
+    AND list_max(list_transform(embedding, lambda x: abs(x))) > 0
+  GROUP BY review_id)
+SELECT p.pair_id, p.id_a, p.id_b,
+       round(1 - list_dot_product(a.e, b.e)
+                 / (sqrt(list_dot_product(a.e, a.e)) * sqrt(list_dot_product(b.e, b.e))), 12) + 0.0 AS distance
+FROM review_pairs p LEFT JOIN vec a ON p.id_a = a.review_id LEFT JOIN vec b ON p.id_b = b.review_id"""

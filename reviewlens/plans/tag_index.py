@@ -110,6 +110,10 @@ def owner_top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.owner_top_tags(tags.tag_owner_counts(_occurrences(spark, tables_dir)))
 
 
+def related_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.related_tags(photos.valid_photo_lines(load_table(spark, tables_dir, "photo_lines")))
+
+
 # Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
 
 _COUNTS = "counts AS (SELECT tag, owner, count(*) AS n FROM occ GROUP BY tag, owner)"
@@ -174,3 +178,16 @@ WITH {sql.photo_parts()}, {_COUNTS},
 ranked AS (SELECT owner, tag, n, row_number() OVER (PARTITION BY owner ORDER BY n DESC, tag) AS r
            FROM counts)
 SELECT owner, CAST(r AS INTEGER) AS rank, tag, n FROM ranked WHERE r <= 5"""
+
+RELATED_TAGS_SQL = f"""
+WITH {sql.photo_parts()},
+used AS (SELECT DISTINCT line_id, tag FROM occ),
+totals AS (SELECT tag, count(*) AS n FROM used GROUP BY tag),
+pairs AS (SELECT a.tag, b.tag AS related_tag, count(*) AS n_together
+          FROM used a JOIN used b ON a.line_id = b.line_id AND a.tag <> b.tag GROUP BY a.tag, b.tag),
+ranked AS (
+  SELECT p.*, n_together / (a.n + b.n - n_together) AS similarity,
+         row_number() OVER (PARTITION BY p.tag ORDER BY n_together / (a.n + b.n - n_together) DESC,
+                            p.related_tag) AS r
+  FROM pairs p JOIN totals a ON p.tag = a.tag JOIN totals b ON p.related_tag = b.tag)
+SELECT tag, CAST(r AS INTEGER) AS rank, related_tag, n_together, similarity FROM ranked WHERE r <= 10"""

@@ -11,7 +11,7 @@ import duckdb
 
 from reviewlens.sources.tables import INPUT_TABLES
 
-TABLES = INPUT_TABLES
+TABLES = (*INPUT_TABLES, "review_pairs")
 
 
 def data_root() -> str:
