@@ -70,12 +70,17 @@ def index_lines(index: DataFrame) -> DataFrame:
     return index.select("tag", F.concat_ws("\t", "tag", "postings").alias("line"))
 
 
-def tag_frequency(occurrences: DataFrame) -> DataFrame:
-    """Per tag: all occurrences, distinct owners and distinct lines."""
-    return occurrences.groupBy("tag").agg(
-        F.count(F.lit(1)).alias("n_occurrences"),
-        F.count_distinct("owner").alias("n_owners"),
-        F.count_distinct("line_id").alias("n_lines"))
+def tag_frequency(photos: DataFrame) -> DataFrame:
+    """Per tag: all occurrences, distinct owners and lines.
+
+    A tag is marked at its first place in each line, and uses are added up per owner first. So
+    nothing has to be counted distinct, and the owners of a popular tag are spread over all tasks.
+    """
+    uses = photos.select("owner", "tags", F.posexplode("tags").alias("pos", "tag")).select(
+        "tag", "owner", (F.array_position("tags", F.col("tag")) == F.col("pos") + 1).alias("first"))
+    owners = uses.groupBy("tag", "owner").agg(F.count("*").alias("n"), F.count_if("first").alias("lines"))
+    return owners.groupBy("tag").agg(F.sum("n").alias("n_occurrences"), F.count("*").alias("n_owners"),
+                                     F.sum("lines").alias("n_lines"))
 
 
 def top_tags(occurrences: DataFrame, k: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.operators import reviews as rv
 from reviewlens.operators import sentences as sn
 from reviewlens.plans import sql_text as sql
-from reviewlens.plans.common import run_output_dir
+from reviewlens.plans.common import mark_current, run_output_dir
 from reviewlens.sources.tables import load_reviews
 
 
@@ -28,6 +28,7 @@ def write_clean_reviews(reviews: DataFrame, path: str, mode: str = "errorifexist
 def clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_output_dir(spark, "clean_reviews", tables_dir)
     write_clean_reviews(load_reviews(spark, tables_dir), path)
+    mark_current(spark, "clean_reviews", tables_dir, path)
     return spark.read.parquet(path)
 
 

@@ -19,6 +19,7 @@ def dedupe_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct review rows, written as a table that later jobs can read."""
     path = run_output_dir(spark, "dedupe_reviews", tables_dir)
     q.dedupe_reviews(load_reviews(spark, tables_dir)).write.parquet(path)
+    mark_current(spark, "dedupe_reviews", tables_dir, path)
     return spark.read.parquet(path)
 
 

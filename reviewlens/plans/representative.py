@@ -21,7 +21,7 @@ from reviewlens.operators.quality import valid_vectors
 from reviewlens.operators.ranking import rank_small
 from reviewlens.operators.themes import themes
 from reviewlens.plans import sql_text as sql
-from reviewlens.plans.common import materialize, run_output_dir
+from reviewlens.plans.common import mark_current, materialize, run_output_dir
 from reviewlens.sources.tables import load_reviews, load_table
 
 CLASSES = (POSITIVE, NEGATIVE)
@@ -104,8 +104,10 @@ def report_lines(result: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def write_report(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the report as one text file (it has at most a few dozen lines)."""
-    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode(mode).text(path)
+    """Write the report as one text file (it has at most a few dozen lines). A line break inside a
+    text becomes a space, so that every result keeps to its line."""
+    line = F.regexp_replace("line", r"\s*[\n\r\x0b\x0c\x85\u2028\u2029]\s*", " ")
+    lines.coalesce(1).sortWithinPartitions("line_no").select(line.alias("line")).write.mode(mode).text(path)
 
 
 def representative_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +116,9 @@ def representative_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The result's ids pick their bodies straight from the reviews (a broadcast
     # semi-join), without recomputing the top product.
     lines = report_lines(result, reviews)
-    write_report(lines, run_output_dir(spark, "representative_report", tables_dir))
+    path = run_output_dir(spark, "representative_report", tables_dir)
+    write_report(lines, path)
+    mark_current(spark, "representative_report", tables_dir, path)
     return lines
 
 

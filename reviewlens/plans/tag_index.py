@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import tags
 from reviewlens.plans import sql_text as sql
-from reviewlens.plans.common import materialize, run_output_dir
+from reviewlens.plans.common import mark_current, materialize, run_output_dir
 from reviewlens.sources import photos
 from reviewlens.sources.tables import load_table
 
@@ -42,7 +42,8 @@ def write_index(lines: DataFrame, path: str, files: int = INDEX_FILES,
 
 def read_index_files(spark: SparkSession, path: str) -> DataFrame:
     """The written lines with file_no, the number of the file holding each."""
-    return (spark.read.option("recursiveFileLookup", "true").text(path)
+    # An owner may hold a carriage return, which ends a line unless the end is named.
+    return (spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
             .select(F.col("value").alias("line"),
                     F.regexp_extract(F.col("_metadata.file_path"), r"/(\d+)/part-[^/]*$", 1)
                     .cast("int").alias("file_no")))
@@ -53,6 +54,7 @@ def tag_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     returns tag with its posting text."""
     path = run_output_dir(spark, "tag_inverted_index", tables_dir)
     write_index(load_table(spark, tables_dir, "photo_lines"), path)
+    mark_current(spark, "tag_inverted_index", tables_dir, path)
     return (read_index_files(spark, path)
             .select(F.split(F.col("line"), "\t", 2).alias("_kv"))
             .select(F.col("_kv")[0].alias("tag"), F.col("_kv")[1].alias("postings")))
@@ -61,6 +63,7 @@ def tag_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_tag_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_output_dir(spark, "write_tag_index", tables_dir)
     write_index(load_table(spark, tables_dir, "photo_lines"), path)
+    mark_current(spark, "write_tag_index", tables_dir, path)
     return read_index_files(spark, path)
 
 
@@ -77,7 +80,7 @@ def tag_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tag_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tags.tag_frequency(_occurrences(spark, tables_dir))
+    return tags.tag_frequency(photos.valid_photo_lines(load_table(spark, tables_dir, "photo_lines")))
 
 
 def top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,6 +101,7 @@ def quarantine_photo_lines(lines: DataFrame, path: str, mode: str = "errorifexis
 def malformed_photo_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_output_dir(spark, "malformed_photo_lines", tables_dir)
     kept = quarantine_photo_lines(load_table(spark, tables_dir, "photo_lines"), path)
+    mark_current(spark, "malformed_photo_lines", tables_dir, path)
     return kept.select("line_id", "n_fields", "reason")
 
 

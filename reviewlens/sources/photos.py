@@ -53,9 +53,9 @@ def read_photos(lines: DataFrame) -> DataFrame:
     def field(i: int) -> Column:
         return F.get(F.col("fields"), i)
 
-    photo_id = F.when(field(0).rlike("^[0-9]+$"), field(0).try_cast("bigint"))
+    photo_id = F.when(field(0).rlike(r"^[0-9]+\z"), field(0).try_cast("bigint"))
     date_text = field(3)
-    date_parts = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+    date_parts = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
     def part(i: int) -> Column:
         return F.regexp_extract(date_text, date_parts, i).try_cast("int")
@@ -63,7 +63,7 @@ def read_photos(lines: DataFrame) -> DataFrame:
     date_taken = F.when(
         date_text.rlike(date_parts) & (part(6) < 60),
         F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)))
-    accuracy = F.when(field(5).rlike("^[+-]?[0-9]+$"), field(5).try_cast("int"))
+    accuracy = F.when(field(5).rlike(r"^[+-]?[0-9]+\z"), field(5).try_cast("int"))
     return f.select(
         "line_id",
         photo_id.alias("photo_id"),

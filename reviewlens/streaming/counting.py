@@ -1,14 +1,17 @@
-"""Restartable running counts from a stream, kept in a table of per-batch updates.
+"""Restartable running counts from a stream, kept in a table of snapshots and updates.
 
 A streaming aggregation keeps the running count of every key in Spark's state store.
 Each micro-batch emits only the keys it changed (update mode), and ``foreachBatch``
-writes them to a new folder ``<table>/epoch=<batch id>/attempt=<time-ordered id>``;
-nothing is ever overwritten or deleted. A batch replayed after a failure has the same
+writes them to a new folder ``<table>/since=<snapshot>/epoch=<batch id>/attempt=<time-ordered
+id>``; nothing is ever overwritten or deleted. A batch replayed after a failure has the same
 id and the same rows, and readers take only the latest attempt of each batch, so
 nothing is lost or counted twice. The checkpoint folder records source offsets and
 state, so a stopped query resumes where it stopped.
 
-The current table is, for every key, the row of its latest epoch.
+The current table is, for every key, the row of its latest epoch. After every
+``SNAPSHOT_BATCHES`` batches the current table is written out as a snapshot, which the next
+updates lie beside. Readers look only there, so reading costs no more after many batches. A
+snapshot counts once it is listed; until then the older one and its updates stay in use.
 """
 
 from __future__ import annotations
@@ -17,11 +20,14 @@ import hashlib
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.session import job_output_dir
 
+SNAPSHOT_BATCHES = 50
+
 
 def stream_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """The folder of a stream's table and checkpoint, always the same for one input, so that
@@ -34,15 +40,39 @@ def _attempt_id() -> str:
     return f"t{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _writer(table_path: str):
+def latest_snapshot(spark: SparkSession, table_path: str) -> int:
+    """The batch after which the latest listed snapshot was taken, or -1."""
+    try:
+        listed = spark.read.schema("epoch long").parquet(f"{table_path}/snapshots")
+        return listed.agg(F.max("epoch")).first()[0]
+    except AnalysisException:  # none is listed yet
+        return -1
+
+
+def take_snapshot(spark: SparkSession, table_path: str, epoch_id: int, keys: list[str], count_col: str) -> None:
+    """Write the current counts as the base of the updates after ``epoch_id``, then list it."""
+    # They stand before the batch itself, which is written again if it is replayed.
+    counts = current_counts(spark, table_path, keys, count_col)
+    counts.write.parquet(f"{table_path}/since={epoch_id}/epoch={epoch_id - 1}/attempt={_attempt_id()}")
+    (spark.createDataFrame([(epoch_id,)], "epoch long").coalesce(1)
+     .write.mode("append").parquet(f"{table_path}/snapshots"))
+
+
+def _writer(spark: SparkSession, table_path: str, keys: list[str], count_col: str, snapshot_batches: int):
+    since = latest_snapshot(spark, table_path)
+
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.parquet(f"{table_path}/epoch={epoch_id}/attempt={_attempt_id()}")
+        nonlocal since
+        batch.write.parquet(f"{table_path}/since={since}/epoch={epoch_id}/attempt={_attempt_id()}")
+        if epoch_id - since >= snapshot_batches:
+            take_snapshot(spark, table_path, epoch_id, keys, count_col)
+            since = epoch_id
     return write_batch
 
 
 def run_counts(stream: DataFrame, keys: list[str], count_col: str, table_path: str,
                checkpoint_path: str, query_name: str | None = None,
-               processing_time: str | None = None):
+               processing_time: str | None = None, snapshot_batches: int = SNAPSHOT_BATCHES):
     """Start the counting query.
 
     By default it runs with an available-now trigger and is waited for: every row
@@ -52,7 +82,7 @@ def run_counts(stream: DataFrame, keys: list[str], count_col: str, table_path: s
     """
     counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(_writer(table_path))
+              .foreachBatch(_writer(stream.sparkSession, table_path, keys, count_col, snapshot_batches))
               .option("checkpointLocation", checkpoint_path))
     if query_name:
         writer = writer.queryName(query_name)
@@ -65,9 +95,9 @@ def run_counts(stream: DataFrame, keys: list[str], count_col: str, table_path: s
 
 def current_counts(spark: SparkSession, table_path: str, keys: list[str],
                    count_col: str) -> DataFrame:
-    """The latest count of every key: the row from the highest epoch holding it, using
-    the latest attempt of each epoch (one small row per epoch decides which)."""
-    updates = spark.read.parquet(table_path)
+    """The latest count of every key: the row from the highest epoch since the latest snapshot,
+    using the latest attempt of each epoch (one small row per epoch decides which)."""
+    updates = spark.read.parquet(f"{table_path}/since={latest_snapshot(spark, table_path)}")
     attempts = updates.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
     written = updates.join(attempts, ["epoch", "attempt"], "left_semi")
     latest = F.max_by(F.col(count_col), F.col("epoch"))

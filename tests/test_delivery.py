@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import stats
 from reviewlens.operators.reviews import attach_review_count, top_product
-from reviewlens.plans import quality, statistics
+from reviewlens.plans import filtering, loading, quality, statistics, tag_index
 from reviewlens.plans.common import current_output
-from reviewlens.plans.tag_index import write_index
+from reviewlens.plans.representative import write_report
+from reviewlens.plans.tag_index import read_index_files, write_index
 from reviewlens.sources.photos import read_photos
 from reviewlens.sources.tables import load_reviews
 from reviewlens.streaming.review_counts import review_counts_stream
@@ -42,6 +43,35 @@ def test_edge_values(spark):
     assert top_product(keys, rank=2).count() == 1 and top_product(keys, rank=3).count() == 0
 
 
+def test_inner_carriage_returns(spark, tmp_path):
+    lines = spark.createDataFrame([
+        (1, "12\r\tow\rner\tt u\t2010-01-01 10:10:10\r\tp\t1"), (2, "13\tow\rner\tt\t2010-01-01 10:10:10\tp\t1")],
+        "line_id long, line string")
+    rows = {r.line_id: r for r in read_photos(lines).collect()}
+    assert rows[1].photo_id is None and rows[1].date_taken is None
+    assert rows[2].photo_id == 13 and rows[2].date_taken is not None
+    write_index(lines, str(tmp_path / "index"))
+    assert {r.line for r in read_index_files(spark, str(tmp_path / "index")).collect()} == {
+        "t\tow\rner=2,", "u\tow\rner=1,"}
+
+
+def test_report_keeps_each_result_on_its_line(spark, tmp_path):
+    lines = spark.createDataFrame([(1, "Positive Reviews"), (2, "R1 : one\n two\r\nthree")], "line_no int, line string")
+    write_report(lines, str(tmp_path / "report"))
+    assert [r.value for r in spark.read.text(str(tmp_path / "report")).collect()] == [
+        "Positive Reviews", "R1 : one two three"]
+
+
+def test_every_written_output_is_recorded(spark):
+    jobs = (filtering.clean_reviews, quality.dedupe_reviews, loading.load_review_files, loading.read_reviews_lenient,
+            tag_index.write_tag_index, tag_index.tag_inverted_index, tag_index.malformed_photo_lines)
+    for job in jobs:
+        job(spark, TABLES)
+        first = current_output(spark, job.__name__, TABLES)
+        job(spark, TABLES)
+        assert current_output(spark, job.__name__, TABLES) > first
+
+
 def test_index_of_one_tag_has_three_files(spark, tmp_path):
     lines = spark.createDataFrame([(1, "1\towner\tonly\t2010-01-01 10:10:10\tp\t1")], "line_id long, line string")
     write_index(lines, str(tmp_path / "index"))

@@ -112,7 +112,7 @@ def test_owner_summary_and_frequency(spark):
     summary = {r.owner: tuple(r)[1:] for r in tags.owner_tag_summary(
         photos.valid_photo_lines(lines)).collect()}
     assert summary == {"a": (2, 6, 2), "b": (1, 0, 0)}
-    freq = {r.tag: tuple(r)[1:] for r in tags.tag_frequency(tags.tag_occurrences(lines)).collect()}
+    freq = {r.tag: tuple(r)[1:] for r in tags.tag_frequency(photos.valid_photo_lines(lines)).collect()}
     assert freq == {"x": (4, 1, 2), "y": (2, 1, 2)}
 
 

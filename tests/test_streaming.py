@@ -1,12 +1,14 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import tables_dir
 from reviewlens.operators.stats import reviews_per_key
 from reviewlens.operators.tags import tag_occurrences, tag_owner_counts
 from reviewlens.sources.tables import load_table
-from reviewlens.streaming.review_counts import update_review_counts
+from reviewlens.streaming import counting
+from reviewlens.streaming.review_counts import parquet_stream, update_review_counts
 from reviewlens.streaming.tag_counts import update_tag_counts
 
 
@@ -61,3 +63,42 @@ def test_tag_counts_resume_after_a_stop(spark, tmp_path):
     final = update_tag_counts(spark, watched, out)
     want = tag_owner_counts(tag_occurrences(lines))
     assert _as_set(final, ["tag", "owner", "n"]) == _as_set(want, ["tag", "owner", "n"])
+
+
+def test_snapshots_bound_what_readers_open(spark, tmp_path, monkeypatch):
+    incoming, table = str(tmp_path / "incoming"), str(tmp_path / "table")
+
+    def deliver(key, batches):
+        for i in range(batches):
+            spark.createDataFrame([(key,), (f"{key}{i}",)], "k string").coalesce(1).write.mode("append").parquet(incoming)
+
+    def run():
+        counting.run_counts(parquet_stream(spark, incoming, 1), ["k"], "n", table, str(tmp_path / "checkpoint"),
+                            snapshot_batches=3)
+
+    def current():
+        return {r.k: r.n for r in counting.current_counts(spark, table, ["k"], "n").collect()}
+
+    deliver("a", 8)
+    run()
+    want = {"a": 8} | {f"a{i}": 1 for i in range(8)}
+    assert current() == want
+    epochs = spark.read.parquet(f"{table}/since={counting.latest_snapshot(spark, table)}").select("epoch").distinct()
+    assert epochs.count() <= 4
+
+    # A stop after the snapshot's files are written, but before it is listed.
+    deliver("b", 4)
+    write = counting.take_snapshot
+
+    def stopped(spark, path, epoch, keys, count_col):
+        partial = counting.current_counts(spark, path, keys, count_col).limit(1)
+        partial.write.parquet(f"{path}/since={epoch}/epoch={epoch - 1}/attempt={counting._attempt_id()}")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(counting, "take_snapshot", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    monkeypatch.setattr(counting, "take_snapshot", write)
+    assert current().items() >= want.items()
+    run()
+    assert current() == want | {"b": 4} | {f"b{i}": 1 for i in range(4)}
