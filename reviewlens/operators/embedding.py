@@ -11,8 +11,10 @@ similarity then measures shared words, not meaning.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -22,7 +24,7 @@ from pyspark.sql import types as T
 
 from reviewlens.functions.text import split_words
 from reviewlens.functions.vectors import cosine_similarity
-from reviewlens.plans.common import materialize
+from reviewlens.plans.common import stored
 
 HASHED_DIMENSIONS = 256
 
@@ -68,46 +70,87 @@ def text_similarity(pairs: DataFrame, left: str = "text_a", right: str = "text_b
                     .alias("similarity"))
 
 
-def start_vector(token: Column, group: Column, size: int, seed: int) -> Column:
-    """A token's own random direction: ``size`` values in [-1, 1), from a seeded hash."""
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.pmod(
-        F.xxhash64(F.lit(seed), group, i, token), F.lit(1 << 24)).cast("double") / (1 << 23) - 1)
-
-
-def context_vectors(sequences: DataFrame, class_col: str = "sentiment", tokens_col: str = "tokens",
-                    size: int = 100, window: int = 5, seed: int = 42) -> DataFrame:
-    """Token vectors learned from neighbours, one model per class: class, token, vector.
-
-    A token's vector is the sum of the start vectors of the tokens within ``window``
+def directions(seeds: np.ndarray, size: int) -> np.ndarray:
+    """A random direction for each 64-bit seed: ``size`` values in [-1, 1)."""
+    x = seeds.astype(np.uint64)[:, None] + np.arange(1, size + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+    return (x >> np.uint64(11)).astype(np.float64) * 2.0 ** -52 - 1
+
+
+def _sum_directions(size: int):
+    """One vector for each key of rows that are sorted by key."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, total = None, None
+        for frame in frames:
+            if frame.empty:
+                continue
+            keys = frame["key"].to_numpy()
+            begin = np.append(0, np.flatnonzero(np.diff(keys)) + 1)
+            sums = np.add.reduceat(directions(frame["other"].to_numpy(), size) * frame["weight"].to_numpy()[:, None], begin)
+            keys = keys[begin]
+            if last == keys[0]:
+                sums[0] += total
+            elif last is not None:
+                yield pd.DataFrame({"key": [last], "vector": [total]})
+            yield pd.DataFrame({"key": keys[:-1], "vector": list(sums[:-1])})
+            last, total = keys[-1], sums[-1]
+        if last is not None:
+            yield pd.DataFrame({"key": [last], "vector": [total]})
+    return run
+
+
+def attach_context_vectors(df: DataFrame, sequences: DataFrame, token_col: str = "token", class_col: str = "sentiment",
+                           tokens_col: str = "tokens", size: int = 100, window: int = 5, seed: int = 42) -> DataFrame:
+    """The rows of ``df`` whose token occurs in ``sequences``, with the token's ``vector``. There
+    is one model per class, learned from all sequences.
+
+    A token's vector is the sum of the random directions of the tokens within ``window``
     places, itself included, each weighted by how often they meet and less the more frequent
-    it is. Tokens that share contexts get similar vectors. Counting pairs and adding vectors
-    are aggregations with map-side combining, so no vocabulary is gathered on the driver.
+    it is. Tokens that share contexts get similar vectors.
+
+    Tokens are counted by 64-bit hashes, which also seed their directions. So only counts are
+    shuffled, and each vector is made where the counts of its token meet; vectors are made for
+    the tokens of ``df`` alone.
     """
+    def key(token: Column) -> Column:
+        return F.xxhash64(F.lit(seed), F.col(class_col), token)
+
     def around(token: Column, i: Column) -> Column:
         first = F.greatest(i - window, F.lit(0))
-        return F.struct(token.alias("token"), F.slice(F.col(tokens_col), first + 1, i + window + 1 - first)
-                        .alias("near"))
-
-    pairs = materialize(
-        sequences.select(class_col, F.inline(F.transform(tokens_col, around)))
-        .select(class_col, "token", F.explode("near").alias("other"))
-        .groupBy(class_col, "token", "other").agg(F.count(F.lit(1)).alias("n")))
-    starts = materialize(
-        pairs.groupBy(class_col, "other").agg(F.sum("n").alias("total"))
-        .select(class_col, "other", "total", start_vector(F.col("other"), F.col(class_col), size, seed).alias("start")))
-    return (pairs.join(starts, [class_col, "other"])
-            .groupBy(class_col, "token").agg(Summarizer.sum(
-                array_to_vector("start"), F.col("n") / F.sqrt("total")).alias("sum"))
-            .select(class_col, "token", vector_to_array("sum").alias("vector")))
-
-
-def averaged_word_vectors(sentences: DataFrame, words: DataFrame, class_col: str = "sentiment",
-                          text_col: str = "sentence", size: int = 100) -> DataFrame:
-    """The mean vector of each distinct sentence's words; zeros for a sentence without words."""
-    used = sentences.select(class_col, text_col).distinct().select(
-        class_col, text_col, F.explode(split_words(F.col(text_col))).alias("token"))
-    means = (used.join(words, [class_col, "token"]).groupBy(class_col, text_col)
-             .agg(Summarizer.mean(array_to_vector("vector")).alias("mean"))
-             .select(class_col, text_col, vector_to_array("mean").alias("vector")))
-    return (sentences.join(means, [class_col, text_col], "left")
+        return F.struct(token.alias("key"), F.slice("keys", first + 1, i + window + 1 - first).alias("near"))
+
+    pairs = stored(sequences.select(F.transform(tokens_col, key).alias("keys"))
+                   .select(F.inline(F.transform("keys", around)))
+                   .select("key", F.explode("near").alias("other"))
+                   .groupBy("key", "other").agg(F.count("*").alias("n")), "context_vectors")
+    totals = pairs.groupBy("other").agg(F.sum("n").alias("total"))
+    df = df.withColumn("_key", key(F.col(token_col)))
+    wanted = df.select(F.col("_key").alias("key")).distinct()
+    vectors = (pairs.join(wanted, "key", "left_semi").join(totals, "other")
+               .select("key", "other", (F.col("n") / F.sqrt("total")).alias("weight"))
+               .repartition("key").sortWithinPartitions("key")
+               .mapInPandas(_sum_directions(size), "key long, vector array<float>"))
+    return df.join(vectors.withColumnRenamed("key", "_key"), "_key").drop("_key").withColumn(
+        "vector", F.col("vector").cast("array<double>"))
+
+
+def context_vectors(sequences: DataFrame, class_col: str = "sentiment", tokens_col: str = "tokens",
+                    **params) -> DataFrame:
+    """class, token and vector of every distinct token of the sequences."""
+    tokens = sequences.select(class_col, F.explode(tokens_col).alias("token")).distinct()
+    return attach_context_vectors(tokens, sequences, "token", class_col, tokens_col, **params)
+
+
+def averaged_word_vectors(sentences: DataFrame, sequences: DataFrame, class_col: str = "sentiment",
+                          text_col: str = "sentence", size: int = 100, **params) -> DataFrame:
+    """``sentences`` with the mean vector of their words, learned from ``sequences``; zeros for a
+    sentence without words. Each distinct word of a sentence takes its vector along once."""
+    text_key = F.xxhash64(class_col, text_col)
+    used = (sentences.select(class_col, text_key.alias("_text"), F.explode(split_words(F.col(text_col))).alias("token"))
+            .groupBy(class_col, "_text", "token").agg(F.count("*").alias("times")))
+    means = (attach_context_vectors(used, sequences, "token", class_col, size=size, **params).groupBy("_text")
+             .agg(Summarizer.mean(array_to_vector("vector"), F.col("times").cast("double")).alias("mean"))
+             .select("_text", vector_to_array("mean").alias("vector")))
+    return (sentences.withColumn("_text", text_key).join(means, "_text", "left").drop("_text")
             .withColumn("vector", F.coalesce("vector", F.array_repeat(F.lit(0.0), size))))

@@ -159,6 +159,20 @@ def test_tokens_that_share_contexts_are_close(spark):
     assert cosine("cat", "dog") > 0.6 > 0.4 > cosine("cat", "car")
 
 
+def test_vectors_of_chosen_tokens_shuffle_no_vectors(spark):
+    rows = [("positive", [f"t{(i * j) % 40}" for j in range(12)]) for i in range(300)]
+    sequences = spark.createDataFrame(rows, "sentiment string, tokens array<string>")
+    everything = {r.token: r.vector for r in em.context_vectors(sequences).collect()}
+    some = spark.createDataFrame([("positive", "t1"), ("positive", "t7"), ("negative", "t7"), ("positive", "new")],
+                                 "sentiment string, token string")
+    chosen = em.attach_context_vectors(some, sequences)
+    assert {r.token: r.vector for r in chosen.collect()} == {t: everything[t] for t in ("t1", "t7")}
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    vectors = next(i for i, line in enumerate(plan) if "MapInPandas" in line)
+    assert sum("Join" in line for line in plan[:vectors]) == 1  # with the tokens asked for
+    assert not any("vector" in line for line in plan[vectors + 1:])
+
+
 def test_default_embedding_counts_every_word_of_the_whole_text(spark):
     # Made-up texts: long, mixed case, odd white space, empty and null.
     long_text = " ".join(f"Word{i % 50}" for i in range(20000))
