@@ -93,7 +93,8 @@ def _sum_directions(size: int):
                 sums[0] += total
             elif last is not None:
                 yield pd.DataFrame({"key": [last], "vector": [total]})
-            yield pd.DataFrame({"key": keys[:-1], "vector": list(sums[:-1])})
+            if len(keys) > 1:
+                yield pd.DataFrame({"key": keys[:-1], "vector": list(sums[:-1])})
             last, total = keys[-1], sums[-1]
         if last is not None:
             yield pd.DataFrame({"key": [last], "vector": [total]})
@@ -101,7 +102,8 @@ def _sum_directions(size: int):
 
 
 def attach_context_vectors(df: DataFrame, sequences: DataFrame, token_col: str = "token", class_col: str = "sentiment",
-                           tokens_col: str = "tokens", size: int = 100, window: int = 5, seed: int = 42) -> DataFrame:
+                           tokens_col: str = "tokens", size: int = 100, window: int = 5, seed: int = 42,
+                           every_token: bool = False) -> DataFrame:
     """The rows of ``df`` whose token occurs in ``sequences``, with the token's ``vector``. There
     is one model per class, learned from all sequences.
 
@@ -110,8 +112,8 @@ def attach_context_vectors(df: DataFrame, sequences: DataFrame, token_col: str =
     it is. Tokens that share contexts get similar vectors.
 
     Tokens are counted by 64-bit hashes, which also seed their directions. So only counts are
-    shuffled, and each vector is made where the counts of its token meet; vectors are made for
-    the tokens of ``df`` alone.
+    shuffled, and each vector is made where the counts of its token meet. Contexts are counted for
+    the tokens of ``df`` alone, unless ``every_token`` says that it has them all.
     """
     def key(token: Column) -> Column:
         return F.xxhash64(F.lit(seed), F.col(class_col), token)
@@ -120,14 +122,16 @@ def attach_context_vectors(df: DataFrame, sequences: DataFrame, token_col: str =
         first = F.greatest(i - window, F.lit(0))
         return F.struct(token.alias("key"), F.slice("keys", first + 1, i + window + 1 - first).alias("near"))
 
-    pairs = stored(sequences.select(F.transform(tokens_col, key).alias("keys"))
-                   .select(F.inline(F.transform("keys", around)))
-                   .select("key", F.explode("near").alias("other"))
-                   .groupBy("key", "other").agg(F.count("*").alias("n")), "context_vectors")
-    totals = pairs.groupBy("other").agg(F.sum("n").alias("total"))
+    places = sequences.select(F.transform(tokens_col, key).alias("keys")).select(F.inline(F.transform("keys", around)))
+    # A token lies in as many windows as its own windows have places.
+    totals = places.groupBy(F.col("key").alias("other")).agg(F.sum(F.size("near")).alias("total"))
     df = df.withColumn("_key", key(F.col(token_col)))
-    wanted = df.select(F.col("_key").alias("key")).distinct()
-    vectors = (pairs.join(wanted, "key", "left_semi").join(totals, "other")
+    if not every_token:  # written first, so that Spark knows whether these few keys can be broadcast
+        wanted = stored(df.select(F.col("_key").alias("key")).distinct(), "context_vectors")
+        places = places.join(wanted, "key", "left_semi")
+    pairs = (places.select("key", F.explode("near").alias("other"))
+             .groupBy("key", "other").agg(F.count("*").alias("n")))
+    vectors = (pairs.join(totals, "other")
                .select("key", "other", (F.col("n") / F.sqrt("total")).alias("weight"))
                .repartition("key").sortWithinPartitions("key")
                .mapInPandas(_sum_directions(size), "key long, vector array<float>"))
@@ -139,7 +143,7 @@ def context_vectors(sequences: DataFrame, class_col: str = "sentiment", tokens_c
                     **params) -> DataFrame:
     """class, token and vector of every distinct token of the sequences."""
     tokens = sequences.select(class_col, F.explode(tokens_col).alias("token")).distinct()
-    return attach_context_vectors(tokens, sequences, "token", class_col, tokens_col, **params)
+    return attach_context_vectors(tokens, sequences, "token", class_col, tokens_col, every_token=True, **params)
 
 
 def averaged_word_vectors(sentences: DataFrame, sequences: DataFrame, class_col: str = "sentiment",

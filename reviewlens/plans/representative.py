@@ -164,10 +164,10 @@ def sentence_vectors(reviews: DataFrame, unit: str = "sentence", chosen: DataFra
                   .select(sentiment("star_rating").alias("sentiment"),
                           full_stop_pieces(ustrip("review_body")).alias("tokens"))
                   .where("sentiment is not null"))
-        return em.attach_context_vectors(owners, bodies, "sentence", **params)
+        return em.attach_context_vectors(owners, bodies, "sentence", every_token=chosen is None, **params)
     if unit == "word":
         sentences = sn.class_sentences(reviews).select("sentiment", split_words("sentence").alias("tokens"))
-        return em.averaged_word_vectors(owners, sentences, **params)
+        return em.averaged_word_vectors(owners, sentences, every_token=chosen is None, **params)
     raise ValueError(f"unit must be 'sentence' or 'word', not {unit!r}")
 
 

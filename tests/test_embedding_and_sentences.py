@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import tables_dir
 from reviewlens.operators import embedding as em
@@ -171,6 +172,11 @@ def test_vectors_of_chosen_tokens_shuffle_no_vectors(spark):
     vectors = next(i for i, line in enumerate(plan) if "MapInPandas" in line)
     assert sum("Join" in line for line in plan[:vectors]) == 1  # with the tokens asked for
     assert not any("vector" in line for line in plan[vectors + 1:])
+    # One token with more counts than a batch of rows holds.
+    many = spark.range(30_000).select(F.lit("positive").alias("sentiment"),
+                                      F.array(F.lit("hub"), F.col("id").cast("string")).alias("tokens"))
+    hub = spark.createDataFrame([("positive", "hub")], "sentiment string, token string")
+    assert em.attach_context_vectors(hub, many).count() == 1
 
 
 def test_default_embedding_counts_every_word_of_the_whole_text(spark):
