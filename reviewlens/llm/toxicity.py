@@ -16,6 +16,7 @@ from __future__ import annotations
 import string
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from heapq import nlargest
 from typing import NamedTuple
 
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from reviewlens.sources.tables import load_table
 
 SAMPLE_ROWS = {1: 3_000, 0: 9_000}  # documents of each label that the model is fitted on
+SAMPLE_BYTES = 1 << 16              # longest text of the sample
 GRAM = 5                            # bytes of the sequences that tell toxic words
 LEAST_SHARE = 0.02                  # of toxic documents that hold such a sequence
 LEAST_RATIO = 30                    # of its shares in toxic and in ordinary documents
@@ -128,14 +130,20 @@ def fit(texts: list[tuple[str | None, int]]) -> Model:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fit on the labelled documents with the smallest hashes, at most ``SAMPLE_ROWS``."""
-    labelled = (docs.select("doc_id", "text")
-                .join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id"))
-    texts = []
-    for label, rows in SAMPLE_ROWS.items():
-        some = labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "text").limit(rows)
-        texts += [(t.as_py(), label) for t in some.select("text").toArrow()["text"]]
-    return fit(texts)
+    """Fit on the labelled documents with the smallest hashed ids, at most ``SAMPLE_ROWS``.
+
+    They are chosen by id alone, and the few chosen ids are sent to where the texts are read.
+    Ids of several documents and texts of over ``SAMPLE_BYTES`` are not learned from, so the
+    sample has a bounded size.
+    """
+    unique = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n = 1").select("doc_id")
+    known = (labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+             .join(unique, "doc_id").withColumn("place", F.xxhash64("doc_id")))
+    chosen = reduce(DataFrame.union, (known.where(F.col("toxic") == label).orderBy("place", "doc_id").limit(rows)
+                                      for label, rows in SAMPLE_ROWS.items()))
+    texts = (docs.where(F.octet_length("text") <= SAMPLE_BYTES).join(F.broadcast(chosen), "doc_id")
+             .select("place", "doc_id", "text", "toxic").toArrow().sort_by([("place", "ascending"), ("doc_id", "ascending")]))
+    return fit(list(zip(texts["text"].to_pylist(), texts["toxic"].to_pylist(), strict=True)))
 
 
 def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

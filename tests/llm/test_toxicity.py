@@ -2,7 +2,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from reviewlens.llm.toxicity import drop_toxic, fit, score_toxicity
+from reviewlens.llm import toxicity
+from reviewlens.llm.toxicity import drop_toxic, fit, fit_on_labels, score_toxicity
 
 INSULTS = ["dunderhead", "nincompoop", "blockhead", "numbskull"]
 
@@ -37,3 +38,19 @@ def test_odd_texts_and_no_labels(spark):
         scores = [r.score for r in score_toxicity(docs, model).collect()]
         assert len(scores) == 4 and all(0 <= s <= 1 for s in scores)
     assert drop_toxic(docs.withColumn("id", F.lit(1)), fit(made_up_texts(1, 200))).count() == 4
+
+
+def test_sample_is_chosen_by_id(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_ROWS", {1: 5, 0: 7})
+    seen = []
+    monkeypatch.setattr(toxicity, "fit", seen.extend)
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(40)] + [(3, "again"), (None, "x"), (4, None), (50, "y" * 70_000)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)] + [(6, 0), (7, None)], "doc_id long, toxic int")
+    fit_on_labels(docs.repartition(5), labels)
+    first = list(seen)
+    assert len(first) in (11, 12) and all(text == f"text {text[5:]}" and int(text[5:]) % 2 == y for text, y in first)
+    assert not {"text 3", "text 4"} & {text for text, _ in first}
+    seen.clear()
+    fit_on_labels(docs.repartition(2), labels)
+    assert seen == first
