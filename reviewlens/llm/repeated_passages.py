@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.word_hashes import RangeHashes, mix, text_bytes, text_slices
-from reviewlens.plans.common import materialize
+from reviewlens.plans.common import materialize, stored
 from reviewlens.sources.tables import load_table
 
 _POSITION_BITS = np.uint64(28)
@@ -171,9 +171,9 @@ def repeated_groups(groups: DataFrame) -> DataFrame:
     outer = {r["part"]: (tuple(ends[i - 1]["high"]) if i else nothing,
                          tuple(ends[i + 1]["low"]) if i + 1 < len(ends) else nothing)
              for i, r in enumerate(ends)}
-    return materialize(ordered.mapInArrow(
+    return stored(ordered.mapInArrow(
         _compare_neighbours(outer),
-        "text_key long, first int, last int, anchor int, whole boolean, partly boolean"))
+        "text_key long, first int, last int, anchor int, whole boolean, partly boolean"), "repeated_passages")
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,19 +205,20 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     docs = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_key"),
                        F.coalesce(F.col(id_col), F.lit(-1)).alias("row_key"))
-    runs = materialize(docs.where(F.octet_length("text") >= length)
+    runs = stored(docs.where(F.octet_length("text") >= length)
                        .select("row_key", "text_key", "text")
-                       .mapInArrow(_describe(length), f"row_key long, text_key long, runs array<struct<{_RUN}>>"))
-    texts = materialize(runs.groupBy("text_key").agg(
-        F.min("row_key").alias("row_key"), F.count("*").alias("n_copies"), F.first("runs").alias("runs")))
+                       .mapInArrow(_describe(length), f"row_key long, text_key long, runs array<struct<{_RUN}>>"), "repeated_passages")
+    texts = stored(runs.groupBy("text_key").agg(
+        F.min("row_key").alias("row_key"), F.count("*").alias("n_copies"), F.first("runs").alias("runs")),
+        "repeated_passages")
     level = repeated_groups(texts.select("text_key", F.inline("runs"))
                             .select("core", "full", "text_key", "first", "last", "anchor"))
 
     single = texts.where("n_copies = 1").select("text_key")
     involved = (texts.select("text_key", "row_key")
                 .join(level.select("text_key").distinct(), "text_key"))
-    involved = materialize(docs.select("text_key", "row_key", "text").join(involved, ["text_key", "row_key"])
-                           .dropDuplicates(["text_key"]).select("text_key", "text"))
+    involved = stored(docs.select("text_key", "row_key", "text").join(involved, ["text_key", "row_key"])
+                      .dropDuplicates(["text_key"]).select("text_key", "text"), "repeated_passages")
     found = level.where("whole")
     for size in (16, 1):
         open_runs = (level.where("partly").groupBy("text_key")
@@ -229,8 +230,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "
     spans = (found.join(single, "text_key").groupBy("text_key")
              .agg(F.sort_array(F.collect_set(F.struct(
                  F.col("first").alias("start"), (F.col("last") + length).alias("end")))).alias("spans")))
-    cut = materialize(involved.join(spans, "text_key").mapInArrow(
-        _cut_out, "text_key long, kept binary, spans array<struct<start: int, end: int>>"))
+    cut = stored(involved.join(spans, "text_key").mapInArrow(
+        _cut_out, "text_key long, kept binary, spans array<struct<start: int, end: int>>"), "repeated_passages")
     changed = (texts.where("n_copies > 1").select("text_key", F.lit(True).alias("copied"))
                .join(cut, "text_key", "full"))
     size = F.octet_length("text")
