@@ -16,6 +16,7 @@ from reviewlens.functions.text import full_stop_pieces, split_words, ustrip
 from reviewlens.operators import centrality as ce
 from reviewlens.operators import embedding as em
 from reviewlens.operators import reviews as rv
+from reviewlens.operators import sentiment_model
 from reviewlens.operators import sentences as sn
 from reviewlens.operators.quality import valid_vectors
 from reviewlens.operators.ranking import rank_small
@@ -134,6 +135,12 @@ def review_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return themes(classes.join(valid_vectors(load_table(spark, tables_dir, "review_vectors")), "review_id"))
 
 
+def predicted_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every review with a vector is positive, learned from the rated ones."""
+    return sentiment_model.predicted_sentiment(load_reviews(spark, tables_dir),
+                                               load_table(spark, tables_dir, "review_vectors"))
+
+
 # Embeddings ---------------------------------------------------------------------------
 
 def embed_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import tags
+from reviewlens.operators import outings, tags
 from reviewlens.plans import sql_text as sql
 from reviewlens.plans.common import mark_current, materialize, run_output_dir
 from reviewlens.sources import photos
@@ -118,6 +118,11 @@ def related_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.related_tags(photos.valid_photo_lines(load_table(spark, tables_dir, "photo_lines")))
 
 
+def photo_outings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every owner's outings, told apart by breaks of over eight hours, as album suggestions."""
+    return outings.photo_outings(outings.taken_photos(load_table(spark, tables_dir, "photo_lines")))
+
+
 # Reference SQL (DuckDB, over the tables as views) stating what the jobs return.
 
 _COUNTS = "counts AS (SELECT tag, owner, count(*) AS n FROM occ GROUP BY tag, owner)"
@@ -195,3 +200,23 @@ ranked AS (
                             p.related_tag) AS r
   FROM pairs p JOIN totals a ON p.tag = a.tag JOIN totals b ON p.related_tag = b.tag)
 SELECT tag, CAST(r AS INTEGER) AS rank, related_tag, n_together, similarity FROM ranked WHERE r <= 10"""
+
+PHOTO_OUTINGS_SQL = f"""
+WITH p AS (SELECT DISTINCT {sql.ustrip('line')} AS line FROM photo_lines),
+v AS (SELECT row_number() OVER () AS photo, string_split(line, chr(9)) AS f FROM p),
+taken AS (
+  SELECT photo, {sql.ustrip('f[2]')} AS owner, {sql.words('f[3]')} AS tags,
+         CASE WHEN regexp_full_match(f[4], '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+              THEN TRY_CAST(f[4] AS TIMESTAMP) END AS taken
+  FROM v WHERE len(f) = 6 AND {sql.ustrip('f[2]')} <> ''),
+steps AS (SELECT *, lag(taken) OVER (PARTITION BY owner ORDER BY taken, photo) AS before
+          FROM taken WHERE taken IS NOT NULL),
+placed AS (SELECT *, max(CASE WHEN before IS NULL OR taken > before + INTERVAL 8 HOURS THEN taken END)
+                     OVER (PARTITION BY owner ORDER BY taken, photo) AS started FROM steps),
+uses AS (SELECT owner, started, tag, count(DISTINCT photo) AS n
+         FROM (SELECT owner, started, photo, unnest(tags) AS tag FROM placed) GROUP BY ALL),
+best AS (SELECT owner, started, tag FROM uses
+         QUALIFY row_number() OVER (PARTITION BY owner, started ORDER BY n DESC, tag) = 1)
+SELECT o.owner, o.started, o.ended, o.n_photos, b.tag AS top_tag
+FROM (SELECT owner, started, max(taken) AS ended, count(*) AS n_photos FROM placed GROUP BY owner, started) o
+LEFT JOIN best b ON o.owner = b.owner AND o.started = b.started"""

@@ -87,3 +87,27 @@ def test_related_tags_with_a_hot_tag(spark):
         ranked = sorted((-n / (total[a] + total[b] - n), b, n) for b, n in others.items())[:10]
         want += [(a, i + 1, b, n, -s) for i, (s, b, n) in enumerate(ranked)]
     assert sorted(tuple(r) for r in tags.related_tags(photos).collect()) == sorted(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_predicted_sentiment_equals_newtons_method(spark, folder):
+    tables = tables_dir(folder)
+    found = spark.read.parquet(f"{tables}/review_vectors.parquet").dropna().collect()
+    vectors = {r.review_id: np.array(r.embedding, float) for r in found
+               if len(r.embedding) == 64 and None not in r.embedding and any(r.embedding)}
+    rated = defaultdict(set)
+    for r in spark.read.parquet(f"{tables}/reviews.parquet").select("review_id", "star_rating").collect():
+        stars = (r.star_rating or "").strip()
+        rated[r.review_id] |= {1} if stars in ("4", "5") else {0} if stars in ("1", "2") else set()
+    x = {i: np.append(v / np.linalg.norm(v), 1) for i, v in vectors.items() if i in rated}
+    examples = [(x[i], y) for i in x for y in rated[i]]
+    a, y = np.array([e for e, _ in examples]), np.array([y for _, y in examples])
+    penalty, w = np.diag([1.0] * 64 + [0.0]), np.zeros(65)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-a @ w))
+        w -= np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + penalty, a.T @ (p - y) + penalty @ w)
+    got = {r.review_id: r for r in representative.predicted_sentiment(spark, tables).collect()}
+    assert got.keys() == x.keys()
+    for i, r in got.items():
+        assert r.p_positive == pytest.approx(1 / (1 + math.exp(-x[i] @ w)), rel=1e-3)
+        assert r.sentiment == ({1: "positive", 0: "negative"}[min(rated[i])] if len(rated[i]) == 1 else None)
