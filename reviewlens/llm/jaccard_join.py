@@ -28,9 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators.components import connected_components
 from reviewlens.llm.word_hashes import mix, sequence_hashes, text_slices, word_hashes
-from reviewlens.plans.common import materialize, stored
+from reviewlens.operators.components import connected_components
+from reviewlens.plans.common import stored
 from reviewlens.sources.tables import load_table
 
 BLOCK_ROWS = 600      # documents of one block of a large region
@@ -174,20 +174,21 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     packed = small.withColumn("block", F.concat(F.lit("p"), F.pmod(
         F.xxhash64("region"), F.lit(small.count() // BLOCK_ROWS + 1)).cast("string")))
     large = sets.where(F.col("members") > BLOCK_ROWS)
-    pivots = materialize(large.where("node = region").select("region", F.col("grams").alias("pivot")))
+    pivots = stored(large.where("node = region").select("region", F.col("grams").alias("pivot")), "near_duplicates")
     common = F.size(F.array_intersect("grams", "pivot"))
     union = F.size("grams") + F.size("pivot") - common
-    rings = materialize(
+    rings = stored(
         large.join(pivots, "region")
         .withColumn("ring", F.floor(99.9 * (union - common) / (union * (100 - percent))).cast("int"))
-        .drop("pivot"))
+        .drop("pivot"), "near_duplicates")
     cuts = (rings.groupBy("region", "ring")
             .agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("n_cuts")))
-    around = materialize(
+    around = stored(
         cuts.withColumn("other", F.explode(F.array(F.col("ring") - 1, F.col("ring"), F.col("ring") + 1)))
         .join(cuts.select("region", F.col("ring").alias("other"), F.col("n_cuts").alias("n_other")),
               ["region", "other"])
-        .groupBy("region", "ring", "n_cuts").agg(F.collect_list(F.struct("other", "n_other")).alias("near")))
+        .groupBy("region", "ring", "n_cuts").agg(F.collect_list(F.struct("other", "n_other")).alias("near")),
+        "near_duplicates")
     mine = F.struct(F.col("ring").alias("ring"), F.col("cut").alias("cut"))
     dealt = (rings.join(around, ["region", "ring"])
              .withColumn("cut", F.pmod(F.xxhash64("node", F.lit(1)), F.col("n_cuts")).cast("int"))
@@ -210,25 +211,27 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     named by its smallest id.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    described = materialize(texts.mapInArrow(
+    described = stored(texts.mapInArrow(
         _describe(width, percent),
-        "doc_id long, n_shingles long, node long, keys array<long>"))
+        "doc_id long, n_shingles long, node long, keys array<long>"), "near_duplicates")
     # Dealt out once, for the grouping and for the join.
     keys = described.select("node", F.explode("keys").alias("key")).repartition("key")
     shared = (keys.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
               .where("pivot <> last").select("key", "pivot"))
     near = keys.join(shared, "key").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
     regions = connected_components(near).select("node", F.col("component").alias("region"))
-    regions = materialize(regions.join(regions.groupBy("region").agg(F.count("*").alias("members")), "region"))
+    regions = stored(regions.join(regions.groupBy("region").agg(F.count("*").alias("members")), "region"),
+                     "near_duplicate_regions")
 
     chosen = (described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
               .join(regions, "node"))
     chosen = stored(chosen, "near_duplicate_regions")
     # Read back with its true size, a short list of ids is broadcast and few texts are shuffled.
     ids = stored(chosen.select("doc_id"), "near_duplicate_ids")
-    sets = materialize(texts.join(ids, "doc_id", "left_semi").join(chosen, "doc_id").dropDuplicates(["doc_id", "node"])
-                       .select("text", "node", "region", "members")
-                       .mapInArrow(_sets(width), "node long, region long, members long, grams array<long>"))
+    sets = stored(texts.join(ids, "doc_id", "left_semi").join(chosen, "doc_id").dropDuplicates(["doc_id", "node"])
+                  .select("text", "node", "region", "members")
+                  .mapInArrow(_sets(width), "node long, region long, members long, grams array<long>"),
+                  "near_duplicates")
     links = _blocks(sets, percent).groupBy("block").applyInPandas(_links(percent), "a long, b long")
     groups = connected_components(links)
 
