@@ -210,6 +210,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     Documents whose sets have at least ``percent`` similarity are linked; a component is
     named by its smallest id.
     """
+    if not 67 <= percent <= 100:  # sets of more different sizes share no class keys
+        raise ValueError(f"percent must be from 67 to 100, not {percent}")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     described = stored(texts.mapInArrow(
         _describe(width, percent),

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from reviewlens.llm import jaccard_join
 
 
@@ -62,3 +63,8 @@ def test_large_region_is_cut_by_distance_to_its_pivot(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert run(spark, [], 5, 80) == []
+
+
+def test_unsupported_similarity_is_refused(spark):
+    with pytest.raises(ValueError, match="percent"):
+        jaccard_join.jaccard_groups(spark.createDataFrame([], "doc_id long, text string"), percent=50)
