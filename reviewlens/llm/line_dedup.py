@@ -7,14 +7,17 @@ does not keep it. A segment-partition join finds the lines, with native expressi
    that distance holds one segment unchanged. Segments are indexed by the class of the line's
    length; each line probes the substrings at which a segment of a line as long or a little
    shorter can stand.
-2. Lines that share a key are compared by the parities of their character counts, of which
-   each edit changes two at most.
-3. The pairs left are verified by a bit-parallel edit distance over a band of diagonals.
+2. Where more than ``COMMON`` lines have a segment, such as a usual opening, the rest of the line
+   is cut once more, from its far end, and the key is extended by one of those segments.
+3. Lines that share a key are compared by length and by the parities of their character counts,
+   of which each edit changes two at most. They first meet the earliest line of the key; only
+   lines that do not repeat it meet the others, so large groups of copies stay cheap.
+4. The pairs left are verified by a bit-parallel edit distance over a band of diagonals.
 
 A line goes if it, or a line within the distance, occurs earlier; documents are ordered by id
 and text. Lines of fewer than ``MIN_CHARS`` characters stay: brackets, headings and list items
 belong to their text wherever they recur. Null and empty texts are returned
-as they are, and rows equal in id and text keep the same lines.
+as they are, and rows equal in id and text keep the same lines. Other columns may have any name.
 """
 
 from __future__ import annotations
@@ -24,12 +27,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.plans.common import materialize
+from reviewlens.plans.common import stored
 from reviewlens.sources.tables import load_table
 
 MIN_CHARS = 20
 # Allowed edits of lines by their least length; of two lines the shorter one counts.
 EDITS = {MIN_CHARS: 1, 40: 2, 60: 3, 80: 4}
+# Lines of a segment from which on its key is extended.
+COMMON = 64
 # Characters whose parity is compared.
 COUNTED = "etaoinshrdlcumwfgypbvkjxqz"
 
@@ -46,26 +51,48 @@ def allowed_edits(line: Column, max_edits: int | None = None) -> Column:
 
 
 def segment_keys(line: Column, max_edits: int | None = None) -> Column:
-    """Keys under which a line is indexed (``role`` 1) and those it probes (``role`` 2).
+    """Keys under which a line is indexed (bit 1 of ``role``) and those it probes (bit 2).
 
-    Some segment is unchanged and has as many edits before it as segments. So it is shifted
-    by no more than that, and what edits remain must make up for the rest of the longer line.
+    Some segment is unchanged and has as many edits before it as segments. So it is shifted by
+    no more than that from the start of the line, and by no more than the edits left from its
+    end; each segment is placed from the nearer end. ``rest`` and ``width`` say how many edits
+    the part beyond the segment can have, seen from the far end, and how to cut it.
     """
     size = F.char_length(line)
-    none = F.array().cast("array<struct<key:bigint,role:int>>")
+    none = F.array().cast("array<struct<key:bigint,role:int,from_end:boolean,rest:int,width:int>>")
     keys = []
     for least, end, edits in length_classes(max_edits):
         width = least // (edits + 1)
+        own = size < end
+        probes = []
+        for number in range(edits + 1):
+            from_end = number > edits // 2
+            place = edits - number if from_end else number
+            rest = edits - place
+            for shift in range(-place, place + 1):
+                start = -(place + 1) * width - shift if from_end else place * width + shift + 1
+                probes.append(F.struct(
+                    F.xxhash64(F.lit(least), F.lit(number), F.substring(line, start, width)).alias("key"),
+                    (F.lit(2) if shift else F.when(own, 3).otherwise(2)).alias("role"),
+                    F.lit(not from_end).alias("from_end"), F.lit(rest).alias("rest"),
+                    F.lit((least - (place + 1) * width) // (rest + 1)).alias("width")))
+        keys.append(F.when((size >= least) & (size - edits < end), F.array(*probes)).otherwise(none))
+    return F.flatten(F.array(*keys))
 
-        def key(number, shift, role, width=width, least=least):
-            return F.struct(F.xxhash64(F.lit(least), F.lit(number), F.substring(line, number * width + shift + 1, width))
-                            .alias("key"), F.lit(role).alias("role"))
 
-        indexed = [key(n, 0, 1) for n in range(edits + 1)]
-        probed = [key(n, shift, 2) for n in range(edits + 1) for shift in range(max(-n, n - edits), n + 1)]
-        keys += [F.when((size >= least) & (size < end), F.array(*indexed)).otherwise(none),
-                 F.when((size >= least) & (size - edits < end), F.array(*probed)).otherwise(none)]
-    return F.flatten(F.array(*keys))
+def extended_keys(line: Column, key: Column) -> Column:
+    """The keys of a common segment together with each segment of the rest of the line."""
+    def place(number: Column) -> Column:
+        def shifted(shift: Column) -> Column:
+            start = F.when(key["from_end"], -(number + 1) * key["width"] - shift).otherwise(
+                number * key["width"] + shift + 1)
+            return F.struct(F.xxhash64(key["key"], number, F.substr(line, start, key["width"])).alias("key"),
+                            F.when(shift == 0, key["role"]).otherwise(2).alias("role"))
+
+        shifts = F.when(key["role"] == 1, F.array(F.lit(0))).otherwise(F.sequence(-number, number))
+        return F.transform(shifts, shifted)
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), key["rest"]), place))
 
 
 def count_parities(line: Column) -> Column:
@@ -119,53 +146,76 @@ def _numbered_lines(docs: DataFrame) -> DataFrame:
             .where(F.char_length("line") >= MIN_CHARS).withColumn("id", F.xxhash64("line")))
 
 
+def _may_repeat(a: str, b: str) -> Column:
+    """Whether the shorter of two lines is indexed where the longer one probes, and they may be near."""
+    def fits(short: str, long: str) -> Column:
+        edits = F.col(f"{short}.edits")
+        return (F.col(f"{short}.role").bitwiseAND(F.lit(1)) > 0) & (F.col(f"{long}.role") > 1) & (
+            (F.col(f"{long}.size") - F.col(f"{short}.size")).between(0, edits)) & (
+            F.bit_count(F.col(f"{short}.parities").bitwiseXOR(F.col(f"{long}.parities"))) <= 2 * edits)
+
+    return fits(a, b) | fits(b, a)
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int | None) -> DataFrame:
+    """Ids of the lines ``b`` of ``pairs(a, b)`` that are within the allowed edits of ``a``."""
+    both = (pairs.distinct().join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"))
+    edits = F.least(allowed_edits(F.col("line_a"), max_edits), allowed_edits(F.col("line_b"), max_edits))
+    near = reduce(lambda x, y: x | y, ((edits == k) & within_edits(F.col("line_a"), F.col("line_b"), k)
+                                       for k in sorted({k for *_, k in length_classes(max_edits)})))
+    return both.where(near).select(F.col("b").alias("id")).distinct()
+
+
+def edited_lines(lines: DataFrame, firsts: DataFrame, max_edits: int | None = None) -> DataFrame:
+    """Ids of the lines of ``lines(id, line)`` that repeat an earlier line with edits."""
+    keys = lines.select("id", "line", F.explode(segment_keys(F.col("line"), max_edits)).alias("k"))
+    shared = stored(keys.groupBy("k.key").agg(
+        F.min("id").alias("low"), F.max("id").alias("high"), F.bit_or("k.role").alias("roles"),
+        F.count("*").alias("n")).where("low <> high and roles = 3").select("key", (F.col("n") > COMMON).alias("common")),
+        "line_dedup")
+    own = F.array(F.struct(F.col("k.key").alias("key"), F.col("k.role").alias("role")))
+    near = (keys.join(shared, F.col("k.key") == shared["key"])
+            .select("id", F.char_length("line").alias("size"), count_parities(F.col("line")).alias("parities"),
+                    allowed_edits(F.col("line"), max_edits).alias("edits"),
+                    F.inline(F.when(F.col("common"), extended_keys(F.col("line"), F.col("k"))).otherwise(own)))
+            .groupBy("key", "id", "size", "parities", "edits").agg(F.bit_or("role").alias("role")))
+    near = stored(near.join(firsts, "id"), "line_dedup")
+    texts = stored(lines.join(near.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "line_dedup")
+
+    earliest = near.groupBy("key").agg(F.min(F.struct("first", "id", "size", "parities", "edits", "role")).alias("a"))
+    pairs = near.alias("b").join(earliest, "key").where((F.col("a.id") != F.col("b.id")) & _may_repeat("a", "b"))
+    settled = stored(_verified(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), texts, max_edits),
+                     "line_dedup")
+    still = near.join(settled, "id", "left_anti").join(earliest.select("key", F.col("a.id").alias("met")), "key")
+    pairs = still.alias("b").join(near.alias("a"), (F.col("a.key") == F.col("b.key")) & (F.col("a.id") != F.col("b.met"))
+                                  & (F.col("a.first") < F.col("b.first")) & _may_repeat("a", "b"))
+    return settled.union(_verified(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), texts, max_edits))
+
+
 def repeated_lines(docs: DataFrame, max_edits: int | None = None) -> DataFrame:
     """``doc`` and ``line_no`` of every line of ``docs(doc, text)`` that repeats an earlier one."""
     lines = _numbered_lines(docs)
-    places = materialize(lines.groupBy("id").agg(
-        F.min(F.struct("doc", "line_no")).alias("first"), F.first(segment_keys(F.col("line"), max_edits)).alias("keys")))
-    keys = places.select("id", F.inline("keys"))
-    shared = (keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.bit_or("role").alias("roles"))
-              .where("low <> high and roles = 3").select("key"))
-    near = materialize(keys.join(shared, "key"))
-    texts = materialize(lines.select("id", "line").join(near.select("id").distinct(), "id")
-                        .dropDuplicates(["id"]).withColumns({"parities": count_parities(F.col("line")),
-                                                             "edits": allowed_edits(F.col("line"), max_edits)}))
-    near = materialize(near.join(texts.select("id", "parities", "edits"), "id"))
-    indexed = near.where("role = 1").select("key", F.col("id").alias("a"), F.col("parities").alias("pa"), "edits")
-    probing = near.where("role = 2").select("key", F.col("id").alias("b"), F.col("parities").alias("pb"))
-    pairs = (probing.join(indexed, (indexed.key == probing.key) & (F.col("a") != F.col("b"))
-                          & (F.bit_count(F.col("pa").bitwiseXOR(F.col("pb"))) <= 2 * F.col("edits")))
-             .select("a", "b").distinct())
-    similar = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"), "edits"), "a")
-               .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-               .where((F.char_length("line_a") <= F.char_length("line_b")) & reduce(lambda x, y: x | y, (
-                   (F.col("edits") == k) & within_edits(F.col("line_a"), F.col("line_b"), k)
-                   for k in sorted({edits for *_, edits in length_classes(max_edits)})))))
-    firsts = places.select("id", "first")
-    both = (similar.select("a", "b").union(similar.select("b", "a"))
-            .join(firsts.select(F.col("id").alias("a"), F.col("first").alias("first_a")), "a")
-            .join(firsts.select(F.col("id").alias("b"), F.col("first").alias("first_b")), "b"))
-    later = both.where("first_b < first_a").select(F.col("a").alias("id")).distinct().withColumn("edited", F.lit(True))
-    marked = materialize(firsts.join(later, "id", "left"))
-    return (lines.select("doc", "line_no", "id").join(marked, "id")
+    firsts = stored(lines.groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("first")), "line_dedup")
+    edited = edited_lines(lines.select("id", "line"), firsts, max_edits).withColumn("edited", F.lit(True))
+    return (lines.select("doc", "line_no", "id").join(firsts.join(edited, "id", "left"), "id")
             .where(F.col("edited") | (F.struct("doc", "line_no") != F.col("first"))).select("doc", "line_no"))
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int | None = None, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """The same rows and columns, without the repeated lines, and ``n_removed_lines``."""
-    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
-    keyed = docs.withColumns({"_doc": key, "_text": F.col(text_col)})
-    removed = (repeated_lines(keyed.select(F.col("_doc").alias("doc"), F.col("_text").alias("text")), max_edits)
-               .groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("line_no").alias("_removed")))
-    joined = keyed.join(removed, keyed["_doc"].eqNullSafe(removed["_doc"]), "left").drop("_doc")
-    left = F.transform(F.array(F.split("_text", "\n")), lambda lines: F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed")),
+    keyed = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias("doc"),
+                        F.col(text_col).alias("text"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    removed = (repeated_lines(keyed.select("doc", "text"), max_edits)
+               .groupBy("doc").agg(F.collect_set("line_no").alias("removed")))
+    joined = keyed.join(removed, keyed["doc"].eqNullSafe(removed["doc"]), "left")
+    left = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed")),
         lambda i: F.get(lines, i)))[0]
-    text = F.when(F.col("_removed").isNull(), F.col("_text")).otherwise(F.array_join(left, "\n"))
-    return joined.select(*(text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns),
-                         F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed_lines"))
+    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    return joined.select(*(text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns),
+                         F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed_lines"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlens.llm import line_dedup
 from reviewlens.llm.line_dedup import remove_repeated_lines, within_edits
 
 
@@ -46,7 +47,9 @@ def test_removed_lines_equal_brute_force(spark, max_edits):
     assert {r.doc_id: r.text for r in got.collect()} == expected
 
 
-def test_long_lines_may_differ_by_more_edits(spark):
+@pytest.mark.parametrize("common", [1, 64])
+def test_long_lines_may_differ_by_more_edits(spark, monkeypatch, common):
+    monkeypatch.setattr(line_dedup, "COMMON", common)
     pick = random.Random(8)
     allowed = {20: 1, 40: 2, 60: 3, 80: 4}
     bases = ["".join(pick.choice("abcdefgh é") for _ in range(n)) for n in (21, 38, 41, 59, 61, 79, 81, 150)]
@@ -79,3 +82,25 @@ def test_repeated_rows_and_empty_table(spark):
     assert sorted((r.doc_id or 0, r.text) for r in remove_repeated_lines(docs).collect()) == [
         (0, "x" * 30), (1, ""), (1, "")]
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_with_one_opening_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "COMMON", 10)
+    pick = random.Random(5)
+    opening = "the usual opening of every line in this collection of notes: "
+    lines = []
+    for _ in range(40):
+        line = opening + "".join(pick.choice("abcdefgh ") for _ in range(60))
+        lines += [line, edited(pick, line, pick.randrange(7))]
+    pick.shuffle(lines)
+    expected = [x for i, x in enumerate(lines) if all(distance(x, s) > 4 for s in lines[:i])]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert remove_repeated_lines(docs).first().text.split("\n") == expected
+
+
+def test_columns_of_any_name_survive(spark):
+    docs = spark.createDataFrame([(1, "x" * 30, "a", "b", "c", "d")],
+                                 "doc_id long, text string, _doc string, _text string, removed string, `a.b` string")
+    got = remove_repeated_lines(docs)
+    assert got.columns == [*docs.columns, "n_removed_lines"]
+    assert tuple(got.first()) == (1, "x" * 30, "a", "b", "c", "d", 0)
