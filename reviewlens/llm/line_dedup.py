@@ -169,19 +169,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int | None) -> Data
 
 def edited_lines(lines: DataFrame, firsts: DataFrame, max_edits: int | None = None) -> DataFrame:
     """Ids of the lines of ``lines(id, line)`` that repeat an earlier line with edits."""
-    keys = lines.select("id", "line", F.explode(segment_keys(F.col("line"), max_edits)).alias("k"))
-    shared = stored(keys.groupBy("k.key").agg(
+    def keys(lines: DataFrame, *columns: str) -> DataFrame:
+        return lines.select("id", *columns, F.explode(segment_keys(F.col("line"), max_edits)).alias("k"))
+
+    shared = stored(keys(lines).groupBy("k.key").agg(
         F.min("id").alias("low"), F.max("id").alias("high"), F.bit_or("k.role").alias("roles"),
         F.count("*").alias("n")).where("low <> high and roles = 3").select("key", (F.col("n") > COMMON).alias("common")),
         "line_dedup")
+    # Only ids and keys of all lines are shuffled; the few lines that share a key are cut again.
+    near = stored(keys(lines).select("id", "k.key").join(shared, "key", "left_semi").select("id").distinct(), "line_dedup")
+    texts = stored(lines.join(near, "id", "left_semi").dropDuplicates(["id"]), "line_dedup")
     own = F.array(F.struct(F.col("k.key").alias("key"), F.col("k.role").alias("role")))
-    near = (keys.join(shared, F.col("k.key") == shared["key"])
-            .select("id", F.char_length("line").alias("size"), count_parities(F.col("line")).alias("parities"),
-                    allowed_edits(F.col("line"), max_edits).alias("edits"),
-                    F.inline(F.when(F.col("common"), extended_keys(F.col("line"), F.col("k"))).otherwise(own)))
-            .groupBy("key", "id", "size", "parities", "edits").agg(F.bit_or("role").alias("role")))
-    near = stored(near.join(firsts, "id"), "line_dedup")
-    texts = stored(lines.join(near.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "line_dedup")
+    near = (keys(texts, "line").join(shared, F.col("k.key") == shared["key"])
+            .select("id", F.inline(F.when(F.col("common"), extended_keys(F.col("line"), F.col("k"))).otherwise(own)))
+            .groupBy("key", "id").agg(F.bit_or("role").alias("role")))
+    about = texts.join(firsts, "id").select(
+        "id", "first", F.char_length("line").alias("size"), count_parities(F.col("line")).alias("parities"),
+        allowed_edits(F.col("line"), max_edits).alias("edits"))
+    near = stored(near.join(about, "id"), "line_dedup")
 
     earliest = near.groupBy("key").agg(F.min(F.struct("first", "id", "size", "parities", "edits", "role")).alias("a"))
     pairs = near.alias("b").join(earliest, "key").where((F.col("a.id") != F.col("b.id")) & _may_repeat("a", "b"))
