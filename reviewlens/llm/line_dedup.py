@@ -35,6 +35,8 @@ MIN_CHARS = 20
 EDITS = {MIN_CHARS: 1, 40: 2, 60: 3, 80: 4}
 # Lines of a segment from which on its key is extended.
 COMMON = 64
+# Characters compared before the next look at whether two lines can still be near.
+PIECE = 32
 # Characters whose parity is compared.
 COUNTED = "etaoinshrdlcumwfgypbvkjxqz"
 
@@ -102,11 +104,12 @@ def count_parities(line: Column) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
-def within_edits(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether two strings are at most ``max_edits`` edits apart.
+def within_edits(a: Column, b: Column, max_edits: int, edits: Column | None = None) -> Column:
+    """Whether two strings are at most ``max_edits`` edits apart, or ``edits`` where that is given and smaller.
 
     For each number of edits one integer holds, as bits, the diagonals that the alignment of
-    the prefixes read so far can have reached. One step reads a character of ``b``.
+    the prefixes read so far can have reached. One step reads a character of ``b``. Strings are
+    read in pieces of ``PIECE`` characters; once no diagonal can be reached, the rest is not read.
     """
     band = 2 * max_edits + 1
     full = (1 << band) - 1
@@ -117,28 +120,35 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     def up(x):
         return F.shiftleft(x, 1).bitwiseAND(F.lit(full))
 
-    def step(reached, char, at, chars):
+    def step(reached, char, chars):
+        def moved(same):
+            now = [reached["e0"].bitwiseAND(same)]
+            for e in range(1, max_edits + 1):
+                less = reached[f"e{e - 1}"]
+                now.append(reached[f"e{e}"].bitwiseAND(same).bitwiseOR(less).bitwiseOR(down(less))
+                           .bitwiseOR(up(now[-1])))
+            return F.struct(*(x.alias(f"e{e}") for e, x in enumerate(now)), (reached["at"] + 1).alias("at"))
+
         same = reduce(lambda x, y: x.bitwiseOR(y), (
-            F.when(F.get(chars, at + d - max_edits) == char, 1 << d).otherwise(0) for d in range(band)))
-        now = [reached["e0"].bitwiseAND(same)]
-        for e in range(1, max_edits + 1):
-            less = reached[f"e{e - 1}"]
-            now.append(reached[f"e{e}"].bitwiseAND(same).bitwiseOR(less).bitwiseOR(down(less))
-                       .bitwiseOR(up(now[-1])))
-        return F.struct(*(x.alias(f"e{e}") for e, x in enumerate(now)), (at + 1).alias("at"))
+            F.when(F.get(chars, reached["at"] + d - max_edits) == char, 1 << d).otherwise(0) for d in range(band)))
+        return F.transform(F.array(same), moved)[0]
 
     def distance(x):
         start = [(1 << (max_edits + e + 1)) - (1 << max_edits) for e in range(max_edits + 1)]
         end = F.aggregate(
-            x["b"], F.struct(*(F.lit(s).alias(f"e{e}") for e, s in enumerate(start)), F.lit(0).alias("at")),
-            lambda reached, char: step(reached, char, reached["at"], x["a"]))
+            F.sequence(F.lit(1), F.greatest(F.size(x["b"]), F.lit(1)), F.lit(PIECE)),
+            F.struct(*(F.lit(s).alias(f"e{e}") for e, s in enumerate(start)), F.lit(0).alias("at")),
+            lambda reached, first: F.when(reached[f"e{max_edits}"] == 0, reached).otherwise(F.aggregate(
+                F.slice(x["b"], first, PIECE), reached, lambda now, char: step(now, char, x["a"]))))
         last = F.size(x["a"]) - F.size(x["b"]) + max_edits
-        return reduce(lambda p, q: p | q, (
-            (last == d) & (end[f"e{max_edits}"].bitwiseAND(F.lit(1 << d)) != 0) for d in range(band)))
+        return F.transform(F.array(end), lambda e: F.get(
+            F.array(*(e[f"e{k}"] for k in range(max_edits + 1))), x["edits"]).bitwiseAND(
+                F.element_at(F.array(*(F.lit(1 << d) for d in range(band))), last + 1)) != 0)[0]
 
-    chars = F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b"))
-    return ((F.abs(F.char_length(a) - F.char_length(b)) <= max_edits)
-            & F.transform(F.array(chars), distance)[0])
+    pair = F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b"),
+                    F.least(F.lit(max_edits), F.lit(max_edits) if edits is None else edits).alias("edits"))
+    return F.when(F.abs(F.char_length(a) - F.char_length(b)) <= max_edits,
+                  F.transform(F.array(pair), distance)[0]).otherwise(False)
 
 
 def _numbered_lines(docs: DataFrame) -> DataFrame:
@@ -162,8 +172,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int | None) -> Data
     both = (pairs.distinct().join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"))
     edits = F.least(allowed_edits(F.col("line_a"), max_edits), allowed_edits(F.col("line_b"), max_edits))
-    near = reduce(lambda x, y: x | y, ((edits == k) & within_edits(F.col("line_a"), F.col("line_b"), k)
-                                       for k in sorted({k for *_, k in length_classes(max_edits)})))
+    near = within_edits(F.col("line_a"), F.col("line_b"), max(k for *_, k in length_classes(max_edits)), edits)
     return both.where(near).select(F.col("b").alias("id")).distinct()
 
 
