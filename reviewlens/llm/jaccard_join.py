@@ -20,7 +20,7 @@ get the smallest id of their group. Rows without an id are grouped with equal se
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,8 +34,8 @@ from reviewlens.plans.common import stored
 from reviewlens.sources.tables import load_table
 
 BLOCK_ROWS = 600      # documents of one block of a large region
-SPARE_CLASSES = 2     # classes beyond the necessary ones, against empty classes
-LEVEL_GROWTH = 1.5    # ratio of the set sizes that share one number of classes
+DEALS = 4             # times that a set is dealt to classes, if it leaves too many empty
+LEVEL_GROWTH = 2      # ratio of the set sizes that share one number of classes
 
 
 def ngram_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -57,35 +57,50 @@ def set_keys(sums: np.ndarray, sizes: list[int]) -> np.ndarray:
 
 
 def _next_level(top: int) -> int:
-    return max(top + 1, int(top * LEVEL_GROWTH))
+    return top * LEVEL_GROWTH
+
+
+@lru_cache(maxsize=None)
+def class_count(differing: int, size: int) -> int:
+    """Classes of which a set of ``size`` members fills a fifth more than can differ."""
+    classes = differing + 1
+    while differing and classes < 16 * size and classes * (1 - (1 - 1 / classes) ** size) < 1.2 * (differing + 1):
+        classes += 1 + classes // 64
+    return classes
 
 
 def class_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets of at least ``percent`` similarity share one or more.
 
     Sets of sizes a and b differ in at most ``(a + b) * (100 - percent) / (100 + percent)``
-    members. With more classes than that, some class is equal in both. An equal class may be
-    empty: sets with more empty classes than the spare ones get keys for those too.
+    members, and so in no more classes. Classes are ordered by their size and content, the
+    largest first. Before the first one that is equal in both stand only classes that differ,
+    so each set needs but one key more than it can have differing classes. A set that fills too few
+    classes is dealt out anew; two such sets meet in the next deal, or under the one key of all
+    sets that no deal spreads well.
     """
     size, keys = len(grams), []
-    spread = mix(grams) >> np.uint64(32)
     top = 2
     while size >= top:
         top = _next_level(top)
     levels = [top, _next_level(top)] if 100 * size >= percent * top else [top]
     for top in levels:
-        differing = 2 * (top - 1) * (100 - percent) // (100 + percent)
-        classes = differing + 1 + SPARE_CLASSES if differing else 1
-        member = ((spread * np.uint64(classes)) >> np.uint64(32)).astype(np.int64)
-        sums = np.zeros(classes, np.uint64)
-        np.add.at(sums, member, grams)
-        filled = np.bincount(member, minlength=classes) > 0
-        salt = mix(np.arange(classes, dtype=np.uint64) + np.uint64(top << 24))
-        keys.append(mix(sums + salt)[filled])
-        empty = np.flatnonzero(~filled)
-        if differing and len(empty) > SPARE_CLASSES:
-            some = np.array(list(combinations(empty.tolist(), SPARE_CLASSES + 1)))
-            keys.append(mix(salt[some].sum(axis=1) ^ np.uint64(1)))
+        classes = class_count(2 * (top - 1) * (100 - percent) // (100 + percent), top - 1)
+        differing = (size + min(top - 1, 100 * size // percent)) * (100 - percent) // (100 + percent)
+        for deal in range(DEALS):
+            spread = mix(grams + np.uint64(deal)) >> np.uint64(32)
+            member = ((spread * np.uint64(classes)) >> np.uint64(32)).astype(np.int64)
+            sums = np.zeros(classes, np.uint64)
+            np.add.at(sums, member, grams)
+            members = np.bincount(member, minlength=classes)
+            salt = mix(np.arange(classes, dtype=np.uint64) + np.uint64((top * DEALS + deal) << 24))
+            found = mix(sums + salt)
+            filled = np.count_nonzero(members)
+            keys.append(found[np.lexsort((found, -members))[:min(filled, differing + 1)]])
+            if filled > differing:
+                break
+        else:
+            keys.append(mix(np.array([top], np.uint64)))
     return np.concatenate(keys)
 
 

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from reviewlens.llm import jaccard_join
 
@@ -68,3 +69,18 @@ def test_empty_table(spark):
 def test_unsupported_similarity_is_refused(spark):
     with pytest.raises(ValueError, match="percent"):
         jaccard_join.jaccard_groups(spark.createDataFrame([], "doc_id long, text string"), percent=50)
+
+
+@pytest.mark.parametrize("percent", [67, 80, 85, 95])
+def test_similar_sets_share_one_of_few_keys(percent):
+    pick = np.random.default_rng(3)
+    for size in [*range(1, 60), 127, 128, 500, 1100, 20_000]:
+        grams = pick.integers(0, 1 << 63, 3 * size, dtype=np.uint64)
+        keys = jaccard_join.class_keys(grams[:size], percent)
+        assert len(keys) <= 2 * size + 4
+        for other in range(size, 100 * size // percent + 1):  # the first ones are equal
+            common = -(-percent * (size + other) // (100 + percent))
+            if common > size or (other - size) % max(1, size // 20):
+                continue
+            similar = np.append(grams[:common], grams[size:size + other - common])
+            assert np.isin(keys, jaccard_join.class_keys(similar, percent)).any(), (size, other)
