@@ -231,8 +231,9 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     described = stored(texts.mapInArrow(
         _describe(width, percent),
         "doc_id long, n_shingles long, node long, keys array<long>"), "near_duplicates")
-    # Dealt out once, for the grouping and for the join.
-    keys = described.select("node", F.explode("keys").alias("key")).repartition("key")
+    # Dealt out once, for the grouping and for the join: the join asks for values that aren't null.
+    keys = (described.select("node", F.explode("keys").alias("key"))
+            .where("node is not null and key is not null").repartition("key"))
     shared = (keys.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
               .where("pivot <> last").select("key", "pivot"))
     near = keys.join(shared, "key").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
