@@ -15,6 +15,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -27,6 +29,7 @@ from reviewlens.functions.vectors import cosine_similarity
 from reviewlens.plans.common import stored
 
 HASHED_DIMENSIONS = 256
+COMMON_WORDS = 1 << 16    # most words whose vectors are sent to every task
 
 
 def hashed_embedding(df: DataFrame, col: str, out_col: str = "embedding",
@@ -122,9 +125,14 @@ def attach_context_vectors(df: DataFrame, sequences: DataFrame, token_col: str =
         first = F.greatest(i - window, F.lit(0))
         return F.struct(token.alias("key"), F.slice("keys", first + 1, i + window + 1 - first).alias("near"))
 
-    places = sequences.select(F.transform(tokens_col, key).alias("keys")).select(F.inline(F.transform("keys", around)))
+    def width(token: Column, i: Column) -> Column:
+        return F.struct(token.alias("other"), (F.least(i + window + 1, F.size("keys"))
+                                               - F.greatest(i - window, F.lit(0))).alias("places"))
+
+    keys = sequences.select(F.transform(tokens_col, key).alias("keys"))
+    places = keys.select(F.inline(F.transform("keys", around)))
     # A token lies in as many windows as its own windows have places.
-    totals = places.groupBy(F.col("key").alias("other")).agg(F.sum(F.size("near")).alias("total"))
+    totals = keys.select(F.inline(F.transform("keys", width))).groupBy("other").agg(F.sum("places").alias("total"))
     df = df.withColumn("_key", key(F.col(token_col)))
     if not every_token:  # written first, so that Spark knows whether these few keys can be broadcast
         wanted = stored(df.select(F.col("_key").alias("key")).distinct(), "context_vectors")
@@ -146,15 +154,61 @@ def context_vectors(sequences: DataFrame, class_col: str = "sentiment", tokens_c
     return attach_context_vectors(tokens, sequences, "token", class_col, tokens_col, every_token=True, **params)
 
 
+def _vector_sums(keys: np.ndarray, vectors: np.ndarray, rows: int = 512):
+    """For lists of keys: the sum of their vectors, how many have one, and the other keys."""
+    def run(lists: pa.Array) -> pa.Array:
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        flat = lists.flatten().to_numpy()
+        ends, row = np.append(0, np.cumsum(sizes)), np.repeat(np.arange(len(sizes)), sizes)
+        at = np.searchsorted(keys, flat).clip(max=max(0, len(keys) - 1))
+        known = keys[at] == flat if len(keys) else np.zeros(len(flat), bool)
+        total = np.zeros((len(sizes), vectors.shape[1]))
+        for first in range(0, len(sizes), rows):
+            part = slice(ends[first], ends[min(first + rows, len(sizes))])
+            own = row[part][known[part]]
+            begin = np.flatnonzero(np.diff(own, prepend=-1))
+            if len(begin):
+                total[own[begin]] = np.add.reduceat(vectors[at[part][known[part]]].astype(np.float64), begin)
+        before = np.append(0, np.cumsum(known))[ends]
+        return pa.StructArray.from_arrays([
+            pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * vectors.shape[1], pa.array(total.ravel())),
+            pa.array(np.diff(before)), pa.ListArray.from_arrays((ends - before).astype(np.int32), pa.array(flat[~known])),
+        ], names=["total", "n", "others"])
+    return run
+
+
 def averaged_word_vectors(sentences: DataFrame, sequences: DataFrame, class_col: str = "sentiment",
                           text_col: str = "sentence", size: int = 100, **params) -> DataFrame:
     """``sentences`` with the mean vector of their words, learned from ``sequences``; zeros for a
-    sentence without words. Each distinct word of a sentence takes its vector along once."""
-    text_key = F.xxhash64(class_col, text_col)
-    used = (sentences.select(class_col, text_key.alias("_text"), F.explode(split_words(F.col(text_col))).alias("token"))
-            .groupBy(class_col, "_text", "token").agg(F.count("*").alias("times")))
-    means = (attach_context_vectors(used, sequences, "token", class_col, size=size, **params).groupBy("_text")
-             .agg(Summarizer.mean(array_to_vector("vector"), F.col("times").cast("double")).alias("mean"))
-             .select("_text", vector_to_array("mean").alias("vector")))
-    return (sentences.withColumn("_text", text_key).join(means, "_text", "left").drop("_text")
-            .withColumn("vector", F.coalesce("vector", F.array_repeat(F.lit(0.0), size))))
+    sentence without words.
+
+    The vectors of the ``COMMON_WORDS`` most used words are sent to every task. Only rarer words are
+    joined, so few vectors are shuffled.
+    """
+    def key(token: Column) -> Column:
+        return F.xxhash64(class_col, token)
+
+    used = (sentences.select(class_col, F.explode(split_words(F.col(text_col))).alias("token"))
+            .groupBy(class_col, "token").agg(F.count("*").alias("n")))
+    vectors = stored(attach_context_vectors(used, sequences, "token", class_col, size=size, **params)
+                     .select(key(F.col("token")).alias("key"), "n", F.col("vector").cast("array<float>")), "word_vectors")
+    common = vectors.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toArrow().combine_chunks()
+    keys = common["key"].to_numpy()
+    order = np.argsort(keys)
+    matrix = common["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)[order]
+    sums = F.arrow_udf(_vector_sums(keys[order], matrix), "total array<double>, n long, others array<long>")
+    placed = (sentences.withColumn("_text", F.xxhash64(class_col, text_col))
+              .withColumn("_sum", sums(F.transform(split_words(F.col(text_col)), key))))
+    total, n = F.col("_sum.total"), F.col("_sum.n")
+    if len(keys) == COMMON_WORDS:
+        n_last, last = common["n"][-1].as_py(), common["key"][-1].as_py()
+        rare = vectors.where((F.col("n") < n_last) | (F.col("n") == n_last) & (F.col("key") > last))
+        rare = (placed.select("_text", "_sum.others").dropDuplicates(["_text"]).select("_text", F.explode("others").alias("key"))
+                .join(rare, "key").groupBy("_text")
+                .agg(Summarizer.sum(array_to_vector("vector")).alias("_rare"), F.count("*").alias("_n_rare")))
+        placed = placed.join(rare.withColumn("_rare", vector_to_array("_rare")), "_text", "left")
+        total = F.when(F.col("_rare").isNull(), total).otherwise(F.zip_with(total, "_rare", lambda a, b: a + b))
+        n = n + F.coalesce("_n_rare", F.lit(0))
+    placed = placed.withColumn("_mean", F.struct(total.alias("total"), F.greatest(n, F.lit(1)).alias("n")))
+    return placed.select(*(F.col(f"`{c}`") for c in sentences.columns),
+                         F.transform("_mean.total", lambda x: x / F.col("_mean.n")).alias("vector"))

@@ -192,3 +192,20 @@ def test_default_embedding_counts_every_word_of_the_whole_text(spark):
             assert len(rows[i]) == em.HASHED_DIMENSIONS
             assert sum(rows[i]) == len(t.lower().split())
     assert rows[1] == rows[2]
+
+
+@pytest.mark.parametrize("common", [2, 1 << 16])
+def test_mean_of_word_vectors_needs_no_vector_for_each_word_of_a_sentence(spark, monkeypatch, common):
+    monkeypatch.setattr(em, "COMMON_WORDS", common)
+    texts = ["a b a", "b c d e", "a f", "", None, "a b a", "e d"]
+    sentences = spark.createDataFrame([(i, "positive", t) for i, t in enumerate(texts)], "id long, sentiment string, sentence string")
+    sequences = spark.createDataFrame([("positive", (t or "").split()) for t in texts[:2] + ["f a", "e d"]],
+                                      "sentiment string, tokens array<string>")
+    vectors = {r.token: np.array(r.vector) for r in em.context_vectors(sequences).collect()}
+    means = em.averaged_word_vectors(sentences, sequences)
+    assert means.columns == ["id", "sentiment", "sentence", "vector"]
+    for r in means.collect():
+        words = (texts[r.id] or "").split()
+        assert np.allclose(r.vector, np.mean([vectors[w] for w in words], axis=0) if words else np.zeros(100))
+    if common > 2:
+        assert "Exchange" not in means._jdf.queryExecution().executedPlan().toString()
