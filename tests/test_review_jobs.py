@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from compare import tables_dir
-from reviewlens.operators import copies, tags, themes
+from reviewlens.operators import copies, keywords, tags, themes
 from reviewlens.plans import representative
 
 REVIEW = "customer_id string, review_body string"
@@ -111,3 +111,20 @@ def test_predicted_sentiment_equals_newtons_method(spark, folder):
     for i, r in got.items():
         assert r.p_positive == pytest.approx(1 / (1 + math.exp(-x[i] @ w)), rel=1e-3)
         assert r.sentiment == ({1: "positive", 0: "negative"}[min(rated[i])] if len(rated[i]) == 1 else None)
+
+
+def test_keywords_are_counted_in_more_pieces_when_there_is_more_text(spark, monkeypatch):
+    rows = [("p", "5", f"r{i}", f"good word{i % 3} word{i % 7}") for i in range(40)] + [("q", "5", "r0", None)]
+    reviews = spark.createDataFrame(rows + rows[:5], "product_id string, star_rating string, review_id string, review_body string")
+
+    def found():
+        counts = keywords.word_counts(reviews)
+        best = keywords.class_keywords(counts)
+        return counts.rdd.getNumPartitions(), sorted(map(tuple, counts.collect())), sorted(map(tuple, best.collect()))
+
+    whole = found()
+    assert whole[0] == 1 and ("p", "positive", "good", 40) in whole[1]
+    monkeypatch.setattr(keywords, "PIECE_CHARS", 100)
+    monkeypatch.setattr(keywords, "PIECE_ROWS", 2)
+    pieces = found()
+    assert pieces[0] > 5 and pieces[1:] == whole[1:]
