@@ -1,17 +1,17 @@
 """Restartable running counts from a stream, kept in a table of snapshots and updates.
 
-A streaming aggregation keeps the running count of every key in Spark's state store.
-Each micro-batch emits only the keys it changed (update mode), and ``foreachBatch``
-writes them to a new folder ``<table>/since=<snapshot>/epoch=<batch id>/attempt=<time-ordered
-id>``; nothing is ever overwritten or deleted. A batch replayed after a failure has the same
-id and the same rows, and readers take only the latest attempt of each batch, so
-nothing is lost or counted twice. The checkpoint folder records source offsets and
-state, so a stopped query resumes where it stopped.
-
-The current table is, for every key, the row of its latest epoch. After every
-``SNAPSHOT_BATCHES`` batches the current table is written out as a snapshot, which the next
-updates lie beside. Readers look only there, so reading costs no more after many batches. A
-snapshot counts once it is listed; until then the older one and its updates stay in use.
+Each micro-batch is counted like any other table, so large ones spill to disk, and
+``foreachBatch`` writes what it adds to each key to a new folder
+``<table>/since=<snapshot>/epoch=<batch id>/attempt=<time-ordered id>``; nothing is ever
+overwritten or deleted. A batch replayed after a failure has the same id and the same rows,
+and readers take only the latest attempt of each batch, so nothing is lost or counted twice.
+The checkpoint folder records the source offsets, so a stopped query resumes where it stopped.
+No counts are held in memory between batches, however many keys there are.
+
+The current count of a key is the sum over all batches. After every ``SNAPSHOT_BATCHES``
+batches the current table is written out as a snapshot, which the next updates lie beside.
+Readers look only there, so reading costs no more after many batches. A snapshot counts once
+it is listed; until then the older one and its updates stay in use.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def _attempt_id() -> str:
 
 
 def latest_snapshot(spark: SparkSession, table_path: str) -> int:
-    """The batch after which the latest listed snapshot was taken, or -1."""
+    """The batch before which the latest listed snapshot was taken, or -1."""
     try:
         listed = spark.read.schema("epoch long").parquet(f"{table_path}/snapshots")
         return listed.agg(F.max("epoch")).first()[0]
@@ -50,9 +50,8 @@ def latest_snapshot(spark: SparkSession, table_path: str) -> int:
 
 
 def take_snapshot(spark: SparkSession, table_path: str, epoch_id: int, keys: list[str], count_col: str) -> None:
-    """Write the current counts as the base of the updates after ``epoch_id``, then list it."""
-    # They stand before the batch itself, which is written again if it is replayed.
-    counts = current_counts(spark, table_path, keys, count_col)
+    """Write the counts before ``epoch_id`` as the base of the updates from it on, then list it."""
+    counts = current_counts(spark, table_path, keys, count_col, before=epoch_id)
     counts.write.parquet(f"{table_path}/since={epoch_id}/epoch={epoch_id - 1}/attempt={_attempt_id()}")
     (spark.createDataFrame([(epoch_id,)], "epoch long").coalesce(1)
      .write.mode("append").parquet(f"{table_path}/snapshots"))
@@ -63,10 +62,12 @@ def _writer(spark: SparkSession, table_path: str, keys: list[str], count_col: st
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         nonlocal since
-        batch.write.parquet(f"{table_path}/since={since}/epoch={epoch_id}/attempt={_attempt_id()}")
-        if epoch_id - since >= snapshot_batches:
+        # The batch itself is left out of the snapshot, since it is written again if it is replayed.
+        if epoch_id > 0 and epoch_id - since >= snapshot_batches:
             take_snapshot(spark, table_path, epoch_id, keys, count_col)
             since = epoch_id
+        counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
+        counts.write.parquet(f"{table_path}/since={since}/epoch={epoch_id}/attempt={_attempt_id()}")
     return write_batch
 
 
@@ -80,8 +81,7 @@ def run_counts(stream: DataFrame, keys: list[str], count_col: str, table_path: s
     same folders to take in new input. With ``processing_time`` (such as
     '1 minute') it keeps running and the started query is returned.
     """
-    counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
-    writer = (counts.writeStream.outputMode("update")
+    writer = (stream.writeStream
               .foreachBatch(_writer(stream.sparkSession, table_path, keys, count_col, snapshot_batches))
               .option("checkpointLocation", checkpoint_path))
     if query_name:
@@ -93,12 +93,14 @@ def run_counts(stream: DataFrame, keys: list[str], count_col: str, table_path: s
     return query
 
 
-def current_counts(spark: SparkSession, table_path: str, keys: list[str],
-                   count_col: str) -> DataFrame:
-    """The latest count of every key: the row from the highest epoch since the latest snapshot,
-    using the latest attempt of each epoch (one small row per epoch decides which)."""
+def current_counts(spark: SparkSession, table_path: str, keys: list[str], count_col: str,
+                   before: int | None = None) -> DataFrame:
+    """The count of every key: the latest snapshot and all that was added since, or only by the
+    batches ``before`` one. Of each epoch the latest attempt is read. One small row per epoch
+    decides which; it is sent to all tasks, as a shuffle would bring each epoch into one."""
     updates = spark.read.parquet(f"{table_path}/since={latest_snapshot(spark, table_path)}")
+    if before is not None:
+        updates = updates.where(F.col("epoch") < before)
     attempts = updates.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
-    written = updates.join(attempts, ["epoch", "attempt"], "left_semi")
-    latest = F.max_by(F.col(count_col), F.col("epoch"))
-    return written.groupBy(*keys).agg(latest.alias(count_col))
+    written = updates.join(F.broadcast(attempts), ["epoch", "attempt"], "left_semi")
+    return written.groupBy(*keys).agg(F.sum(count_col).alias(count_col))

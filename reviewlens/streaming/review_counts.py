@@ -31,8 +31,8 @@ def update_review_counts(spark: SparkSession, source: str, out_dir: str,
     """Process the reviews available at ``source`` into the counts table under
     ``out_dir`` (resuming from its checkpoint) and return the current counts."""
     run_counts(parquet_stream(spark, source, max_files_per_trigger), KEYS, "n_reviews",
-               f"{out_dir}/counts", f"{out_dir}/checkpoint")
-    return current_counts(spark, f"{out_dir}/counts", KEYS, "n_reviews")
+               f"{out_dir}/added", f"{out_dir}/added_checkpoint")
+    return current_counts(spark, f"{out_dir}/added", KEYS, "n_reviews")
 
 
 def review_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

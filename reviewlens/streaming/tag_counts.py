@@ -17,8 +17,8 @@ def update_tag_counts(spark: SparkSession, source: str, out_dir: str,
     """Process the photo lines available at ``source`` into the running (tag, owner)
     counts under ``out_dir`` and return the current counts."""
     lines = parquet_stream(spark, source, max_files_per_trigger)
-    run_counts(tag_occurrences(lines), KEYS, "n", f"{out_dir}/counts", f"{out_dir}/checkpoint")
-    return current_counts(spark, f"{out_dir}/counts", KEYS, "n")
+    run_counts(tag_occurrences(lines), KEYS, "n", f"{out_dir}/added", f"{out_dir}/added_checkpoint")
+    return current_counts(spark, f"{out_dir}/added", KEYS, "n")
 
 
 def tag_index_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,3 +102,35 @@ def test_snapshots_bound_what_readers_open(spark, tmp_path, monkeypatch):
     assert current().items() >= want.items()
     run()
     assert current() == want | {"b": 4} | {f"b{i}": 1 for i in range(4)}
+
+
+def test_a_replayed_batch_counts_once_beside_a_snapshot(spark, tmp_path):
+    table = str(tmp_path / "table")
+    batches = [spark.createDataFrame([(k,) for k in keys], "k string") for keys in ("aab", "b", "ac", "c")]
+    write = counting._writer(spark, table, ["k"], "n", 2)
+    for epoch, batch in enumerate(batches[:3]):
+        write(batch, epoch)
+    write = counting._writer(spark, table, ["k"], "n", 2)
+    write(batches[2], 2)
+    write(batches[3], 3)
+    assert {r.k: r.n for r in counting.current_counts(spark, table, ["k"], "n").collect()} == {"a": 3, "b": 2, "c": 2}
+
+
+def test_large_batches_are_not_shuffled_by_epoch(spark, tmp_path):
+    table = str(tmp_path / "table")
+    counting._writer(spark, table, ["k"], "n", 2)(spark.createDataFrame([("a",)], "k string"), 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        plan = counting.current_counts(spark, table, ["k"], "n")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan
+
+
+def test_no_counts_are_held_between_batches(spark, tmp_path):
+    source = str(tmp_path / "incoming")
+    spark.range(100).selectExpr("cast(id as string) as k").write.parquet(source)
+    query = counting.run_counts(parquet_stream(spark, source), ["k"], "n", str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    assert query.lastProgress["stateOperators"] == []
+    assert counting.current_counts(spark, str(tmp_path / "table"), ["k"], "n").count() == 100
