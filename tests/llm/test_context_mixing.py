@@ -36,3 +36,20 @@ def test_scores_do_not_depend_on_how_many_words_are_sent(spark, monkeypatch):
         monkeypatch.setattr(context_mixing, "FREQUENT_WORDS", most)
         for doc_id, values in scores().items():
             assert values == pytest.approx(expected[doc_id])
+
+
+def test_weights_are_fitted_on_all_texts(spark, monkeypatch):
+    texts = [f"text {i} of many" for i in range(700)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    fitted, fit = [], context_mixing.fit_weights
+
+    def seen(cells, n):
+        fitted.append((n.sum(), code[0]))
+        return fit(cells, n)
+
+    code, huffman = [], context_mixing.huffman_code
+    monkeypatch.setattr(context_mixing, "huffman_code", lambda counts: code.append(huffman(counts)) or code[0])
+    monkeypatch.setattr(context_mixing, "fit_weights", seen)
+    score_texts(docs, F.lit(True))
+    (decisions, used), = fitted
+    assert decisions == sum(used.lengths[b] for t in texts for b in (t + " \n").encode())
