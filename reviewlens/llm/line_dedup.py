@@ -9,8 +9,8 @@ does not keep it. A segment-partition join finds the lines, with native expressi
    shorter can stand.
 2. Where more than ``COMMON`` lines have a segment, such as a usual opening, the rest of the line
    is cut once more, from its far end, and the key is extended by one of those segments.
-3. Lines that share a key are compared by length and by the parities of their character counts,
-   of which each edit changes two at most. They first meet the earliest line of the key; only
+3. Lines that share a key are compared by length and by the parities of the counts of their
+   character pairs, of which each edit changes four at most. They first meet the earliest line of the key; only
    lines that do not repeat it meet the others, so large groups of copies stay cheap.
 4. The pairs left are verified by a bit-parallel edit distance over a band of diagonals.
 
@@ -37,8 +37,6 @@ EDITS = {MIN_CHARS: 1, 40: 2, 60: 3, 80: 4}
 COMMON = 64
 # Characters compared before the next look at whether two lines can still be near.
 PIECE = 32
-# Characters whose parity is compared.
-COUNTED = "etaoinshrdlcumwfgypbvkjxqz"
 
 
 def length_classes(max_edits: int | None = None) -> list[tuple[int, int, int]]:
@@ -97,11 +95,14 @@ def extended_keys(line: Column, key: Column) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(0), key["rest"]), place))
 
 
-def count_parities(line: Column) -> Column:
-    """One bit for each counted character: whether it occurs an odd number of times."""
-    bits = [F.shiftleft((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c)))).cast("long") % 2, i)
-            for i, c in enumerate(COUNTED)]
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+def pair_parities(line: Column) -> Column:
+    """64 bits, each flipped once for every pair of neighbouring characters that is hashed to it."""
+    def flipped(chars: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(chars) - 1, F.lit(1))), F.lit(0).cast("long"), lambda bits, i: (
+            bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(
+                F.get(chars, i - 1), F.get(chars, i)).bitwiseAND(F.lit(63))))))
+
+    return F.transform(F.array(F.split(line, "")), flipped)[0]
 
 
 def within_edits(a: Column, b: Column, max_edits: int, edits: Column | None = None) -> Column:
@@ -162,7 +163,7 @@ def _may_repeat(a: str, b: str) -> Column:
         edits = F.col(f"{short}.edits")
         return (F.col(f"{short}.role").bitwiseAND(F.lit(1)) > 0) & (F.col(f"{long}.role") > 1) & (
             (F.col(f"{long}.size") - F.col(f"{short}.size")).between(0, edits)) & (
-            F.bit_count(F.col(f"{short}.parities").bitwiseXOR(F.col(f"{long}.parities"))) <= 2 * edits)
+            F.bit_count(F.col(f"{short}.parities").bitwiseXOR(F.col(f"{long}.parities"))) <= 4 * edits)
 
     return fits(a, b) | fits(b, a)
 
@@ -178,8 +179,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int | None) -> Data
 
 def edited_lines(lines: DataFrame, firsts: DataFrame, max_edits: int | None = None) -> DataFrame:
     """Ids of the lines of ``lines(id, line)`` that repeat an earlier line with edits."""
-    def keys(lines: DataFrame, *columns: str) -> DataFrame:
-        return lines.select("id", *columns, F.explode(segment_keys(F.col("line"), max_edits)).alias("k"))
+    def keys(lines: DataFrame) -> DataFrame:
+        return lines.select("id", F.explode(segment_keys(F.col("line"), max_edits)).alias("k"))
 
     shared = stored(keys(lines).groupBy("k.key").agg(
         F.min("id").alias("low"), F.max("id").alias("high"), F.bit_or("k.role").alias("roles"),
@@ -188,12 +189,16 @@ def edited_lines(lines: DataFrame, firsts: DataFrame, max_edits: int | None = No
     # Only ids and keys of all lines are shuffled; the few lines that share a key are cut again.
     near = stored(keys(lines).select("id", "k.key").join(shared, "key", "left_semi").select("id").distinct(), "line_dedup")
     texts = stored(lines.join(near, "id", "left_semi").dropDuplicates(["id"]), "line_dedup")
-    own = F.array(F.struct(F.col("k.key").alias("key"), F.col("k.role").alias("role")))
-    near = (keys(texts, "line").join(shared, F.col("k.key") == shared["key"])
-            .select("id", F.inline(F.when(F.col("common"), extended_keys(F.col("line"), F.col("k"))).otherwise(own)))
+    # The keys go to their line, so that it isn't shuffled with each of them.
+    found = (keys(texts).join(shared, F.col("k.key") == shared["key"]).groupBy("id")
+             .agg(F.collect_list(F.struct("k", "common")).alias("found")))
+    near = (texts.join(found, "id")
+            .select("id", F.inline(F.flatten(F.transform("found", lambda f: F.when(
+                f["common"], extended_keys(F.col("line"), f["k"])).otherwise(
+                    F.array(F.struct(f["k"]["key"].alias("key"), f["k"]["role"].alias("role"))))))))
             .groupBy("key", "id").agg(F.bit_or("role").alias("role")))
     about = texts.join(firsts, "id").select(
-        "id", "first", F.char_length("line").alias("size"), count_parities(F.col("line")).alias("parities"),
+        "id", "first", F.char_length("line").alias("size"), pair_parities(F.col("line")).alias("parities"),
         allowed_edits(F.col("line"), max_edits).alias("edits"))
     near = stored(near.join(about, "id"), "line_dedup")
 
