@@ -12,7 +12,7 @@ does not keep it. A segment-partition join finds the lines, with native expressi
 3. Lines that share a key are compared by length and by the parities of the counts of their
    character pairs, of which each edit changes four at most. They first meet the earliest line of the key; only
    lines that do not repeat it meet the others, so large groups of copies stay cheap.
-4. The pairs left are verified by a bit-parallel edit distance over a band of diagonals.
+4. The pairs left are verified by their edit distance.
 
 A line goes if it, or a line within the distance, occurs earlier; documents are ordered by id
 and text. Lines of fewer than ``MIN_CHARS`` characters stay: brackets, headings and list items
@@ -23,8 +23,9 @@ as they are, and rows equal in id and text keep the same lines. Other columns ma
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.plans.common import stored
@@ -35,8 +36,13 @@ MIN_CHARS = 20
 EDITS = {MIN_CHARS: 1, 40: 2, 60: 3, 80: 4}
 # Lines of a segment from which on its key is extended.
 COMMON = 64
-# Characters compared before the next look at whether two lines can still be near.
+# Characters compared before the next look at whether two long lines can still be near.
 PIECE = 32
+# Characters from which on a line is long.
+LONG = 4096
+# Bits of a key's role: the line is indexed by it or probes it; it belongs to the line's own first or last segment; it
+# needs no more of the rest than the piece at the far end. The number of the segment follows.
+INDEXED, PROBED, AT_HEAD, AT_TAIL, AT_FAR_END, SEGMENT = 1, 2, 4, 8, 16, 5
 
 
 def length_classes(max_edits: int | None = None) -> list[tuple[int, int, int]]:
@@ -50,65 +56,93 @@ def allowed_edits(line: Column, max_edits: int | None = None) -> Column:
     return F.coalesce(*(F.when(F.char_length(line) < end, edits) for _, end, edits in length_classes(max_edits)))
 
 
+class Segment(NamedTuple):
+    """A part of the lines of one length class, placed from the nearer end of a line.
+
+    ``place`` counts the segments before it from that end. The part of the line beyond it can have ``rest`` edits and is
+    cut into pieces of ``rest_width`` characters, from the far end.
+    """
+    least: int
+    number: int
+    from_end: bool
+    place: int
+    width: int
+    rest: int
+    rest_width: int
+
+
+def segments(max_edits: int | None = None) -> list[Segment]:
+    found = []
+    for least, _, edits in length_classes(max_edits):
+        width = least // (edits + 1)
+        for number in range(edits + 1):
+            from_end = number > edits // 2
+            place = edits - number if from_end else number
+            rest = edits - place
+            found.append(Segment(least, number, from_end, place, width, rest, (least - (place + 1) * width) // (rest + 1)))
+    return found
+
+
 def segment_keys(line: Column, max_edits: int | None = None) -> Column:
-    """Keys under which a line is indexed (bit 1 of ``role``) and those it probes (bit 2).
+    """Keys under which a line is indexed (``INDEXED`` in ``role``) and those it probes (``PROBED``).
 
     Some segment is unchanged and has as many edits before it as segments. So it is shifted by
     no more than that from the start of the line, and by no more than the edits left from its
-    end; each segment is placed from the nearer end. ``rest`` and ``width`` say how many edits
-    the part beyond the segment can have, seen from the far end, and how to cut it.
+    end. The bits of ``role`` from ``SEGMENT`` on number the segment.
     """
     size = F.char_length(line)
-    none = F.array().cast("array<struct<key:bigint,role:int,from_end:boolean,rest:int,width:int>>")
+    none = F.array().cast("array<struct<key:bigint,role:int>>")
     keys = []
     for least, end, edits in length_classes(max_edits):
-        width = least // (edits + 1)
-        own = size < end
         probes = []
-        for number in range(edits + 1):
-            from_end = number > edits // 2
-            place = edits - number if from_end else number
-            rest = edits - place
-            for shift in range(-place, place + 1):
-                start = -(place + 1) * width - shift if from_end else place * width + shift + 1
+        for at, part in enumerate(segments(max_edits)):
+            for shift in range(-part.place, part.place + 1) if part.least == least else ():
+                start = -(part.place + 1) * part.width - shift if part.from_end else part.place * part.width + shift + 1
+                role = at << SEGMENT | PROBED
                 probes.append(F.struct(
-                    F.xxhash64(F.lit(least), F.lit(number), F.substring(line, start, width)).alias("key"),
-                    (F.lit(2) if shift else F.when(own, 3).otherwise(2)).alias("role"),
-                    F.lit(not from_end).alias("from_end"), F.lit(rest).alias("rest"),
-                    F.lit((least - (place + 1) * width) // (rest + 1)).alias("width")))
+                    F.xxhash64(F.lit(least), F.lit(part.number), F.substring(line, start, part.width)).alias("key"),
+                    (F.lit(role) if shift else F.when(size < end, role | INDEXED).otherwise(role)).alias("role")))
         keys.append(F.when((size >= least) & (size - edits < end), F.array(*probes)).otherwise(none))
     return F.flatten(F.array(*keys))
 
 
-def extended_keys(line: Column, key: Column) -> Column:
-    """The keys of a common segment together with each segment of the rest of the line."""
+def extended_keys(line: Column, key: Column, max_edits: int | None = None) -> Column:
+    """The keys of a common segment together with each piece of the rest of the line."""
+    def known(field: str) -> Column:
+        return F.get(F.array(*(F.lit(getattr(part, field)) for part in segments(max_edits))), F.shiftright(key["role"], SEGMENT))
+
     def place(number: Column) -> Column:
         def shifted(shift: Column) -> Column:
-            start = F.when(key["from_end"], -(number + 1) * key["width"] - shift).otherwise(
-                number * key["width"] + shift + 1)
-            return F.struct(F.xxhash64(key["key"], number, F.substr(line, start, key["width"])).alias("key"),
-                            F.when(shift == 0, key["role"]).otherwise(2).alias("role"))
+            width = known("rest_width")
+            start = F.when(known("from_end"), number * width + shift + 1).otherwise(-(number + 1) * width - shift)
+            role = F.when(shift == 0, key["role"].bitwiseAND(F.lit(INDEXED | PROBED))).otherwise(PROBED)
+            return F.struct(F.xxhash64(key["key"], number, F.substr(line, start, width)).alias("key"),
+                            role.bitwiseOR(F.when(number == 0, AT_FAR_END).otherwise(0)).alias("role"))
 
-        shifts = F.when(key["role"] == 1, F.array(F.lit(0))).otherwise(F.sequence(-number, number))
-        return F.transform(shifts, shifted)
+        return F.transform(F.sequence(-number, number), shifted)
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), key["rest"]), place))
+    return F.flatten(F.transform(F.sequence(F.lit(0), known("rest")), place))
 
 
 def pair_parities(line: Column) -> Column:
-    """64 bits, each flipped once for every pair of neighbouring characters that is hashed to it."""
-    def flipped(chars: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(chars) - 1, F.lit(1))), F.lit(0).cast("long"), lambda bits, i: (
-            bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(
-                F.get(chars, i - 1), F.get(chars, i)).bitwiseAND(F.lit(63))))))
+    """128 bits in two halves, each flipped once for every pair of neighbouring characters that is hashed to it."""
+    def half(hashes: Column, is_high: bool) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
+            F.call_function("shiftleft", (h < 0 if is_high else h >= 0).cast("long"), h.bitwiseAND(F.lit(63)))))
+
+    def hashed(chars: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(chars) - 1, F.lit(1))),
+                           lambda i: F.hash(F.get(chars, i - 1), F.get(chars, i)))
 
-    return F.transform(F.array(F.split(line, "")), flipped)[0]
+    hashes = F.transform(F.array(F.split(line, "")), hashed)
+    return F.transform(hashes, lambda h: F.struct(half(h, False).alias("low"), half(h, True).alias("high")))[0]
 
 
 def within_edits(a: Column, b: Column, max_edits: int, edits: Column | None = None) -> Column:
     """Whether two strings are at most ``max_edits`` edits apart, or ``edits`` where that is given and smaller.
 
-    For each number of edits one integer holds, as bits, the diagonals that the alignment of
+    The time of ``levenshtein`` grows with the square of the length, so strings of ``LONG`` characters are read
+    another way. For each number of edits one integer holds, as bits, the diagonals that the alignment of
     the prefixes read so far can have reached. One step reads a character of ``b``. Strings are
     read in pieces of ``PIECE`` characters; once no diagonal can be reached, the rest is not read.
     """
@@ -148,8 +182,9 @@ def within_edits(a: Column, b: Column, max_edits: int, edits: Column | None = No
 
     pair = F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b"),
                     F.least(F.lit(max_edits), F.lit(max_edits) if edits is None else edits).alias("edits"))
-    return F.when(F.abs(F.char_length(a) - F.char_length(b)) <= max_edits,
-                  F.transform(F.array(pair), distance)[0]).otherwise(False)
+    short = F.call_function("levenshtein", a, b, pair["edits"]) >= 0
+    return F.when(F.abs(F.char_length(a) - F.char_length(b)) <= max_edits, F.when(F.char_length(a) < LONG, short).otherwise(
+        F.transform(F.array(pair), distance)[0])).otherwise(False)
 
 
 def _numbered_lines(docs: DataFrame) -> DataFrame:
@@ -161,9 +196,10 @@ def _may_repeat(a: str, b: str) -> Column:
     """Whether the shorter of two lines is indexed where the longer one probes, and they may be near."""
     def fits(short: str, long: str) -> Column:
         edits = F.col(f"{short}.edits")
-        return (F.col(f"{short}.role").bitwiseAND(F.lit(1)) > 0) & (F.col(f"{long}.role") > 1) & (
+        return (F.col(f"{short}.role").bitwiseAND(F.lit(INDEXED)) > 0) & (F.col(f"{long}.role").bitwiseAND(F.lit(PROBED)) > 0) & (
             (F.col(f"{long}.size") - F.col(f"{short}.size")).between(0, edits)) & (
-            F.bit_count(F.col(f"{short}.parities").bitwiseXOR(F.col(f"{long}.parities"))) <= 4 * edits)
+            sum(F.bit_count(F.col(f"{short}.parities.{half}").bitwiseXOR(F.col(f"{long}.parities.{half}")))
+                for half in ("low", "high")) <= 4 * edits)
 
     return fits(a, b) | fits(b, a)
 
@@ -177,26 +213,51 @@ def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int | None) -> Data
     return both.where(near).select(F.col("b").alias("id")).distinct()
 
 
+def _meet_here(a: str, b: str) -> Column:
+    """Whether two lines that share a key are compared there, so that alike lines don't meet once for each key.
+
+    Lines with the same opening segment can only differ behind it, so its keys alone find them; likewise from the end.
+    """
+    def has(part: int) -> Column:
+        return F.col(f"{a}.role").bitwiseAND(F.lit(part)) == part
+
+    same_head, same_tail = (F.col(f"{a}.{end}") == F.col(f"{b}.{end}") for end in ("head", "tail"))
+    return (F.when(same_head & same_tail, has(AT_HEAD | AT_FAR_END)).when(same_head, has(AT_HEAD))
+            .when(same_tail, has(AT_TAIL)).otherwise(True))
+
+
 def edited_lines(lines: DataFrame, firsts: DataFrame, max_edits: int | None = None) -> DataFrame:
     """Ids of the lines of ``lines(id, line)`` that repeat an earlier line with edits."""
-    def keys(lines: DataFrame) -> DataFrame:
-        return lines.select("id", F.explode(segment_keys(F.col("line"), max_edits)).alias("k"))
-
-    shared = stored(keys(lines).groupBy("k.key").agg(
-        F.min("id").alias("low"), F.max("id").alias("high"), F.bit_or("k.role").alias("roles"),
-        F.count("*").alias("n")).where("low <> high and roles = 3").select("key", (F.col("n") > COMMON).alias("common")),
-        "line_dedup")
-    # Only ids and keys of all lines are shuffled; the few lines that share a key are cut again.
-    near = stored(keys(lines).select("id", "k.key").join(shared, "key", "left_semi").select("id").distinct(), "line_dedup")
-    texts = stored(lines.join(near, "id", "left_semi").dropDuplicates(["id"]), "line_dedup")
+    # Only ids and keys of all lines are shuffled, once; the few lines that share a key are cut again.
+    same = Window.partitionBy("key")
+    shared = stored(
+        lines.select("id", F.explode(segment_keys(F.col("line"), max_edits)).alias("k")).select("id", "k.key", "k.role")
+        .select("*", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"),
+                F.bit_or("role").over(same).alias("roles"), F.count("*").over(same).alias("n"))
+        .where((F.col("low") != F.col("high")) & (F.col("roles").bitwiseAND(F.lit(INDEXED)) > 0))
+        .select("id", "key", "role", (F.col("n") > COMMON).alias("common")), "line_dedup")
     # The keys go to their line, so that it isn't shuffled with each of them.
-    found = (keys(texts).join(shared, F.col("k.key") == shared["key"]).groupBy("id")
-             .agg(F.collect_list(F.struct("k", "common")).alias("found")))
-    near = (texts.join(found, "id")
-            .select("id", F.inline(F.flatten(F.transform("found", lambda f: F.when(
-                f["common"], extended_keys(F.col("line"), f["k"])).otherwise(
-                    F.array(F.struct(f["k"]["key"].alias("key"), f["k"]["role"].alias("role"))))))))
-            .groupBy("key", "id").agg(F.bit_or("role").alias("role")))
+    found = shared.groupBy("id").agg(F.collect_set(F.struct("key", "role", "common")).alias("found"))
+    texts = stored(lines.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "line_dedup")
+
+    def own_key(from_end: bool) -> Column:
+        """The key of the line's own first or last segment; its id if no other line has that."""
+        outer = [at for at, part in enumerate(segments(max_edits)) if part.place == 0 and part.from_end == from_end]
+        own = F.filter("found", lambda k: (k["role"].bitwiseAND(F.lit(INDEXED)) > 0)
+                       & F.shiftright(k["role"], SEGMENT).isin(outer))
+        return F.coalesce(F.get(own, F.lit(0))["key"], F.col("id"))
+
+    def placed_keys(k: Column) -> Column:
+        """The keys of one segment, marked if it is the line's own first or last one."""
+        mark = F.when(k["key"] == F.col("head"), AT_HEAD).when(k["key"] == F.col("tail"), AT_TAIL).otherwise(0)
+        role = k["role"].bitwiseAND(F.lit(INDEXED | PROBED)).bitwiseOR(F.lit(AT_FAR_END))
+        keys = F.when(k["common"], extended_keys(F.col("line"), k, max_edits)).otherwise(
+            F.array(F.struct(k["key"].alias("key"), role.alias("role"))))
+        return F.transform(keys, lambda x: F.struct(x["key"].alias("key"), x["role"].bitwiseOR(mark).alias("role")))
+
+    near = (texts.join(found, "id").withColumns({"head": own_key(False), "tail": own_key(True)})
+            .select("id", "head", "tail", F.inline(F.flatten(F.transform("found", placed_keys))))
+            .groupBy("key", "id").agg(F.bit_or("role").alias("role"), F.first("head").alias("head"), F.first("tail").alias("tail")))
     about = texts.join(firsts, "id").select(
         "id", "first", F.char_length("line").alias("size"), pair_parities(F.col("line")).alias("parities"),
         allowed_edits(F.col("line"), max_edits).alias("edits"))
@@ -208,7 +269,7 @@ def edited_lines(lines: DataFrame, firsts: DataFrame, max_edits: int | None = No
                      "line_dedup")
     still = near.join(settled, "id", "left_anti").join(earliest.select("key", F.col("a.id").alias("met")), "key")
     pairs = still.alias("b").join(near.alias("a"), (F.col("a.key") == F.col("b.key")) & (F.col("a.id") != F.col("b.met"))
-                                  & (F.col("a.first") < F.col("b.first")) & _may_repeat("a", "b"))
+                                  & (F.col("a.first") < F.col("b.first")) & _meet_here("a", "b") & _may_repeat("a", "b"))
     return settled.union(_verified(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), texts, max_edits))
 
 

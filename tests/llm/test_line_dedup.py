@@ -104,3 +104,27 @@ def test_columns_of_any_name_survive(spark):
     got = remove_repeated_lines(docs)
     assert got.columns == [*docs.columns, "n_removed_lines"]
     assert tuple(got.first()) == (1, "x" * 30, "a", "b", "c", "d", 0)
+
+
+@pytest.mark.parametrize("common", [3, 64])
+def test_alike_lines_meet_at_one_of_their_keys(spark, monkeypatch, common):
+    monkeypatch.setattr(line_dedup, "COMMON", common)
+    met, verified = [], line_dedup._verified
+    monkeypatch.setattr(line_dedup, "_verified", lambda pairs, *args: met.append(pairs.collect()) or verified(pairs, *args))
+    pick = random.Random(6)
+    base = "".join(pick.choice("abcdefgh ") for _ in range(200))
+    # Each line has five characters of its own somewhere in the middle.
+    lines = [base[:at] + chr(ord("A") + i) * 5 + base[at:] for i, at in enumerate(range(60, 140, 5))]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert remove_repeated_lines(docs).first().text.split("\n") == lines
+    assert len(met[1]) == len(set(met[1])) > 50
+
+
+def test_distance_of_long_texts(spark):
+    pick = random.Random(7)
+    text = "".join(pick.choice("abcé𝄞") for _ in range(20_000))
+    rows = [(text, text[:9] + text[10:15_000] + "xy" + text[15_000:]), (text, text[:7_000] + "xyzx" + text[7_000:]),
+            (text[::-1], text), ("", "abc"), ("abcd", ""), (None, "a")]
+    frame = spark.createDataFrame(rows, "a string, b string").coalesce(1)
+    got = frame.select(within_edits(F.col("a"), F.col("b"), 3).alias("near")).collect()
+    assert [r.near for r in got] == [True, False, False, True, False, False]
