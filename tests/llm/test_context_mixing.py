@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +54,15 @@ def test_weights_are_fitted_on_all_texts(spark, monkeypatch):
     score_texts(docs, F.lit(True))
     (decisions, used), = fitted
     assert decisions == sum(used.lengths[b] for t in texts for b in (t + " \n").encode())
+
+
+def test_weighted_sum_of_predictions_follows_the_gates():
+    pick = np.random.default_rng(3)
+    tables = pick.integers(-3, 4, (context_mixing.PREDICTORS, 50)).astype(np.int8)
+    mixer = context_mixing.Mixer(None, tables, pick.normal(size=(4, context_mixing.PREDICTORS)))
+    slots = [pick.integers(0, 50, 400) for _ in tables]
+    odds, total = mixer.inputs(slots, mixer.weighted_steps())
+    expected = np.stack([t[s] for t, s in zip(tables, slots, strict=True)]) / context_mixing.SCALE
+    gate = (expected[2] != 0) + 2 * (expected[3] != 0)
+    assert np.array_equal(odds, expected)
+    assert np.allclose(total, (mixer.weights[gate].T * expected).sum(axis=0), atol=1e-6)
