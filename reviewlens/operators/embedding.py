@@ -73,12 +73,20 @@ def text_similarity(pairs: DataFrame, left: str = "text_a", right: str = "text_b
                     .alias("similarity"))
 
 
-def directions(seeds: np.ndarray, size: int) -> np.ndarray:
-    """A random direction for each 64-bit seed: ``size`` values in [-1, 1)."""
-    x = seeds.astype(np.uint64)[:, None] + np.arange(1, size + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
-    return (x >> np.uint64(11)).astype(np.float64) * 2.0 ** -52 - 1
+def directions(seeds: np.ndarray, size: int, rows: int = 256) -> np.ndarray:
+    """A random direction for each 64-bit seed: ``size`` values in [-1, 1), made for a few ``rows`` at a time."""
+    steps = np.arange(1, size + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    seeds, out = seeds.astype(np.uint64)[:, None], np.empty((len(seeds), size))
+    for first in range(0, len(seeds), rows):
+        x, part = seeds[first:first + rows] + steps, out[first:first + rows]
+        x ^= x >> np.uint64(31)
+        x *= np.uint64(0xBF58476D1CE4E5B9)
+        x ^= x >> np.uint64(29)
+        x *= np.uint64(0x94D049BB133111EB)
+        x >>= np.uint64(11)
+        np.multiply(x, 2.0 ** -52, out=part)
+        part -= 1
+    return out
 
 
 def _sum_directions(size: int):
