@@ -10,7 +10,8 @@ does not keep it. A segment-partition join finds the lines, with native expressi
 2. Where more than ``COMMON`` lines have a segment, such as a usual opening, the rest of the line
    is cut once more, from its far end, and the key is extended by one of those segments.
 3. Lines that share a key are compared by length and by the parities of the counts of their
-   character pairs, of which each edit changes four at most. They first meet the earliest line of the key; only
+   character pairs, of which each edit changes four at most; in large groups also by how often they have
+   each letter. They first meet the earliest line of the key; only
    lines that do not repeat it meet the others, so large groups of copies stay cheap.
 4. The pairs left are verified by their edit distance.
 
@@ -40,6 +41,10 @@ COMMON = 64
 PIECE = 32
 # Characters from which on a line is long.
 LONG = 4096
+# Characters whose counts are compared before the distance of two lines is computed.
+LETTERS = " etaoinshrdlcumwfgypbvkjxqz.,-01"
+# Words of 64 bits in the table that tells most lines without a shared segment, before their text is shuffled.
+MARKS = 1 << 20
 # Bits of a key's role: the line is indexed by it or probes it; it belongs to the line's own first or last segment; it
 # needs no more of the rest than the piece at the far end. The number of the segment follows.
 INDEXED, PROBED, AT_HEAD, AT_TAIL, AT_FAR_END, SEGMENT = 1, 2, 4, 8, 16, 5
@@ -125,17 +130,24 @@ def extended_keys(line: Column, key: Column, max_edits: int | None = None) -> Co
 
 
 def pair_parities(line: Column) -> Column:
-    """128 bits in two halves, each flipped once for every pair of neighbouring characters that is hashed to it."""
-    def half(hashes: Column, is_high: bool) -> Column:
-        return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
-            F.call_function("shiftleft", (h < 0 if is_high else h >= 0).cast("long"), h.bitwiseAND(F.lit(63)))))
+    """64 bits, each flipped once for every pair of neighbouring characters that is hashed to it.
 
-    def hashed(chars: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(chars) - 1, F.lit(1))),
-                           lambda i: F.hash(F.get(chars, i - 1), F.get(chars, i)))
+    The last character makes a pair with the end.
+    """
+    hashes = F.transform(F.array(F.split(line, "")), lambda chars: F.transform(
+        chars, lambda char, i: F.hash(char, F.get(chars, i + 1)).bitwiseAND(F.lit(63))))[0]
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), h)))
+
+
+def letter_counts(line: Column) -> Column:
+    """The count of each of ``LETTERS`` modulo four, in two bits of which a step up or down flips one."""
+    def flipped(bits: Column, letter: Column) -> Column:
+        n = F.octet_length(line) - F.octet_length(F.replace(line, letter, F.lit("")))
+        gray = F.call_function("shiftright", F.lit(0b10110100), n.bitwiseAND(F.lit(3)) * 2).bitwiseAND(F.lit(3))
+        return F.shiftleft(bits, 2).bitwiseOR(gray.cast("long"))
 
-    hashes = F.transform(F.array(F.split(line, "")), hashed)
-    return F.transform(hashes, lambda h: F.struct(half(h, False).alias("low"), half(h, True).alias("high")))[0]
+    return F.aggregate(F.array(*(F.lit(x) for x in LETTERS)), F.lit(0).cast("long"), flipped)
 
 
 def within_edits(a: Column, b: Column, max_edits: int, edits: Column | None = None) -> Column:
@@ -198,8 +210,8 @@ def _may_repeat(a: str, b: str) -> Column:
         edits = F.col(f"{short}.edits")
         return (F.col(f"{short}.role").bitwiseAND(F.lit(INDEXED)) > 0) & (F.col(f"{long}.role").bitwiseAND(F.lit(PROBED)) > 0) & (
             (F.col(f"{long}.size") - F.col(f"{short}.size")).between(0, edits)) & (
-            sum(F.bit_count(F.col(f"{short}.parities.{half}").bitwiseXOR(F.col(f"{long}.parities.{half}")))
-                for half in ("low", "high")) <= 4 * edits)
+            F.coalesce(F.bit_count(F.col(f"{short}.letters").bitwiseXOR(F.col(f"{long}.letters"))), F.lit(0)) <= 2 * edits) & (
+            F.bit_count(F.col(f"{short}.parities").bitwiseXOR(F.col(f"{long}.parities"))) <= 4 * edits)
 
     return fits(a, b) | fits(b, a)
 
@@ -226,6 +238,15 @@ def _meet_here(a: str, b: str) -> Column:
             .when(same_tail, has(AT_TAIL)).otherwise(True))
 
 
+def _lines_of(ids: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of ``lines`` with one of the distinct ``ids(id)``; most others are left out before the shuffle."""
+    word, bit = F.pmod(F.shiftright("id", 6), F.lit(MARKS)), F.call_function(
+        "shiftleft", F.lit(1).cast("long"), F.col("id").bitwiseAND(F.lit(63)).cast("int"))
+    marks = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks"))
+    marked = lines.withColumn("word", word).join(F.broadcast(marks), "word").where(F.col("marks").bitwiseAND(bit) != 0)
+    return marked.drop("word", "marks").join(ids, "id")
+
+
 def edited_lines(lines: DataFrame, firsts: DataFrame, max_edits: int | None = None) -> DataFrame:
     """Ids of the lines of ``lines(id, line)`` that repeat an earlier line with edits."""
     # Only ids and keys of all lines are shuffled, once; the few lines that share a key are cut again.
@@ -238,7 +259,13 @@ def edited_lines(lines: DataFrame, firsts: DataFrame, max_edits: int | None = No
         .select("id", "key", "role", (F.col("n") > COMMON).alias("common")), "line_dedup")
     # The keys go to their line, so that it isn't shuffled with each of them.
     found = shared.groupBy("id").agg(F.collect_set(F.struct("key", "role", "common")).alias("found"))
-    texts = stored(lines.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "line_dedup")
+    texts = stored(
+        _lines_of(shared.groupBy("id").agg(F.bool_or("common").alias("common")), lines).dropDuplicates(["id"])
+        .join(firsts, "id").select(
+            "id", "line", "first", F.char_length("line").alias("size"),
+            F.when(F.col("common"), letter_counts(F.col("line"))).alias("letters"),  # only large groups need them
+            pair_parities(F.col("line")).alias("parities"), allowed_edits(F.col("line"), max_edits).alias("edits")),
+        "line_dedup")
 
     def own_key(from_end: bool) -> Column:
         """The key of the line's own first or last segment; its id if no other line has that."""
@@ -255,20 +282,20 @@ def edited_lines(lines: DataFrame, firsts: DataFrame, max_edits: int | None = No
             F.array(F.struct(k["key"].alias("key"), role.alias("role"))))
         return F.transform(keys, lambda x: F.struct(x["key"].alias("key"), x["role"].bitwiseOR(mark).alias("role")))
 
-    near = (texts.join(found, "id").withColumns({"head": own_key(False), "tail": own_key(True)})
-            .select("id", "head", "tail", F.inline(F.flatten(F.transform("found", placed_keys))))
-            .groupBy("key", "id").agg(F.bit_or("role").alias("role"), F.first("head").alias("head"), F.first("tail").alias("tail")))
-    about = texts.join(firsts, "id").select(
-        "id", "first", F.char_length("line").alias("size"), pair_parities(F.col("line")).alias("parities"),
-        allowed_edits(F.col("line"), max_edits).alias("edits"))
-    near = stored(near.join(about, "id"), "line_dedup")
+    keyed = (texts.select("id", "line").join(found, "id").withColumns({"head": own_key(False), "tail": own_key(True)})
+             .select("id", "head", "tail", F.inline(F.flatten(F.transform("found", placed_keys))))
+             .groupBy("key", "id").agg(F.bit_or("role").alias("role"), F.first("head").alias("head"), F.first("tail").alias("tail")))
+    about = ["first", "id", "size", "letters", "parities", "edits"]
+    near = stored(
+        keyed.join(texts.select(*about), "id")
+        .select("*", F.min(F.struct(*about, "role")).over(same).alias("a"), F.count("*").over(same).alias("n"))
+        .where(F.col("n") > 1).drop("n"), "line_dedup")
 
-    earliest = near.groupBy("key").agg(F.min(F.struct("first", "id", "size", "parities", "edits", "role")).alias("a"))
-    pairs = near.alias("b").join(earliest, "key").where((F.col("a.id") != F.col("b.id")) & _may_repeat("a", "b"))
+    pairs = near.select("a", F.struct(*about, "role").alias("b")).where((F.col("a.id") != F.col("b.id")) & _may_repeat("a", "b"))
     settled = stored(_verified(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), texts, max_edits),
                      "line_dedup")
-    still = near.join(settled, "id", "left_anti").join(earliest.select("key", F.col("a.id").alias("met")), "key")
-    pairs = still.alias("b").join(near.alias("a"), (F.col("a.key") == F.col("b.key")) & (F.col("a.id") != F.col("b.met"))
+    still = near.withColumn("met", F.col("a.id")).drop("a").join(settled, "id", "left_anti")
+    pairs = still.alias("b").join(near.drop("a").alias("a"), (F.col("a.key") == F.col("b.key")) & (F.col("a.id") != F.col("b.met"))
                                   & (F.col("a.first") < F.col("b.first")) & _meet_here("a", "b") & _may_repeat("a", "b"))
     return settled.union(_verified(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), texts, max_edits))
 
@@ -285,15 +312,16 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, max_edits: int | None = None, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """The same rows and columns, without the repeated lines, and ``n_removed_lines``."""
-    keyed = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias("doc"),
-                        F.col(text_col).alias("text"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    removed = (repeated_lines(keyed.select("doc", "text"), max_edits)
+    doc = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias("doc")
+    keyed = docs.select(doc, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    whole = F.col("row").getField(text_col)
+    removed = (repeated_lines(docs.select(doc, F.col(text_col).alias("text")), max_edits)
                .groupBy("doc").agg(F.collect_set("line_no").alias("removed")))
     joined = keyed.join(removed, keyed["doc"].eqNullSafe(removed["doc"]), "left")
-    left = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform(
+    left = F.transform(F.array(F.split(whole, "\n")), lambda lines: F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed")),
         lambda i: F.get(lines, i)))[0]
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    text = F.when(F.col("removed").isNull(), whole).otherwise(F.array_join(left, "\n"))
     return joined.select(*(text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns),
                          F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed_lines"))
 
