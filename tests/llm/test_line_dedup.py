@@ -128,3 +128,32 @@ def test_distance_of_long_texts(spark):
     frame = spark.createDataFrame(rows, "a string, b string").coalesce(1)
     got = frame.select(within_edits(F.col("a"), F.col("b"), 3).alias("near")).collect()
     assert [r.near for r in got] == [True, False, False, True, False, False]
+
+
+def test_lines_of_a_large_group_with_other_letters_are_not_compared_in_full(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "COMMON", 10)
+    met, verified = [], line_dedup._verified
+    monkeypatch.setattr(line_dedup, "_verified", lambda pairs, texts, *args: met.append(
+        (pairs.collect(), {r.id: r.line for r in texts.collect()})) or verified(pairs, texts, *args))
+    pick = random.Random(10)
+    syllables = ["th", "he", "er", "on", "an", "re", "in", "nd"]
+    words = ["".join(pick.choices(syllables, k=3)) for _ in range(16)]
+    lines = []
+    for at in [*range(2, 13)] * 3:
+        others = ["".join(pick.choices(syllables, k=3)) for _ in range(2)]
+        lines.append(" ".join([*words[:at], *others, *words[at + 2:]]))
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    expected = [x for i, x in enumerate(lines) if all(distance(x, s) > 4 for s in lines[:i])]
+    assert remove_repeated_lines(docs).first().text.split("\n") == expected
+    for pairs, texts in met:
+        for a, b in pairs:
+            steps = [texts[a].count(x) - texts[b].count(x) for x in "adehinrt "]
+            assert sum(min(n % 4, -n % 4) for n in steps) <= 8
+
+
+def test_an_edit_changes_two_letter_counts_at_most(spark):
+    pick = random.Random(11)
+    lines = ["".join(pick.choice("abcdefgh é") for _ in range(60)) for _ in range(100)]
+    frame = spark.createDataFrame([(x, edited(pick, x, 1)) for x in lines], "a string, b string")
+    bits = F.bit_count(line_dedup.letter_counts(F.col("a")).bitwiseXOR(line_dedup.letter_counts(F.col("b"))))
+    assert {r.n for r in frame.select(bits.alias("n")).collect()} == {0, 1, 2}
